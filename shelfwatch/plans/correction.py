@@ -232,3 +232,55 @@ FROM (SELECT product_id, fact,
       WHERE delivered_at >= TIMESTAMP '{start}' AND delivered_at < TIMESTAMP '{end}')
 GROUP BY product_id
 """
+
+# The chain from the weekly feed to k, for the week [{start}, {end}); ``{psb_sql}`` is
+# the PSB report SQL for the same week, without its ORDER BY.
+CORRECTION_CHAIN_SQL = """
+WITH
+psb AS ({psb_sql}),
+supply AS (""" + SUPPLY_RATE_SQL + """),
+life AS (
+  SELECT product_id,
+         CASE WHEN r.unit_id = 8 THEN 365 * r.shelf_life
+              WHEN r.unit_id = 9 THEN (365.0 / 12.0) * r.shelf_life
+              WHEN r.unit_id IN (10, 12) THEN r.shelf_life
+              WHEN r.unit_id = 11 THEN r.shelf_life / 24.0
+              ELSE 9999 END AS days
+  FROM (SELECT product_id, unnest(storage_rules) AS r FROM products)),
+inputs AS (
+  SELECT w.product_id, coalesce(s.supply, 100.0) AS supply, w.rpr, w.pwo, p.psb, l.days
+  FROM weekly_stats w
+  LEFT JOIN supply s ON s.product_id = w.product_id
+  LEFT JOIN psb p ON p.product_id = w.product_id
+  LEFT JOIN life l ON l.product_id = w.product_id
+  WHERE w.week_start = TIMESTAMP '{start}'),
+est AS (
+  SELECT *, CASE WHEN supply = 0 OR psb = 0 THEN 100.0 ELSE 100.0 * psb / supply END AS estimate FROM inputs),
+raw AS (
+  SELECT *, CASE WHEN pwo <= 10 OR (pwo <= 15 AND rpr >= 200) THEN 100.0 / estimate ELSE 1.0 END AS k_raw FROM est),
+capped AS (
+  SELECT *, CASE WHEN k_raw > cap THEN cap ELSE k_raw END AS k
+  FROM (SELECT *, CASE WHEN 0.8 * days < 3 THEN 2.0 WHEN 0.8 * days < 15 THEN 2.5
+                       WHEN 0.8 * days < 30 THEN 3.0 ELSE 3.5 END AS cap FROM raw))
+"""
+CORRECTION_INPUTS_SQL = CORRECTION_CHAIN_SQL + "SELECT * FROM inputs"
+ESTIMATED_AVAILABILITY_SQL = CORRECTION_CHAIN_SQL + "SELECT product_id, supply, psb, pwo, rpr, days, estimate FROM est"
+RAW_CORRECTION_SQL = CORRECTION_CHAIN_SQL + "SELECT product_id, days, estimate, k_raw FROM raw"
+PURCHASE_CORRECTION_SQL = CORRECTION_CHAIN_SQL + "SELECT product_id, days AS shelf_life_days, k FROM capped"
+PURCHASE_CORRECTION_RUN_SQL = CORRECTION_CHAIN_SQL + """
+SELECT product_id, k,
+       CASE WHEN k IS NOT NULL THEN 'update hub_products set correction_coef = ' || CAST(CAST(k AS DECIMAL(38,6)) AS VARCHAR)
+            || ' where product_id = ' || CAST(product_id AS VARCHAR) || ';' END AS request
+FROM capped"""
+HUB_COEFFICIENT_UPDATE_SQL = CORRECTION_CHAIN_SQL + """
+SELECT h.hub_record_id, h.product_id, h.dimension_type, h.unit_id, h.weight, h.is_actual,
+       coalesce(f.k_new, h.correction_coef) AS correction_coef
+FROM hub_products h
+LEFT JOIN (SELECT product_id, min(k) AS k_new FROM capped WHERE k IS NOT NULL GROUP BY product_id) f
+  ON f.product_id = h.product_id"""
+CORRECTION_CHANGES_SQL = CORRECTION_CHAIN_SQL + """
+SELECT h.hub_record_id, h.product_id, h.correction_coef AS old_coef, f.k_new AS new_coef
+FROM hub_products h
+JOIN (SELECT product_id, min(k) AS k_new FROM capped WHERE k IS NOT NULL GROUP BY product_id) f
+  ON f.product_id = h.product_id
+WHERE h.correction_coef IS NULL OR abs(h.correction_coef - f.k_new) > 1e-9 * abs(f.k_new)"""

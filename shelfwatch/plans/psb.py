@@ -305,3 +305,148 @@ def hub_stockout_time(t: Tables, period: Period) -> DataFrame:
             F.sum(F.greatest(inside, F.lit(0))).cast("bigint").alias("micros"),
         )
     )
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+# A brute-force statement of the PSB chain: whole-series windows and every
+# store x hub span pair per (product, store). ``{start}``/``{end}`` are the
+# period bounds as 'YYYY-MM-DD HH:MM:SS'; ``{length_us}`` the period length.
+
+PSB_CHAIN_SQL = """
+WITH
+active AS (SELECT store_id FROM stores WHERE is_active IS TRUE),
+n AS (SELECT count(*) AS n_stores FROM active),
+pairs AS (
+  SELECT DISTINCT p.product_id, p.name, i.store_id
+  FROM products p JOIN product_items i ON i.product_id = p.product_id
+  WHERE p.deleted IS NOT TRUE AND p.internal_type_id IS NULL
+    AND i.is_active IS TRUE AND i.is_sellout IS NOT TRUE
+    AND i.store_id IN (SELECT store_id FROM active)
+    AND EXISTS (SELECT 1 FROM provider_products o WHERE o.product_id = p.product_id AND o.is_active IS TRUE)),
+sthr AS (
+  SELECT product_id, store_id,
+         min(coalesce(CASE WHEN dimension_type IN (2, 3) THEN 1.0
+                           WHEN dimension_type = 1 AND unit_id = 2 THEN weight / 1000.0
+                           WHEN dimension_type = 1 AND unit_id = 1 THEN weight END, 1.0)) AS threshold
+  FROM product_items
+  WHERE unit_id IS NOT NULL AND dimension_type IS NOT NULL AND store_id IN (SELECT store_id FROM active)
+  GROUP BY product_id, store_id),
+hthr AS (
+  SELECT product_id,
+         min(coalesce(CASE WHEN dimension_type IN (2, 3) THEN 1.0
+                           WHEN dimension_type = 1 AND unit_id = 2 THEN weight / 1000.0
+                           WHEN dimension_type = 1 AND unit_id = 1 THEN weight END, 1.0)) AS threshold
+  FROM hub_products WHERE is_actual IS TRUE GROUP BY product_id),
+se AS (
+  SELECT DISTINCT s.entry_id, i.product_id, i.store_id, s.ts, s.qty
+  FROM store_stock s JOIN product_items i ON i.item_id = s.item_id
+  WHERE i.product_id IN (SELECT product_id FROM products)),
+he AS (
+  SELECT DISTINCT h.entry_id, o.product_id, h.ts, h.qty
+  FROM hub_stock h JOIN provider_products o ON o.provider_product_id = h.provider_product_id
+  WHERE o.product_id IN (SELECT product_id FROM products)),
+sspan AS (
+  SELECT se.entry_id, se.product_id, se.store_id, se.ts AS start_ts,
+         coalesce(lead(se.ts) OVER (PARTITION BY se.product_id, se.store_id ORDER BY se.entry_id),
+                  TIMESTAMP '{end}') AS end_ts,
+         se.qty, coalesce(t.threshold, 1.0) AS threshold
+  FROM se LEFT JOIN sthr t ON t.product_id = se.product_id AND t.store_id = se.store_id),
+hspan AS (
+  SELECT he.entry_id, he.product_id, he.ts AS start_ts,
+         coalesce(lead(he.ts) OVER (PARTITION BY he.product_id ORDER BY he.entry_id), TIMESTAMP '{end}') AS end_ts,
+         he.qty, coalesce(t.threshold, 1.0) AS threshold
+  FROM he LEFT JOIN hthr t ON t.product_id = he.product_id),
+sout AS (
+  SELECT entry_id, product_id, store_id, start_ts, least(end_ts, TIMESTAMP '{end}') AS end_ts
+  FROM sspan WHERE qty < threshold AND end_ts >= TIMESTAMP '{start}' AND start_ts < TIMESTAMP '{end}'),
+hout AS (
+  SELECT DISTINCT product_id, start_ts, least(end_ts, TIMESTAMP '{end}') AS end_ts
+  FROM hspan WHERE qty < threshold AND end_ts >= TIMESTAMP '{start}' AND start_ts < TIMESTAMP '{end}'),
+slast AS (
+  SELECT product_id, store_id, entry_id, ts, qty FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id, store_id ORDER BY entry_id DESC) AS rn
+    FROM se WHERE ts < TIMESTAMP '{end}') WHERE rn = 1),
+hlast AS (
+  SELECT product_id, entry_id, ts, qty FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY entry_id DESC) AS rn
+    FROM he WHERE ts < TIMESTAMP '{end}') WHERE rn = 1),
+closing AS (
+  SELECT p.product_id, p.store_id,
+         coalesce(sl.ts, TIMESTAMP '{start}') AS store_ts, coalesce(sl.qty, 0.0) AS store_qty,
+         coalesce(CASE WHEN sl.entry_id IS NOT NULL THEN hl.ts END, TIMESTAMP '{start}') AS hub_ts,
+         coalesce(CASE WHEN sl.entry_id IS NOT NULL THEN hl.qty END, 0.0) AS hub_qty
+  FROM pairs p
+  LEFT JOIN slast sl ON sl.product_id = p.product_id AND sl.store_id = p.store_id
+  LEFT JOIN hlast hl ON hl.product_id = p.product_id),
+filled AS (
+  SELECT p.product_id, p.store_id, 'store' AS side, o.start_ts, o.end_ts
+  FROM pairs p JOIN sout o ON o.product_id = p.product_id AND o.store_id = p.store_id
+  UNION ALL
+  SELECT p.product_id, p.store_id, 'hub' AS side, h.start_ts, h.end_ts
+  FROM pairs p JOIN hout h ON h.product_id = p.product_id
+  UNION ALL
+  SELECT c.product_id, c.store_id, 'store', TIMESTAMP '{start}', TIMESTAMP '{end}'
+  FROM closing c LEFT JOIN sthr t ON t.product_id = c.product_id AND t.store_id = c.store_id
+  WHERE NOT EXISTS (SELECT 1 FROM sout o WHERE o.product_id = c.product_id AND o.store_id = c.store_id)
+    AND c.store_ts <= TIMESTAMP '{start}' AND c.store_qty < coalesce(t.threshold, 1.0)
+  UNION ALL
+  SELECT c.product_id, c.store_id, 'hub', TIMESTAMP '{start}', TIMESTAMP '{end}'
+  FROM closing c LEFT JOIN hthr t ON t.product_id = c.product_id
+  WHERE NOT EXISTS (SELECT 1 FROM hout h WHERE h.product_id = c.product_id)
+    AND c.hub_ts <= TIMESTAMP '{start}' AND c.hub_qty < coalesce(t.threshold, 1.0)),
+clipped AS (
+  SELECT product_id, store_id, side, greatest(start_ts, TIMESTAMP '{start}') AS start_ts,
+         least(end_ts, TIMESTAMP '{end}') AS end_ts
+  FROM filled),
+joint AS (
+  SELECT a.product_id, a.store_id, greatest(a.start_ts, b.start_ts) AS start_ts, least(a.end_ts, b.end_ts) AS end_ts,
+         epoch_us(least(a.end_ts, b.end_ts)) - epoch_us(greatest(a.start_ts, b.start_ts)) AS micros
+  FROM clipped a JOIN clipped b
+    ON a.product_id = b.product_id AND a.store_id = b.store_id AND a.side = 'store' AND b.side = 'hub'
+  WHERE greatest(a.start_ts, b.start_ts) < least(a.end_ts, b.end_ts)),
+jtime AS (SELECT product_id, store_id, sum(micros) AS lost_micros FROM joint GROUP BY product_id, store_id)
+"""
+
+STORE_STOCK_SPANS_SQL = PSB_CHAIN_SQL + "SELECT entry_id, product_id, store_id, start_ts, end_ts, qty, threshold FROM sspan"
+HUB_STOCK_SPANS_SQL = PSB_CHAIN_SQL + "SELECT entry_id, product_id, start_ts, end_ts, qty, threshold FROM hspan"
+STORE_STOCKOUTS_SQL = PSB_CHAIN_SQL + "SELECT * FROM sout"
+HUB_STOCKOUTS_SQL = PSB_CHAIN_SQL + "SELECT * FROM hout"
+STORE_STOCK_AS_OF_SQL = PSB_CHAIN_SQL + """
+SELECT product_id, store_id, entry_id AS last_entry_id, ts AS last_ts, qty AS last_qty FROM slast"""
+HUB_STOCK_AS_OF_SQL = PSB_CHAIN_SQL + """
+SELECT product_id, entry_id AS last_entry_id, ts AS last_ts, qty AS last_qty FROM hlast"""
+CLOSING_STOCK_SQL = PSB_CHAIN_SQL + "SELECT * FROM closing"
+FILLED_STOCKOUTS_SQL = PSB_CHAIN_SQL + "SELECT * FROM filled"
+CLIPPED_STOCKOUTS_SQL = PSB_CHAIN_SQL + "SELECT * FROM clipped"
+REVERSED_STOCKOUT_SPANS_SQL = PSB_CHAIN_SQL + "SELECT DISTINCT * FROM clipped WHERE end_ts < start_ts"
+JOINT_STOCKOUT_SPANS_SQL = PSB_CHAIN_SQL + "SELECT * FROM joint"
+JOINT_STOCKOUT_TIME_SQL = PSB_CHAIN_SQL + "SELECT * FROM jtime"
+STORE_PSB_SHARE_SQL = PSB_CHAIN_SQL + """
+SELECT j.product_id, j.store_id, (1 - j.lost_micros / {length_us}) / n.n_stores AS share,
+       count(*) OVER (PARTITION BY j.product_id) AS n_affected
+FROM jtime j CROSS JOIN n"""
+STORE_PSB_SQL = PSB_CHAIN_SQL + """
+SELECT p.product_id, p.store_id, coalesce(j.lost_micros, 0) AS lost_micros,
+       100.0 * (1 - coalesce(j.lost_micros, 0) / {length_us}) AS psb_store
+FROM pairs p LEFT JOIN jtime j ON j.product_id = p.product_id AND j.store_id = p.store_id"""
+PSB_REPORT_SQL = PSB_CHAIN_SQL + """
+SELECT p.product_id, p.name, 100.0 * (1 - coalesce(l.lost, 0) / (n.n_stores * {length_us})) AS psb
+FROM (SELECT DISTINCT product_id, name FROM pairs) p
+LEFT JOIN (SELECT product_id, sum(lost_micros) AS lost FROM jtime GROUP BY product_id) l ON l.product_id = p.product_id
+CROSS JOIN n ORDER BY p.product_id"""
+HUB_STOCKOUT_TIME_SQL = PSB_CHAIN_SQL + """
+SELECT product_id, count(*) AS n_spans,
+       sum(greatest(epoch_us(least(end_ts, TIMESTAMP '{end}')) - epoch_us(greatest(start_ts, TIMESTAMP '{start}')), 0)) AS micros
+FROM hout GROUP BY product_id"""
+STORE_LOST_TIME_SQL = PSB_CHAIN_SQL + """
+SELECT a.store_id, count(p.product_id) AS n_products, coalesce(sum(j.lost_micros), 0) AS lost_micros,
+       count(*) FILTER (WHERE j.lost_micros > 0) AS n_affected
+FROM active a LEFT JOIN pairs p ON p.store_id = a.store_id
+LEFT JOIN jtime j ON j.product_id = p.product_id AND j.store_id = p.store_id
+GROUP BY a.store_id"""
+TOP_STOCKOUT_PRODUCTS_SQL = PSB_CHAIN_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, product_id) AS INTEGER) AS rank, product_id, name,
+       total AS total_lost_micros, n_stores
+FROM (SELECT j.product_id, pr.name, sum(j.lost_micros) AS total, count(*) AS n_stores
+      FROM jtime j JOIN products pr ON pr.product_id = j.product_id GROUP BY j.product_id, pr.name)
+WHERE total > 0 ORDER BY total DESC, product_id LIMIT 20"""

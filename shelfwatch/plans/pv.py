@@ -252,3 +252,92 @@ def _running_sum(df: DataFrame, keys, order, value: str) -> DataFrame:
     summary = summary.withColumn("_before", F.sum("_blk_sum").over(ws.rowsBetween(Window.unboundedPreceding, -1)))
     joined = blocked.join(summary.select(*keys, BLOCK, "_before"), [*keys, BLOCK], "left")
     return joined.withColumn("_open", F.col("_in") + F.coalesce(F.col("_before"), F.lit(0))).drop(BLOCK, "_in", "_before")
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+# ``{start}``/``{end}`` are the period bounds, ``{start_hour}``/``{end_hour}`` their hour
+# floors and ``{length_us}`` the period length. Rounding: to 10 decimals, then 2, as decimals.
+
+PV_CHAIN_SQL = """
+WITH
+active AS (SELECT store_id FROM stores WHERE is_active IS TRUE),
+n AS (SELECT count(*) AS n_stores FROM active),
+pairs AS (
+  SELECT DISTINCT p.product_id, p.name, i.store_id
+  FROM products p JOIN product_items i ON i.product_id = p.product_id
+  WHERE p.deleted IS NOT TRUE AND p.internal_type_id IS NULL
+    AND i.is_active IS TRUE AND i.is_sellout IS NOT TRUE
+    AND i.store_id IN (SELECT store_id FROM active)
+    AND EXISTS (SELECT 1 FROM provider_products o WHERE o.product_id = p.product_id AND o.is_active IS TRUE)),
+valid AS (
+  SELECT sp.period_id, i.product_id, i.store_id, sp.start_ts AS s, sp.end_ts AS e
+  FROM sale_periods sp
+  JOIN product_items i ON i.item_id = sp.item_id
+  JOIN stores st ON st.store_id = i.store_id
+  JOIN providers v ON v.provider_id = i.provider_id
+  JOIN products p ON p.product_id = i.product_id
+  WHERE i.is_active IS TRUE AND i.is_sellout IS NOT TRUE AND st.is_active IS TRUE AND v.is_active IS TRUE
+    AND p.deleted IS NOT TRUE AND p.internal_type_id IS NULL),
+moved AS (
+  SELECT period_id, product_id, store_id,
+    CASE WHEN s < TIMESTAMP '{start}' AND ((TIMESTAMP '{start}' < e AND e < TIMESTAMP '{end}')
+                                           OR e > TIMESTAMP '{end}' OR e IS NULL)
+         THEN TIMESTAMP '{start_hour}' ELSE s END AS start_ts,
+    CASE WHEN s < TIMESTAMP '{end}' AND (e > TIMESTAMP '{end}' OR e IS NULL)
+         THEN TIMESTAMP '{end_hour}' ELSE e END AS end_ts
+  FROM valid),
+clipped AS (
+  SELECT *, epoch_us(end_ts) - epoch_us(start_ts) AS micros FROM moved
+  WHERE start_ts >= TIMESTAMP '{start}' AND end_ts <= TIMESTAMP '{end}'),
+onsale AS (
+  SELECT p.product_id, p.store_id, coalesce(sum(c.micros), 0) AS micros
+  FROM pairs p LEFT JOIN clipped c ON c.product_id = p.product_id AND c.store_id = p.store_id
+  GROUP BY p.product_id, p.store_id),
+avail AS (
+  SELECT p.product_id, p.name,
+         CAST(round(CAST(100.0 * coalesce(o.m, 0) / ({length_us} * n.n_stores) AS DECIMAL(38,10)), 2) AS DOUBLE) AS pv_ab
+  FROM (SELECT DISTINCT product_id, name FROM pairs) p
+  LEFT JOIN (SELECT product_id, sum(micros) AS m FROM onsale GROUP BY product_id) o ON o.product_id = p.product_id
+  CROSS JOIN n),
+samples AS (
+  SELECT i.product_id, i.store_id,
+         count(*) FILTER (WHERE ss.ab IS TRUE) AS n_ab, count(*) FILTER (WHERE ss.instant IS TRUE) AS n_instant
+  FROM status_samples ss JOIN product_items i ON i.item_id = ss.item_id
+  WHERE ss.ts >= TIMESTAMP '{start}' AND ss.ts < TIMESTAMP '{end}'
+    AND i.product_id IN (SELECT product_id FROM products)
+  GROUP BY i.product_id, i.store_id),
+share AS (
+  SELECT product_id, store_id,
+         CAST(round(CAST(100.0 * 900 * n_ab / ({length_us} / 1000000.0) AS DECIMAL(38,10)), 2) AS DOUBLE) AS ab_pct,
+         CAST(round(CAST(100.0 * 900 * n_instant / ({length_us} / 1000000.0) AS DECIMAL(38,10)), 2) AS DOUBLE) AS instant_pct
+  FROM samples),
+abshare AS (
+  SELECT s.product_id, CAST(sum(CAST(s.ab_pct AS DECIMAL(20,2))) AS DOUBLE) / n.n_stores AS ab_total
+  FROM share s CROSS JOIN n GROUP BY s.product_id, n.n_stores)
+"""
+
+CLIP_SALE_PERIODS_SQL = PV_CHAIN_SQL + "SELECT period_id, product_id, store_id, start_ts, end_ts, micros FROM clipped"
+ON_SALE_TIME_SQL = PV_CHAIN_SQL + "SELECT * FROM onsale"
+STORE_AVAILABILITY_SQL = PV_CHAIN_SQL + "SELECT product_id, store_id, 100.0 * micros / {length_us} AS pct FROM onsale"
+PRODUCT_AVAILABILITY_SQL = PV_CHAIN_SQL + "SELECT * FROM avail"
+STORE_SAMPLE_SHARE_SQL = PV_CHAIN_SQL + """
+SELECT product_id, store_id, ab_pct, instant_pct, ab_pct + instant_pct AS total_pct FROM share"""
+PRODUCT_AB_SHARE_SQL = PV_CHAIN_SQL + "SELECT * FROM abshare"
+PV_REPORT_SQL = PV_CHAIN_SQL + """
+SELECT a.product_id, a.name, a.pv_ab,
+       CASE WHEN b.ab_total IS NULL THEN NULL
+            WHEN a.pv_ab - b.ab_total < 0 THEN 0.0
+            ELSE CAST(round(CAST(a.pv_ab - b.ab_total AS DECIMAL(38,10)), 2) AS DOUBLE) END AS pv
+FROM avail a LEFT JOIN abshare b ON b.product_id = a.product_id ORDER BY a.product_id"""
+SAMPLES_ON_SALE_SQL = PV_CHAIN_SQL + """
+SELECT x.product_id, x.store_id, count(*) AS n_samples,
+       count(*) FILTER (WHERE x.on_sale) AS n_on_sale,
+       count(*) FILTER (WHERE x.on_sale AND x.ab IS TRUE) AS n_ab_on_sale
+FROM (
+  SELECT i.product_id, i.store_id, ss.ab,
+         EXISTS (SELECT 1 FROM valid v WHERE v.product_id = i.product_id AND v.store_id = i.store_id
+                 AND v.s <= ss.ts AND (v.e IS NULL OR ss.ts < v.e)) AS on_sale
+  FROM status_samples ss JOIN product_items i ON i.item_id = ss.item_id
+  WHERE ss.ts >= TIMESTAMP '{start}' AND ss.ts < TIMESTAMP '{end}'
+    AND (i.product_id, i.store_id) IN (SELECT product_id, store_id FROM pairs)) x
+GROUP BY x.product_id, x.store_id"""
