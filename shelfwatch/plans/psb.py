@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.timecols import micros_between
 from shelfwatch.operators.intervals import overlap_join
+from shelfwatch.operators.materialize import materialize
 from shelfwatch.periods import PERIOD_INDEX, Period, PeriodGrid
 from shelfwatch.plans.catalog import active_store_count, eligible_assortment, hub_unit_threshold, store_unit_threshold
 from shelfwatch.plans.ledgers import (
@@ -48,16 +49,27 @@ class PsbGrid:
         self.t = t
         self.grid = PeriodGrid.of(grid)
         self.pairs = eligible_assortment(t)
+        self._store_stockouts: DataFrame | None = None
+        self._hub_stockouts: DataFrame | None = None
+        self._clipped: DataFrame | None = None
 
     # Stock-outs ---------------------------------------------------------------
+    # The stock-out spans are read by several branches (spans, fills, checks), so
+    # each ledger's ordered scan is materialised once per plan.
     def store_stockouts(self) -> DataFrame:
         """pidx, entry_id, product_id, store_id, start_ts, end_ts of every store series."""
-        return stockouts_over_grid(store_entries_with_next(self.t), STORE_KEYS, self.grid)
+        if self._store_stockouts is None:
+            self._store_stockouts = materialize(
+                stockouts_over_grid(store_entries_with_next(self.t), STORE_KEYS, self.grid)
+            )
+        return self._store_stockouts
 
     def hub_stockouts(self) -> DataFrame:
         """pidx, product_id, start_ts, end_ts; spans equal in all four appear once."""
-        spans = stockouts_over_grid(hub_entries_with_next(self.t), HUB_KEYS, self.grid)
-        return spans.select(PERIOD_INDEX, *HUB_KEYS, "start_ts", "end_ts").distinct()
+        if self._hub_stockouts is None:
+            spans = stockouts_over_grid(hub_entries_with_next(self.t), HUB_KEYS, self.grid)
+            self._hub_stockouts = materialize(spans.select(PERIOD_INDEX, *HUB_KEYS, "start_ts", "end_ts").distinct())
+        return self._hub_stockouts
 
     # Closing stock --------------------------------------------------------------
     def closing_stock(self) -> DataFrame:
@@ -111,21 +123,37 @@ class PsbGrid:
             .join(hub_unit_threshold(self.t).withColumnRenamed("threshold", "_h_thr"), list(HUB_KEYS), "left")
         )
         start, end = g.start_col(), g.end_col()
+        store_has = store.select(*PAIR_KEYS).distinct().withColumn("_s_spans", F.lit(True))
+        hub_has = hub_spans.select(PERIOD_INDEX, *HUB_KEYS).distinct().withColumn("_h_spans", F.lit(True))
+        # One pass over the closing levels decides both sides' fill.
         store_fill = (
-            closing.join(store.select(*PAIR_KEYS).distinct(), list(PAIR_KEYS), "left_anti")
-            .filter((F.col("store_ts") <= start) & (F.col("store_qty") < F.coalesce("_s_thr", F.lit(1.0))))
-            .select(*PAIR_KEYS, F.lit(SIDE_STORE).alias("side"), start.alias("start_ts"), end.alias("end_ts"))
+            F.col("_s_spans").isNull()
+            & (F.col("store_ts") <= start)
+            & (F.col("store_qty") < F.coalesce("_s_thr", F.lit(1.0)))
         )
         hub_fill = (
-            closing.join(hub_spans.select(PERIOD_INDEX, *HUB_KEYS).distinct(), [PERIOD_INDEX, *HUB_KEYS], "left_anti")
-            .filter((F.col("hub_ts") <= start) & (F.col("hub_qty") < F.coalesce("_h_thr", F.lit(1.0))))
-            .select(*PAIR_KEYS, F.lit(SIDE_HUB).alias("side"), start.alias("start_ts"), end.alias("end_ts"))
+            F.col("_h_spans").isNull() & (F.col("hub_ts") <= start) & (F.col("hub_qty") < F.coalesce("_h_thr", F.lit(1.0)))
+        )
+        fills = (
+            closing.join(store_has, list(PAIR_KEYS), "left")
+            .join(hub_has, [PERIOD_INDEX, *HUB_KEYS], "left")
+            .select(
+                *PAIR_KEYS,
+                F.explode(
+                    F.array_compact(
+                        F.array(F.when(store_fill, F.lit(SIDE_STORE)), F.when(hub_fill, F.lit(SIDE_HUB)))
+                    )
+                ).alias("side"),
+            )
+            .select(*PAIR_KEYS, "side", start.alias("start_ts"), end.alias("end_ts"))
         )
-        return store.unionByName(hub).unionByName(store_fill).unionByName(hub_fill)
+        return store.unionByName(hub).unionByName(fills)
 
     def clipped_stockouts(self) -> DataFrame:
-        """filled_stockouts clamped to the period bounds, one row per input row."""
-        return _clip(self.filled_stockouts(), self.grid)
+        """filled_stockouts clamped to the period bounds, one row per input row (materialised once)."""
+        if self._clipped is None:
+            self._clipped = materialize(_clip(self.filled_stockouts(), self.grid))
+        return self._clipped
 
     def reversed_spans(self) -> DataFrame:
         """Clipped stock-out spans of eligible pairs that end before they start."""
