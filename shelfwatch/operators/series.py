@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.materialize import materialize
+
 BLOCK = "_blk"
 
 
@@ -33,9 +35,14 @@ def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     larger than a partition spans several partitions; the partition index is
     then a valid block number (blocks of one series are ordered like the rows).
     The rows are re-clustered on ``(keys, block)`` for the per-block windows.
+
+    The result is materialised: callers read it twice (rows and per-block
+    summary), and a second evaluation would sample new range bounds and number
+    the blocks differently. A materialised copy keeps one numbering, also when
+    lost partitions are recomputed from the same shuffle.
     """
     blocked = df.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
-    return blocked.repartition(*keys, BLOCK)
+    return materialize(blocked.repartition(*keys, BLOCK))
 
 
 def ordered_scan(
