@@ -253,3 +253,41 @@ def sample_stock_levels(t: Tables) -> DataFrame:
         F.col("_level.ts").alias("level_ts"),
         F.col("_level.qty").alias("level_qty"),
     )
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+STORE_LEDGER_CLEAN_SQL = """
+WITH e AS (
+  SELECT DISTINCT s.entry_id, s.item_id, i.product_id, i.store_id, s.ts, s.qty
+  FROM store_stock s JOIN product_items i ON i.item_id = s.item_id)
+SELECT entry_id, item_id, product_id, store_id, ts, qty,
+       coalesce(max(ts) OVER (PARTITION BY product_id, store_id ORDER BY entry_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > ts, false) AS is_late
+FROM e
+"""
+
+HUB_LEDGER_CLEAN_SQL = """
+WITH e AS (
+  SELECT DISTINCT h.entry_id, h.provider_product_id, o.product_id, h.ts, h.qty
+  FROM hub_stock h JOIN provider_products o ON o.provider_product_id = h.provider_product_id)
+SELECT entry_id, provider_product_id, product_id, ts, qty,
+       coalesce(max(ts) OVER (PARTITION BY product_id ORDER BY entry_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > ts, false) AS is_late
+FROM e
+"""
+
+SAMPLE_STOCK_LEVELS_SQL = """
+WITH e AS (
+  SELECT DISTINCT s.entry_id, i.product_id, i.store_id, s.ts, s.qty
+  FROM store_stock s JOIN product_items i ON i.item_id = s.item_id
+  WHERE i.product_id IN (SELECT product_id FROM products)),
+smp AS (
+  SELECT DISTINCT ss.item_id, ss.ts, i.product_id, i.store_id
+  FROM status_samples ss JOIN product_items i ON i.item_id = ss.item_id)
+SELECT smp.item_id, smp.ts, l.entry_id AS level_entry_id, l.ts AS level_ts, l.qty AS level_qty
+FROM smp LEFT JOIN LATERAL (
+  SELECT e.entry_id, e.ts, e.qty FROM e
+  WHERE e.product_id = smp.product_id AND e.store_id = smp.store_id AND e.ts <= smp.ts
+  ORDER BY e.entry_id DESC LIMIT 1) l ON true
+"""

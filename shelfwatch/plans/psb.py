@@ -317,7 +317,8 @@ def psb_report(t: Tables, period: Period) -> DataFrame:
 
 def psb_series(t: Tables, grid: PeriodGrid, *, label: str = "week_start", as_date: bool = False) -> DataFrame:
     """PSB of every eligible product for each grid period, labelled by the period start."""
-    return _with_period_start(PsbGrid(t, grid).psb(), grid, label, as_date)
+    series = PsbGrid(t, grid).psb().select(PERIOD_INDEX, "product_id", "psb")
+    return _with_period_start(series, grid, label, as_date)
 
 
 def hub_stockout_time(t: Tables, period: Period) -> DataFrame:
@@ -478,3 +479,22 @@ SELECT CAST(row_number() OVER (ORDER BY total DESC, product_id) AS INTEGER) AS r
 FROM (SELECT j.product_id, pr.name, sum(j.lost_micros) AS total, count(*) AS n_stores
       FROM jtime j JOIN products pr ON pr.product_id = j.product_id GROUP BY j.product_id, pr.name)
 WHERE total > 0 ORDER BY total DESC, product_id LIMIT 20"""
+# ``{days_start}``/``{days_end}``: first day and the day after the last one.
+DAILY_CLOSING_LEVELS_SQL = PSB_CHAIN_SQL + """,
+days AS (SELECT CAST(d AS DATE) AS day FROM range(TIMESTAMP '{days_start}', TIMESTAMP '{days_end}', INTERVAL 1 DAY) t(d))
+SELECT p.product_id, p.store_id, d.day, l.entry_id, l.ts, l.qty, l.qty < coalesce(t.threshold, 1.0) AS below
+FROM pairs p CROSS JOIN days d
+JOIN LATERAL (
+  SELECT se.entry_id, se.ts, se.qty FROM se
+  WHERE se.product_id = p.product_id AND se.store_id = p.store_id AND se.ts < CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY
+  ORDER BY se.entry_id DESC LIMIT 1) l ON true
+LEFT JOIN sthr t ON t.product_id = p.product_id AND t.store_id = p.store_id"""
+STOCKOUT_EPISODES_SQL = PSB_CHAIN_SQL + """,
+st AS (SELECT product_id, store_id, start_ts, end_ts FROM clipped WHERE side = 'store' AND start_ts < end_ts),
+g AS (SELECT *, max(end_ts) OVER (PARTITION BY product_id, store_id ORDER BY start_ts, end_ts
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM st),
+h AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR start_ts > prev_end THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY product_id, store_id ORDER BY start_ts, end_ts ROWS UNBOUNDED PRECEDING) AS grp FROM g)
+SELECT product_id, store_id, min(start_ts) AS start_ts, max(end_ts) AS end_ts,
+       epoch_us(max(end_ts)) - epoch_us(min(start_ts)) AS micros
+FROM h GROUP BY product_id, store_id, grp"""

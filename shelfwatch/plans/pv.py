@@ -341,3 +341,15 @@ FROM (
   WHERE ss.ts >= TIMESTAMP '{start}' AND ss.ts < TIMESTAMP '{end}'
     AND (i.product_id, i.store_id) IN (SELECT product_id, store_id FROM pairs)) x
 GROUP BY x.product_id, x.store_id"""
+SALE_PERIOD_COALESCING_SQL = PV_CHAIN_SQL + """,
+v AS (SELECT v.product_id, v.store_id, v.s, coalesce(v.e, TIMESTAMP '9999-12-31 23:59:59') AS e
+      FROM valid v JOIN (SELECT DISTINCT product_id, store_id FROM pairs) p
+        ON p.product_id = v.product_id AND p.store_id = v.store_id
+      WHERE v.e IS NULL OR v.e >= v.s),
+g AS (SELECT *, max(e) OVER (PARTITION BY product_id, store_id ORDER BY s, e
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM v),
+h AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR s > prev_end THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY product_id, store_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS grp FROM g)
+SELECT product_id, store_id, min(s) AS start_ts,
+       CASE WHEN max(e) = TIMESTAMP '9999-12-31 23:59:59' THEN NULL ELSE max(e) END AS end_ts, count(*) AS n_periods
+FROM h GROUP BY product_id, store_id, grp"""

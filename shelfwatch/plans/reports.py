@@ -180,3 +180,45 @@ def availability_scorecard(t: Tables, period: Period, run_date: date | datetime
         .join(k, "product_id", "left")
         .select("product_id", "name", "psb", "pv_ab", "pv", "k", (F.col("psb") - F.col("pv_ab")).alias("gap"))
     )
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+DUPLICATE_SAMPLES_SQL = """
+SELECT item_id, ts, count(*) AS n_rows,
+       count(DISTINCT coalesce(CAST(ab AS INTEGER), 2) * 3 + coalesce(CAST(instant AS INTEGER), 2)) > 1 AS conflicting
+FROM status_samples GROUP BY item_id, ts HAVING count(*) >= 2
+"""
+
+SALE_PERIOD_OVERLAPS_SQL = """
+WITH p AS (SELECT * FROM sale_periods WHERE end_ts IS NULL OR end_ts >= start_ts)
+SELECT a.item_id, a.period_id AS period_a, b.period_id AS period_b,
+       CASE WHEN a.end_ts IS NULL AND b.end_ts IS NULL THEN NULL
+            ELSE epoch_us(CASE WHEN a.end_ts IS NULL THEN b.end_ts WHEN b.end_ts IS NULL THEN a.end_ts
+                               WHEN a.end_ts < b.end_ts THEN a.end_ts ELSE b.end_ts END)
+                 - epoch_us(CASE WHEN a.start_ts > b.start_ts THEN a.start_ts ELSE b.start_ts END) END AS overlap_micros
+FROM p a JOIN p b ON a.item_id = b.item_id AND a.period_id < b.period_id
+WHERE (CASE WHEN a.start_ts > b.start_ts THEN a.start_ts ELSE b.start_ts END)
+      < coalesce(CASE WHEN a.end_ts IS NULL THEN b.end_ts WHEN b.end_ts IS NULL THEN a.end_ts
+                      WHEN a.end_ts < b.end_ts THEN a.end_ts ELSE b.end_ts END, TIMESTAMP '9999-12-31')
+"""
+
+# ``{week_starts}``: the list of week starts as TIMESTAMP literals.
+WEEKLY_FEED_GAPS_SQL = """
+WITH products_ok AS (
+  SELECT DISTINCT p.product_id FROM products p JOIN product_items i ON i.product_id = p.product_id
+  WHERE p.deleted IS NOT TRUE AND p.internal_type_id IS NULL AND i.is_active IS TRUE AND i.is_sellout IS NOT TRUE
+    AND i.store_id IN (SELECT store_id FROM stores WHERE is_active IS TRUE)
+    AND EXISTS (SELECT 1 FROM provider_products o WHERE o.product_id = p.product_id AND o.is_active IS TRUE)),
+weeks AS (SELECT unnest([{week_starts}]) AS week_start)
+SELECT p.product_id, w.week_start FROM products_ok p CROSS JOIN weeks w
+WHERE NOT EXISTS (SELECT 1 FROM weekly_stats s WHERE s.product_id = p.product_id AND s.week_start = w.week_start)
+"""
+
+AVAILABILITY_SCORECARD_SQL = """
+SELECT a.product_id, a.name, a.psb, b.pv_ab, b.pv, c.k, a.psb - b.pv_ab AS gap
+FROM ({psb_sql}) a
+LEFT JOIN ({pv_sql}) b ON b.product_id = a.product_id
+LEFT JOIN (SELECT product_id, min(k) AS k FROM ({correction_sql}) WHERE k IS NOT NULL GROUP BY product_id) c
+  ON c.product_id = a.product_id
+"""

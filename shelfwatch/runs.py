@@ -302,9 +302,16 @@ def availability_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def period_sql(template: str, period: Period = REPORT_WEEK) -> str:
-    """Fill a reference-SQL template with a period's bounds, hour floors and length."""
+    """Fill a reference-SQL template with a period's bounds, hour floors and length.
+
+    Templates that embed other reports (``{psb_sql}``, ``{pv_sql}``,
+    ``{correction_sql}``) get them for the same period; ``{days_start}``,
+    ``{days_end}`` and ``{week_starts}`` come from the history calendar.
+    """
     from shelfwatch.functions.timecols import floor_to_hour
+    from shelfwatch.plans.correction import PURCHASE_CORRECTION_SQL
     from shelfwatch.plans.psb import PSB_REPORT_SQL
+    from shelfwatch.plans.pv import PV_REPORT_SQL
 
     fmt = "%Y-%m-%d %H:%M:%S"
     values = {
@@ -313,7 +320,21 @@ def period_sql(template: str, period: Period = REPORT_WEEK) -> str:
         "start_hour": floor_to_hour(period.start).strftime(fmt),
         "end_hour": floor_to_hour(period.end).strftime(fmt),
         "length_us": period.length_micros,
+        "days_start": HISTORY_DAYS.base.strftime(fmt),
+        "days_end": HISTORY_DAYS.periods()[-1].end.strftime(fmt),
+        "week_starts": ", ".join(f"TIMESTAMP '{p.start.strftime(fmt)}'" for p in HISTORY_WEEKS.periods()),
     }
-    if "{psb_sql}" in template:
-        values["psb_sql"] = PSB_REPORT_SQL.format(**values)
+    values["psb_sql"] = PSB_REPORT_SQL.format(**values)
+    values["pv_sql"] = PV_REPORT_SQL.format(**values)
+    values["correction_sql"] = PURCHASE_CORRECTION_SQL.format(**values)
     return template.format(**values)
+
+
+def series_sql(template: str, grid: PeriodGrid, label: str, columns: str, as_date: bool = False) -> str:
+    """Reference SQL of a per-period report run alone on every period of ``grid``, stacked."""
+    parts = []
+    for p in grid.periods():
+        start = f"TIMESTAMP '{p.start:%Y-%m-%d %H:%M:%S}'"
+        lit = f"CAST({start} AS DATE)" if as_date else start
+        parts.append(f"SELECT {lit} AS {label}, {columns} FROM ({period_sql(template, p)})")
+    return "\nUNION ALL\n".join(parts)

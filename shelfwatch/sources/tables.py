@@ -90,3 +90,9 @@ def table_row_counts(tables: Tables) -> DataFrame:
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+# Reference SQL (DuckDB): row counts of the twelve tables.
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLE_NAMES
+)
