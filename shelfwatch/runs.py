@@ -338,3 +338,53 @@ def series_sql(template: str, grid: PeriodGrid, label: str, columns: str, as_dat
         lit = f"CAST({start} AS DATE)" if as_date else start
         parts.append(f"SELECT {lit} AS {label}, {columns} FROM ({period_sql(template, p)})")
     return "\nUNION ALL\n".join(parts)
+
+
+# Streaming -------------------------------------------------------------------------------------
+# Each run drains the table files present in the folder (available-now trigger)
+# through its streaming job, then returns the job's current output table. A
+# second run resumes from the checkpoint and only sees files added since.
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+
+
+def streaming_store_stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwatch.streaming import ledger_streams as ls
+
+    out = _out(spark, source_dir, "streaming_store_levels")
+    _drain(ls.store_stock_levels_stream(spark, source_dir, out))
+    return ls.read_versioned(spark, f"{out}/levels", ls.STORE_LEVEL_SCHEMA)
+
+
+def streaming_hub_stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwatch.streaming import ledger_streams as ls
+
+    out = _out(spark, source_dir, "streaming_hub_levels")
+    _drain(ls.hub_stock_levels_stream(spark, source_dir, _t(spark, source_dir).provider_products, out))
+    return ls.read_versioned(spark, f"{out}/levels", ls.HUB_LEVEL_SCHEMA)
+
+
+def streaming_store_ledger_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwatch.streaming import ledger_streams as ls
+
+    out = _out(spark, source_dir, "streaming_ledger_ingest")
+    _drain(ls.store_ledger_ingest_stream(spark, source_dir, _t(spark, source_dir).product_items, out))
+    return ls.read_appended(spark, f"{out}/clean", ls.CLEAN_SCHEMA)
+
+
+def streaming_stockout_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwatch.streaming import ledger_streams as ls
+
+    out = _out(spark, source_dir, "streaming_alerts")
+    _drain(ls.stockout_alerts_stream(spark, source_dir, _t(spark, source_dir), out))
+    return ls.read_versioned(spark, f"{out}/alerts", ls.ALERT_SCHEMA)
+
+
+def streaming_flagged_slot_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwatch.streaming import ledger_streams as ls
+
+    out = _out(spark, source_dir, "streaming_slot_counts")
+    _drain(ls.flagged_slot_counts_stream(spark, source_dir, _t(spark, source_dir).product_items, out))
+    return ls.read_versioned(spark, f"{out}/counts", ls.SLOT_COUNT_SCHEMA)
