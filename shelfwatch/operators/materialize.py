@@ -1,23 +1,29 @@
 """Materialising an intermediate that several branches of one plan read.
 
 Spark re-derives a DataFrame for every branch that uses it. For the small
-intermediates the metrics reuse (stock-out spans, clipped spans), computing
-them once is far cheaper than repeating the ledger scans that produce them.
+intermediates the metrics reuse (stock-out spans, clipped spans, blocked
+ledger rows), computing them once is far cheaper than repeating the ledger
+scans that produce them.
 
 With a checkpoint folder configured on the cluster (``spark.checkpoint.dir``),
-the intermediate is checkpointed there: written to shared storage, lineage cut,
-safe against losing executors. Without one, it is persisted (memory, then
-disk); a lost block is recomputed from its lineage.
+the intermediate is written there once as a Parquet table and read back: one
+computation, lineage cut, safe against losing executors. (``checkpoint()``
+would compute its input twice: once to count, once to write.) Without a
+checkpoint folder the table goes to the session's warehouse folder instead.
+(Persisting would leave a cache entry per call, which every later plan is
+matched against.)
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+    path = f"{folder.rstrip('/')}/shelfwatch-intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -54,21 +54,20 @@ class PsbGrid:
         self._clipped: DataFrame | None = None
 
     # Stock-outs ---------------------------------------------------------------
-    # The stock-out spans are read by several branches (spans, fills, checks), so
-    # each ledger's ordered scan is materialised once per plan.
+    # The stock-out spans are read by several branches (spans, fills, checks). Each
+    # ledger's blocked rows are materialised once by the ordered scan, so a branch
+    # re-deriving the spans repeats only the per-block windows, not the ledger read.
     def store_stockouts(self) -> DataFrame:
         """pidx, entry_id, product_id, store_id, start_ts, end_ts of every store series."""
         if self._store_stockouts is None:
-            self._store_stockouts = materialize(
-                stockouts_over_grid(store_entries_with_next(self.t), STORE_KEYS, self.grid)
-            )
+            self._store_stockouts = stockouts_over_grid(store_entries_with_next(self.t), STORE_KEYS, self.grid)
         return self._store_stockouts
 
     def hub_stockouts(self) -> DataFrame:
         """pidx, product_id, start_ts, end_ts; spans equal in all four appear once."""
         if self._hub_stockouts is None:
             spans = stockouts_over_grid(hub_entries_with_next(self.t), HUB_KEYS, self.grid)
-            self._hub_stockouts = materialize(spans.select(PERIOD_INDEX, *HUB_KEYS, "start_ts", "end_ts").distinct())
+            self._hub_stockouts = spans.select(PERIOD_INDEX, *HUB_KEYS, "start_ts", "end_ts").distinct()
         return self._hub_stockouts
 
     # Closing stock --------------------------------------------------------------
