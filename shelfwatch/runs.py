@@ -388,3 +388,11 @@ def streaming_flagged_slot_counts(spark: SparkSession, source_dir: str) -> DataF
     out = _out(spark, source_dir, "streaming_slot_counts")
     _drain(ls.flagged_slot_counts_stream(spark, source_dir, _t(spark, source_dir).product_items, out))
     return ls.read_versioned(spark, f"{out}/counts", ls.SLOT_COUNT_SCHEMA)
+
+
+def streaming_daily_psb(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwatch.streaming import ledger_streams as ls
+
+    out = _out(spark, source_dir, "streaming_daily_psb")
+    _drain(ls.daily_psb_stream(spark, source_dir, _t(spark, source_dir), HISTORY_DAYS, out))
+    return ls.read_versioned(spark, f"{out}/daily_psb", ls.DAILY_PSB_SCHEMA)
