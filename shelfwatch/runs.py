@@ -396,3 +396,9 @@ def streaming_daily_psb(spark: SparkSession, source_dir: str) -> DataFrame:
     out = _out(spark, source_dir, "streaming_daily_psb")
     _drain(ls.daily_psb_stream(spark, source_dir, _t(spark, source_dir), HISTORY_DAYS, out))
     return ls.read_versioned(spark, f"{out}/daily_psb", ls.DAILY_PSB_SCHEMA)
+
+
+def stockout_risk_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwatch.plans import forecast
+
+    return forecast.stockout_risk_forecast(_t(spark, source_dir), HISTORY_WEEKS)
