@@ -123,6 +123,10 @@ class PeriodGrid:
     def end_hour_col(self, pidx: Column | None = None) -> Column:
         return self._pick([floor_to_hour(p.end) for p in self.periods()], F.col(PERIOD_INDEX) if pidx is None else pidx)
 
+    def covers(self, ts: Column) -> Column:
+        """``ts`` lies within the grid: plain comparisons with literals, so the scan can skip the rest."""
+        return (ts >= ntz(self.base)) & (ts < ntz(self.periods()[-1].end))
+
     def index_of(self, ts: Column) -> Column:
         """Index of the grid period containing ``ts`` (may be < 0 or > last)."""
         return floor_div(micros_between(ntz(self.base), ts), self.step_micros)

@@ -51,8 +51,7 @@ def weekly_grid(first_run_date: date | datetime | str, n_weeks: int) -> PeriodGr
 
 
 def _in_grid(grid: PeriodGrid, ts: str) -> tuple:
-    q = grid.index_of(F.col(ts))
-    return q, (q >= 0) & (q <= grid.last)
+    return grid.index_of(F.col(ts)), grid.covers(F.col(ts))
 
 
 def supply_rate_grid(t: Tables, grid: PeriodGrid) -> DataFrame:

@@ -50,7 +50,11 @@ class PvGrid:
         s, e = F.col("start_ts"), F.col("end_ts")
         lo = g.index_of(F.least(s, F.coalesce(e, s))) - F.lit(1)
         hi = F.when(e.isNull(), F.lit(g.last)).otherwise(g.index_of(F.greatest(s, e)))
-        cand = valid_sale_periods(self.t).select("*", g.fan_out(lo, hi).alias(PERIOD_INDEX))
+        # Only periods that can be kept in some grid period: not ended before the grid
+        # (unless reversed into it) and not starting after it (unless ending inside).
+        first, last = ntz(g.base), ntz(g.periods()[-1].end)
+        may_qualify = (e.isNull() | (e >= first) | (s >= first)) & ((s < last) | (e.isNotNull() & (e <= last)))
+        cand = valid_sale_periods(self.t).filter(may_qualify).select("*", g.fan_out(lo, hi).alias(PERIOD_INDEX))
         frm, to = g.start_col(), g.end_col()
         new_start = F.when(
             (s < frm) & (((frm < e) & (e < to)) | (e > to) | e.isNull()), g.start_hour_col()
@@ -108,9 +112,8 @@ class PvGrid:
             self.t.products.select("product_id"), "product_id", "left_semi"
         )
         q = g.index_of(F.col("ts"))
-        first, last = g.periods()[0].start, g.periods()[-1].end
         samples = (
-            self.t.status_samples.filter((F.col("ts") >= ntz(first)) & (F.col("ts") < ntz(last)))
+            self.t.status_samples.filter(g.covers(F.col("ts")))
             .join(items, "item_id", "inner")
             .select(*STORE_KEYS, q.cast("int").alias(PERIOD_INDEX), "ab", "instant")
         )
