@@ -42,7 +42,8 @@ def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     lost partitions are recomputed from the same shuffle.
     """
     blocked = df.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
-    return materialize(blocked.repartition(*keys, BLOCK))
+    # Cluster after the read-back: a written table does not keep its partitioning.
+    return materialize(blocked).repartition(*keys, BLOCK)
 
 
 def ordered_scan(
