@@ -57,6 +57,7 @@ def ordered_scan(
     prior_max_as: str = "prior_max",
     include_peers: bool = False,
     dedupe_on: Sequence[str] | None = None,
+    blocked: DataFrame | None = None,
 ) -> DataFrame:
     """Add the next row's ``next_of`` and/or the maximum of ``prior_max_of`` over earlier rows.
 
@@ -66,9 +67,10 @@ def ordered_scan(
     equal ``order`` values (a range frame), whatever their physical order. With
     ``dedupe_on``, rows equal on those columns (plus the keys) are kept once
     before scanning; copies share their order values, so they share a block.
+    ``blocked`` is ``with_blocks(df, keys, order)`` when the caller already made it.
     """
     keys, order = list(keys), list(order)
-    blocked = with_blocks(df, keys, order)
+    blocked = with_blocks(df, keys, order) if blocked is None else blocked
     if dedupe_on:
         blocked = blocked.dropDuplicates([*keys, BLOCK, *dedupe_on])
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.intervals import latest_before, latest_before_each_end
-from shelfwatch.operators.series import ordered_scan
+from shelfwatch.operators.series import ordered_scan, with_blocks
 from shelfwatch.periods import PERIOD_INDEX, Period, PeriodGrid
 from shelfwatch.plans.catalog import eligible_assortment, hub_unit_threshold, store_unit_threshold
 from shelfwatch.sources.tables import Tables
@@ -63,16 +63,30 @@ def hub_entries(t: Tables) -> DataFrame:
     )
 
 
-def store_entries_with_next(t: Tables) -> DataFrame:
+def store_entries_blocked(t: Tables) -> DataFrame:
+    """Store entries cut into ordered blocks per series (materialised; see ``with_blocks``)."""
+    return with_blocks(store_entries(t), STORE_KEYS, ["entry_id"])
+
+
+def hub_entries_blocked(t: Tables) -> DataFrame:
+    """Hub entries cut into ordered blocks per product series (materialised)."""
+    return with_blocks(hub_entries(t), HUB_KEYS, ["entry_id"])
+
+
+def store_entries_with_next(t: Tables, blocked: DataFrame | None = None) -> DataFrame:
     """Distinct store entries with ``next_ts``: the ts of the series' next entry by id (NULL for the last)."""
+    entries = store_entries(t)
     return ordered_scan(
-        store_entries(t), STORE_KEYS, ["entry_id"], next_of="ts", next_as="next_ts", dedupe_on=["entry_id"]
+        entries, STORE_KEYS, ["entry_id"], next_of="ts", next_as="next_ts", dedupe_on=["entry_id"], blocked=blocked
     )
 
 
-def hub_entries_with_next(t: Tables) -> DataFrame:
+def hub_entries_with_next(t: Tables, blocked: DataFrame | None = None) -> DataFrame:
     """Distinct hub entries with ``next_ts`` over each product's interleaved offers."""
-    return ordered_scan(hub_entries(t), HUB_KEYS, ["entry_id"], next_of="ts", next_as="next_ts", dedupe_on=["entry_id"])
+    entries = hub_entries(t)
+    return ordered_scan(
+        entries, HUB_KEYS, ["entry_id"], next_of="ts", next_as="next_ts", dedupe_on=["entry_id"], blocked=blocked
+    )
 
 
 def _spans(entries: DataFrame, keys: tuple[str, ...], to: Column) -> DataFrame:
@@ -147,14 +161,16 @@ def hub_stock_as_of(t: Tables, at: Column) -> DataFrame:
     )
 
 
-def store_closing_over_grid(t: Tables, grid: PeriodGrid) -> DataFrame:
+def store_closing_over_grid(t: Tables, grid: PeriodGrid, entries: DataFrame | None = None) -> DataFrame:
     """Store as-of entry at every grid period end: product_id, store_id, pidx, entry_id, ts, qty."""
-    return latest_before_each_end(store_entries(t), STORE_KEYS, "entry_id", "ts", ["qty"], grid)
+    entries = store_entries(t) if entries is None else entries
+    return latest_before_each_end(entries, STORE_KEYS, "entry_id", "ts", ["qty"], grid)
 
 
-def hub_closing_over_grid(t: Tables, grid: PeriodGrid) -> DataFrame:
+def hub_closing_over_grid(t: Tables, grid: PeriodGrid, entries: DataFrame | None = None) -> DataFrame:
     """Hub as-of entry at every grid period end: product_id, pidx, entry_id, ts, qty."""
-    return latest_before_each_end(hub_entries(t), HUB_KEYS, "entry_id", "ts", ["qty"], grid)
+    entries = hub_entries(t) if entries is None else entries
+    return latest_before_each_end(entries, HUB_KEYS, "entry_id", "ts", ["qty"], grid)
 
 
 def daily_closing_levels(t: Tables, days: PeriodGrid) -> DataFrame:

@@ -30,9 +30,11 @@ from shelfwatch.plans.ledgers import (
     HUB_KEYS,
     STORE_KEYS,
     hub_closing_over_grid,
+    hub_entries_blocked,
     hub_entries_with_next,
     stockouts_over_grid,
     store_closing_over_grid,
+    store_entries_blocked,
     store_entries_with_next,
 )
 from shelfwatch.sources.tables import Tables
@@ -52,6 +54,20 @@ class PsbGrid:
         self._store_stockouts: DataFrame | None = None
         self._hub_stockouts: DataFrame | None = None
         self._clipped: DataFrame | None = None
+        self._store_blocked: DataFrame | None = None
+        self._hub_blocked: DataFrame | None = None
+
+    # Each ledger is read once per plan: its blocked, materialised copy feeds both
+    # the ordered scan (spans) and the as-of aggregate (closing levels).
+    def store_blocked(self) -> DataFrame:
+        if self._store_blocked is None:
+            self._store_blocked = store_entries_blocked(self.t)
+        return self._store_blocked
+
+    def hub_blocked(self) -> DataFrame:
+        if self._hub_blocked is None:
+            self._hub_blocked = hub_entries_blocked(self.t)
+        return self._hub_blocked
 
     # Stock-outs ---------------------------------------------------------------
     # The stock-out spans are read by several branches (spans, fills, checks). Each
@@ -60,13 +76,14 @@ class PsbGrid:
     def store_stockouts(self) -> DataFrame:
         """pidx, entry_id, product_id, store_id, start_ts, end_ts of every store series."""
         if self._store_stockouts is None:
-            self._store_stockouts = stockouts_over_grid(store_entries_with_next(self.t), STORE_KEYS, self.grid)
+            scanned = store_entries_with_next(self.t, self.store_blocked())
+            self._store_stockouts = stockouts_over_grid(scanned, STORE_KEYS, self.grid)
         return self._store_stockouts
 
     def hub_stockouts(self) -> DataFrame:
         """pidx, product_id, start_ts, end_ts; spans equal in all four appear once."""
         if self._hub_stockouts is None:
-            spans = stockouts_over_grid(hub_entries_with_next(self.t), HUB_KEYS, self.grid)
+            spans = stockouts_over_grid(hub_entries_with_next(self.t, self.hub_blocked()), HUB_KEYS, self.grid)
             self._hub_stockouts = spans.select(PERIOD_INDEX, *HUB_KEYS, "start_ts", "end_ts").distinct()
         return self._hub_stockouts
 
@@ -79,10 +96,10 @@ class PsbGrid:
         """
         g = self.grid
         spine = self.pairs.select(*STORE_KEYS, g.all_indices().alias(PERIOD_INDEX))
-        store = store_closing_over_grid(self.t, g).select(
+        store = store_closing_over_grid(self.t, g, self.store_blocked()).select(
             *STORE_KEYS, PERIOD_INDEX, F.col("ts").alias("_s_ts"), F.col("qty").alias("_s_qty"), F.lit(True).alias("_s_has")
         )
-        hub = hub_closing_over_grid(self.t, g).select(
+        hub = hub_closing_over_grid(self.t, g, self.hub_blocked()).select(
             *HUB_KEYS, PERIOD_INDEX, F.col("ts").alias("_h_ts"), F.col("qty").alias("_h_qty")
         )
         has_store = F.col("_s_has").isNotNull()
