@@ -136,9 +136,9 @@ def with_capped_correction(df: DataFrame) -> DataFrame:
     return df.withColumn("k", F.when(F.col("k_raw") > cap, cap).otherwise(F.col("k_raw")))
 
 
-def purchase_correction_grid(t: Tables, grid: PeriodGrid) -> DataFrame:
-    """pidx, product_id, shelf_life_days, k for every week of ``grid``."""
-    steps = with_capped_correction(with_raw_correction(with_estimate(correction_inputs_grid(t, grid))))
+def purchase_correction_grid(t: Tables, grid: PeriodGrid, psb: DataFrame | None = None) -> DataFrame:
+    """pidx, product_id, shelf_life_days, k for every week of ``grid`` (``psb``: its PSB, if already computed)."""
+    steps = with_capped_correction(with_raw_correction(with_estimate(correction_inputs_grid(t, grid, psb))))
     return steps.select(PERIOD_INDEX, "product_id", F.col("days").alias("shelf_life_days"), "k")
 
 

@@ -11,7 +11,7 @@ from shelfwatch.functions.timecols import floor_div, micros_between, ntz
 from shelfwatch.operators.intervals import EPOCH, merge_intervals
 from shelfwatch.periods import PERIOD_INDEX, Period, PeriodGrid
 from shelfwatch.plans.catalog import active_stores, eligible_assortment, valid_sale_periods
-from shelfwatch.plans.correction import purchase_correction
+from shelfwatch.plans.correction import purchase_correction, purchase_correction_grid, weekly_period
 from shelfwatch.plans.ledgers import STORE_KEYS
 from shelfwatch.plans.psb import PsbGrid, psb_report
 from shelfwatch.plans.pv import pv_report
@@ -171,10 +171,19 @@ def weekly_feed_gaps(t: Tables, weeks: PeriodGrid) -> DataFrame:
 
 
 def availability_scorecard(t: Tables, period: Period, run_date: date | datetime | str) -> DataFrame:
-    """Per eligible product: PSB, on-sale shares, the latest correction factor and psb - pv_ab."""
-    psb = psb_report(t, period).select("product_id", "name", "psb")
+    """Per eligible product: PSB, on-sale shares, the latest correction factor and psb - pv_ab.
+
+    When the correction week is the report period, one PSB plan serves both.
+    """
+    psb_grid = PsbGrid(t, period).psb()
+    psb = psb_grid.drop(PERIOD_INDEX)
     pv = pv_report(t, period).select("product_id", "pv_ab", "pv")
-    k = purchase_correction(t, run_date).filter(F.col("k").isNotNull()).groupBy("product_id").agg(F.min("k").alias("k"))
+    week = weekly_period(run_date)
+    if week == period:
+        corrections = purchase_correction_grid(t, PeriodGrid.of(week), psb_grid)
+    else:
+        corrections = purchase_correction(t, run_date)
+    k = corrections.filter(F.col("k").isNotNull()).groupBy("product_id").agg(F.min("k").alias("k"))
     return (
         psb.join(pv, "product_id", "left")
         .join(k, "product_id", "left")
