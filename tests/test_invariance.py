@@ -42,3 +42,13 @@ def test_time_arithmetic_ignores_daylight_saving(spark):
     df = spark.createDataFrame([(datetime(2024, 3, 31, 1, 30), datetime(2024, 3, 31, 3, 30))], "a timestamp_ntz, b timestamp_ntz")
     with conf(spark, "spark.sql.session.timeZone", "Europe/Berlin"):
         assert df.select(micros_between(F.col("a"), F.col("b")).alias("d")).first()["d"] == 2 * 3_600_000_000
+
+
+def test_plans_stay_in_the_jvm(spark, data_dir):
+    t = load_tables(spark, f"{data_dir}/sf0.001")
+    for df in (psb.psb_report(t, REPORT_WEEK), pv.pv_report(t, REPORT_WEEK)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan
+        assert "CartesianProduct" not in plan
+        # Nested-loop joins only attach one-row scalars (the store count, the failing-product check).
+        assert plan.count("BroadcastNestedLoopJoin") <= 2
