@@ -1,29 +1,76 @@
 """Materialising an intermediate that several branches of one plan read.
 
-Spark re-derives a DataFrame for every branch that uses it. For the small
-intermediates the metrics reuse (stock-out spans, clipped spans, blocked
-ledger rows), computing them once is far cheaper than repeating the ledger
-scans that produce them.
-
-With a checkpoint folder configured on the cluster (``spark.checkpoint.dir``),
-the intermediate is written there once as a Parquet table and read back: one
-computation, lineage cut, safe against losing executors. (``checkpoint()``
-would compute its input twice: once to count, once to write.) Without a
-checkpoint folder the table goes to the session's warehouse folder instead.
-(Persisting would leave a cache entry per call, which every later plan is
-matched against.)
+Spark re-derives a DataFrame for every branch that uses it. An intermediate
+that is small next to what produces it is written once as a Parquet table in
+the cluster's shared checkpoint folder and read back: one computation, lineage
+cut, safe against losing executors. (``checkpoint()`` would compute its input
+twice, once to count and once to write, and stores rows uncompressed.)
+
+The tables are temporary. A job that writes its own outputs runs inside
+:func:`intermediates`, which removes what was materialised within it; the rest
+(tables behind a DataFrame still to be read) is removed when the process ends.
 """
 
 from __future__ import annotations
 
+import atexit
+import contextlib
+import tempfile
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+_made: list[tuple[SparkSession, str]] = []
+_local_folders: dict[str, str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and every executor can read and write.
+
+    This is ``spark.checkpoint.dir``, or the folder given to
+    ``SparkContext.setCheckpointDir``. A session that runs in one process may
+    go without and gets a temporary folder; on a cluster its absence is an error,
+    because executors do not see each other's disks.
+    """
+    context = spark.sparkContext
+    configured = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.startswith("local") and not context.master.startswith("local-cluster"):
+        if context.applicationId not in _local_folders:
+            _local_folders[context.applicationId] = tempfile.mkdtemp(prefix="shelfwatch-")
+        return _local_folders[context.applicationId]
+    raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
 
 
 def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared folder and return the written table."""
     spark = df.sparkSession
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
-    path = f"{folder.rstrip('/')}/shelfwatch-intermediate/{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/shelfwatch-intermediate/{uuid.uuid4().hex}"
+    _made.append((spark, path))
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove_since(mark: int) -> None:
+    """Remove the folders materialised after the first ``mark`` ones, all made by this process."""
+    while len(_made) > mark:
+        spark, folder = _made.pop()
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextlib.contextmanager
+def intermediates():
+    """Remove, on leaving, every table materialised inside. Read or write the results before that."""
+    mark = len(_made)
+    try:
+        yield
+    finally:
+        _remove_since(mark)
+
+
+@atexit.register
+def _remove_all() -> None:
+    with contextlib.suppress(Exception):  # the session may be gone already
+        _remove_since(0)
