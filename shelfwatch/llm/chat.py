@@ -15,6 +15,7 @@ and again from where it ends.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -107,7 +108,9 @@ def format_conversations(
                 marked = [(*span, t["role"] in loss_roles) for span, t in zip(spans or [], turns)]
                 names = ("start", "end", "text_start", "text_end", "in_loss")
                 made.append((conv_id, formatted, spans is not None, [dict(zip(names, m)) for m in marked]))
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*made), schema)], schema=schema)
+            if made:
+                columns = [pa.array(c, f.type) for c, f in zip(zip(*made), schema)]
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     return messages.mapInArrow(batches, FORMATTED)
 
@@ -116,3 +119,29 @@ def _arrow_schema() -> pa.Schema:
     offsets = [(name, pa.int64()) for name in ("start", "end", "text_start", "text_end")]
     turns = pa.list_(pa.struct([*offsets, ("in_loss", pa.bool_())]))
     return pa.schema([("conv_id", pa.int64()), ("formatted", pa.string()), ("keeps_history", pa.bool_()), ("turns", turns)])
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations with :func:`marked_turns`, read them back and return digests of what was read.
+
+    ``turns_sha256`` covers each turn's role, a line feed, its text and a line feed;
+    ``loss_chars`` and ``loss_sha256`` cover the texts under the loss mask, joined.
+    """
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            made = []
+            for conv_id, formatted, turns in zip(*(batch.column(n).to_pylist() for n in ("conv_id", "formatted", "turns"))):
+                read = [read_turn(formatted[t["start"] : t["end"]]) for t in turns]
+                whole = "".join(f"{t['role']}\n{t['text']}\n" for t in read)
+                loss = "".join(unescape(formatted[t["text_start"] : t["text_end"]]) for t in turns if t["in_loss"])
+                sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+                made.append((conv_id, len(read), sha(whole), len(loss), sha(loss), len(formatted)))
+            if made:
+                names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*made))), names)
+
+    return format_conversations(conversations).mapInArrow(
+        batches,
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
+    )

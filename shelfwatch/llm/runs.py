@@ -17,8 +17,11 @@ from shelfwatch.llm.language import predict_language
 from shelfwatch.llm.mixing import mix_repeats
 from shelfwatch.llm.near_duplicates import near_duplicate_groups
 from shelfwatch.llm.packing import pack_documents
+from shelfwatch.llm.personal_data import PATTERNS, find_personal_data, spans_text
 from shelfwatch.llm.quality import judge_quality
 from shelfwatch.llm.sharding import shard_documents
+from shelfwatch.llm.toxicity import score_toxicity
+from shelfwatch.llm.vector_search import top_k_inner_product
 
 TOKENIZER = "word_bpe_49k.json"
 SHARD_BYTES = 64 << 20
@@ -61,6 +64,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(table(spark, folder, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors of highest inner product for every hundredth vector, in units of 1/1024."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    vectors = table(spark, folder, "embeddings").filter(finite).select("vec_id", scaled.alias("vector"))
+    return top_k_inner_product(vectors, vectors.filter("vec_id % 100 = 0"), 10)
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of power-of-two length, with a checksum of their token ids."""
     pieces = pack_documents(table(spark, folder, "documents"), tokenizer_path(), longest=2048)
@@ -72,3 +83,23 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, with shards of at most 64 MiB of text."""
     return shard_documents(table(spark, folder, "documents"), SHARD_BYTES)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; one fold in five is held out from learning."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").filter(fold(5) != 0).select("doc_id", "toxic")
+    scored = score_toxicity(docs, docs.join(labels, "doc_id"))
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data: counts and a digest of the definite kinds, and all spans."""
+    found = find_personal_data(table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("definite", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, PATTERNS),
+        F.sha2(spans_text(F.col("definite")), 256).alias("base_sha256"),
+        spans_text(F.col("spans")).alias("spans"),
+    )
