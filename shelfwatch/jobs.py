@@ -1,9 +1,10 @@
 """Batch jobs: run a plan and persist its result.
 
 Outputs go under a folder the caller passes. :func:`output_root` gives the
-default shared location: the cluster's ``spark.checkpoint.dir`` when set,
-else the session's warehouse folder. Paths go through Hadoop's FileSystem
-API, so they may live on HDFS, object stores or a local disk alike.
+default location, the same in every session with the same
+``spark.checkpoint.dir``. Paths go through Hadoop's FileSystem API, so they may
+live on HDFS, object stores or a local disk alike. A finished job leaves only
+its outputs.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.materialize import intermediates, shared_folder
 from shelfwatch.periods import PERIOD_INDEX, Period, PeriodGrid
 from shelfwatch.plans import correction, ledgers, psb, pv
 from shelfwatch.sources.tables import Tables
@@ -26,16 +28,25 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs: ``spark.checkpoint.dir`` if set, else the warehouse folder."""
-    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if ckpt:
-        return ckpt.rstrip("/") + "/shelfwatch"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shelfwatch"
+    """Folder for job outputs within the session's shared folder."""
+    return f"{shared_folder(spark)}/shelfwatch"
 
 
-def input_tag(source: str) -> str:
-    """A short stable tag naming outputs derived from one input folder."""
-    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+def input_tag(spark: SparkSession, source: str, content: bool = True) -> str:
+    """A short tag naming outputs derived from one input folder.
+
+    With ``content`` it also covers the names, sizes and times of all files, so
+    that tables changed in place get new outputs. A stream, whose input grows,
+    goes by the folder alone.
+    """
+    seen = [source.rstrip("/")]
+    if content:
+        fs, path = _fs_path(spark, source)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join([seen[0], *sorted(seen[1:])]).encode()).hexdigest()[:12]
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -75,30 +86,35 @@ def _period_label(period: Period) -> str:
 # Metric jobs ---------------------------------------------------------------------------
 
 
+@intermediates()
 def psb_report_job(t: Tables, period: Period, out_dir: str) -> DataFrame:
     """Compute PSB for the period and write it as a table under ``out_dir``; returns it sorted."""
     written = write_parquet(psb.psb_report(t, period), f"{out_dir}/psb_report/{_period_label(period)}")
     return written.orderBy("product_id")
 
 
+@intermediates()
 def pv_report_job(t: Tables, period: Period, out_dir: str, product_ids=None) -> DataFrame:
     """Compute PV for the period and write it as a table under ``out_dir``; returns it sorted."""
     written = write_parquet(pv.pv_report(t, period, product_ids), f"{out_dir}/pv_report/{_period_label(period)}")
     return written.orderBy("product_id")
 
 
+@intermediates()
 def store_ledger_clean_job(t: Tables, out_dir: str) -> DataFrame:
     """Write the cleaned store ledger and, separately, the rows of unknown items; return the clean table."""
     write_parquet(ledgers.store_ledger_quarantine(t), f"{out_dir}/store_ledger_quarantine")
     return write_parquet(ledgers.store_ledger_clean(t), f"{out_dir}/store_ledger_clean")
 
 
+@intermediates()
 def hub_ledger_clean_job(t: Tables, out_dir: str) -> DataFrame:
     """Write the cleaned hub ledger and, separately, the rows of unknown offers; return the clean table."""
     write_parquet(ledgers.hub_ledger_quarantine(t), f"{out_dir}/hub_ledger_quarantine")
     return write_parquet(ledgers.hub_ledger_clean(t), f"{out_dir}/hub_ledger_clean")
 
 
+@intermediates()
 def purchase_correction_job(t: Tables, run_date: date | datetime | str, out_dir: str) -> DataFrame:
     """Weekly run: k per product and storage rule with its UPDATE statement.
 
@@ -114,6 +130,7 @@ def purchase_correction_job(t: Tables, run_date: date | datetime | str, out_dir:
     return written
 
 
+@intermediates()
 def hub_coefficient_update_job(t: Tables, run_date: date | datetime | str, out_dir: str) -> DataFrame:
     """Merge the week's factors into the hub records by product and write the result as a new version.
 
@@ -128,6 +145,7 @@ def hub_coefficient_update_job(t: Tables, run_date: date | datetime | str, out_d
     return write_parquet(updated, target)
 
 
+@intermediates()
 def weekly_correction_backfill_job(
     t: Tables, first_run_date: date | datetime | str, n_weeks: int, out_dir: str
 ) -> DataFrame:
@@ -160,7 +178,7 @@ def weekly_correction_backfill_job(
         rows.write.partitionBy(PERIOD_INDEX).parquet(staging)
         try:
             for i in missing:
-                week = spark.read.parquet(staging).filter(F.col(PERIOD_INDEX) == i).drop(PERIOD_INDEX)
+                week = spark.read.schema(rows.schema).parquet(staging).filter(F.col(PERIOD_INDEX) == i).drop(PERIOD_INDEX)
                 week.write.mode("overwrite").parquet(week_dir(weeks[i]))
         finally:
             _delete_own(spark, staging)

@@ -16,11 +16,13 @@ from __future__ import annotations
 import atexit
 import contextlib
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_made: list[tuple[SparkSession, str]] = []
+_made: list[tuple[SparkSession, str]] = []  # by this process, outside any scope
+_scopes = threading.local()  # .open: the same for each scope this thread is in
 _local_folders: dict[str, str] = {}
 
 
@@ -47,30 +49,33 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared folder and return the written table."""
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/shelfwatch-intermediate/{uuid.uuid4().hex}"
-    _made.append((spark, path))
+    scopes = getattr(_scopes, "open", None)
+    (scopes[-1] if scopes else _made).append((spark, path))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _remove_since(mark: int) -> None:
-    """Remove the folders materialised after the first ``mark`` ones, all made by this process."""
-    while len(_made) > mark:
-        spark, folder = _made.pop()
+def _remove(made: list[tuple[SparkSession, str]]) -> None:
+    """Remove folders that :func:`materialize` made in this process."""
+    while made:
+        spark, folder = made.pop()
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextlib.contextmanager
 def intermediates():
-    """Remove, on leaving, every table materialised inside. Read or write the results before that."""
-    mark = len(_made)
+    """Remove, on leaving, every table this thread materialised inside. Write the results before that."""
+    if not hasattr(_scopes, "open"):
+        _scopes.open = []
+    _scopes.open.append([])
     try:
         yield
     finally:
-        _remove_since(mark)
+        _remove(_scopes.open.pop())
 
 
 @atexit.register
 def _remove_all() -> None:
     with contextlib.suppress(Exception):  # the session may be gone already
-        _remove_since(0)
+        _remove(_made)

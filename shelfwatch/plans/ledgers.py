@@ -63,14 +63,30 @@ def hub_entries(t: Tables) -> DataFrame:
     )
 
 
-def store_entries_blocked(t: Tables) -> DataFrame:
-    """Store entries cut into ordered blocks per series (materialised; see ``with_blocks``)."""
-    return with_blocks(store_entries(t), STORE_KEYS, ["entry_id"])
+def entries_since(entries: DataFrame, ledger: DataFrame, keys: tuple[str, ...], since: Column) -> DataFrame:
+    """The entries that stock levels from ``since`` on can depend on.
+
+    Let m be the lowest entry id with a time of ``since`` or later. Every entry
+    from m on is kept, and each series' last entry before m. What is dropped ended
+    before ``since``, also with late rows: it and its next entry have ids below m, so
+    their times lie before ``since``.
+    """
+    first = ledger.filter(F.col("ts") >= since).agg(F.min("entry_id")).first()[0]
+    recent = entries.filter(F.col("entry_id") >= first) if first is not None else entries.limit(0)
+    earlier = entries.filter(F.col("entry_id") < first) if first is not None else entries
+    rest = [c for c in entries.columns if c not in keys]
+    last = earlier.groupBy(*keys).agg(F.max_by(F.struct(*rest), "entry_id").alias("_last")).select(*keys, "_last.*")
+    return recent.unionByName(last)
+
+
+def store_entries_blocked(t: Tables, since: Column) -> DataFrame:
+    """Store entries that matter from ``since`` on, in ordered blocks per series (materialised; see ``with_blocks``)."""
+    return with_blocks(entries_since(store_entries(t), t.store_stock, STORE_KEYS, since), STORE_KEYS, ["entry_id"])
 
 
-def hub_entries_blocked(t: Tables) -> DataFrame:
-    """Hub entries cut into ordered blocks per product series (materialised)."""
-    return with_blocks(hub_entries(t), HUB_KEYS, ["entry_id"])
+def hub_entries_blocked(t: Tables, since: Column) -> DataFrame:
+    """Hub entries that matter from ``since`` on, in ordered blocks per product series (materialised)."""
+    return with_blocks(entries_since(hub_entries(t), t.hub_stock, HUB_KEYS, since), HUB_KEYS, ["entry_id"])
 
 
 def store_entries_with_next(t: Tables, blocked: DataFrame | None = None) -> DataFrame:

@@ -57,34 +57,33 @@ class PsbGrid:
         self._store_blocked: DataFrame | None = None
         self._hub_blocked: DataFrame | None = None
 
-    # Each ledger is read once per plan: its blocked, materialised copy feeds both
-    # the ordered scan (spans) and the as-of aggregate (closing levels).
+    # The part of each ledger that the periods depend on is written once, in blocks,
+    # and feeds both the ordered scan (spans) and the as-of aggregate (closing levels).
     def store_blocked(self) -> DataFrame:
         if self._store_blocked is None:
-            self._store_blocked = store_entries_blocked(self.t)
+            self._store_blocked = store_entries_blocked(self.t, self.grid.start_col(F.lit(0)))
         return self._store_blocked
 
     def hub_blocked(self) -> DataFrame:
         if self._hub_blocked is None:
-            self._hub_blocked = hub_entries_blocked(self.t)
+            self._hub_blocked = hub_entries_blocked(self.t, self.grid.start_col(F.lit(0)))
         return self._hub_blocked
 
     # Stock-outs ---------------------------------------------------------------
-    # The stock-out spans are read by several branches (spans, fills, checks). Each
-    # ledger's blocked rows are materialised once by the ordered scan, so a branch
-    # re-deriving the spans repeats only the per-block windows, not the ledger read.
+    # The stock-out spans are few and read by several branches (spans, fills, checks):
+    # they are written once.
     def store_stockouts(self) -> DataFrame:
         """pidx, entry_id, product_id, store_id, start_ts, end_ts of every store series."""
         if self._store_stockouts is None:
             scanned = store_entries_with_next(self.t, self.store_blocked())
-            self._store_stockouts = stockouts_over_grid(scanned, STORE_KEYS, self.grid)
+            self._store_stockouts = materialize(stockouts_over_grid(scanned, STORE_KEYS, self.grid))
         return self._store_stockouts
 
     def hub_stockouts(self) -> DataFrame:
         """pidx, product_id, start_ts, end_ts; spans equal in all four appear once."""
         if self._hub_stockouts is None:
             spans = stockouts_over_grid(hub_entries_with_next(self.t, self.hub_blocked()), HUB_KEYS, self.grid)
-            self._hub_stockouts = spans.select(PERIOD_INDEX, *HUB_KEYS, "start_ts", "end_ts").distinct()
+            self._hub_stockouts = materialize(spans.select(PERIOD_INDEX, *HUB_KEYS, "start_ts", "end_ts").distinct())
         return self._hub_stockouts
 
     # Closing stock --------------------------------------------------------------

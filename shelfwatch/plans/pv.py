@@ -344,8 +344,7 @@ FROM (
 GROUP BY x.product_id, x.store_id"""
 SALE_PERIOD_COALESCING_SQL = PV_CHAIN_SQL + """,
 v AS (SELECT v.product_id, v.store_id, v.s, coalesce(v.e, TIMESTAMP '9999-12-31 23:59:59') AS e
-      FROM valid v JOIN (SELECT DISTINCT product_id, store_id FROM pairs) p
-        ON p.product_id = v.product_id AND p.store_id = v.store_id
+      FROM valid v
       WHERE v.e IS NULL OR v.e >= v.s),
 g AS (SELECT *, max(e) OVER (PARTITION BY product_id, store_id ORDER BY s, e
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM v),

@@ -117,13 +117,11 @@ def duplicate_samples(t: Tables) -> DataFrame:
 
 
 def sale_period_coalescing(t: Tables) -> DataFrame:
-    """Each eligible pair's valid sale periods merged into disjoint maximal on-sale intervals."""
-    pairs = eligible_assortment(t).select(*STORE_KEYS)
-    periods = (
-        valid_sale_periods(t)
-        .join(pairs, list(STORE_KEYS), "left_semi")
-        .filter(F.col("end_ts").isNull() | (F.col("end_ts") >= F.col("start_ts")))
-    )
+    """Each pair's valid sale periods merged into disjoint maximal on-sale intervals.
+
+    A pair needs no active hub offer for its history to count.
+    """
+    periods = valid_sale_periods(t).filter(F.col("end_ts").isNull() | (F.col("end_ts") >= F.col("start_ts")))
     merged = merge_intervals(periods, STORE_KEYS, open_end=True)
     return merged.select(*STORE_KEYS, "start_ts", "end_ts", F.col("n_merged").alias("n_periods"))
 
@@ -132,8 +130,8 @@ def sale_period_overlaps(t: Tables, bucket: timedelta = timedelta(days=7)) -> Da
     """Pairs of sale periods of one item whose intersection is non-empty (open ends unbounded).
 
     A bucketed self-join: each period is spread over the time buckets it covers
-    (open ones up to the bucket of the latest start of any period, beyond which
-    no overlap can begin), and a pair is kept only in the bucket where its
+    (up to the bucket of the latest start of any period, beyond which no overlap
+    can begin), and a pair is kept only in the bucket where its
     intersection starts. Reversed and empty periods overlap nothing.
     """
     width = int(bucket.total_seconds()) * 1_000_000
@@ -144,9 +142,8 @@ def sale_period_overlaps(t: Tables, bucket: timedelta = timedelta(days=7)) -> Da
     periods = t.sale_periods.filter(F.col("end_ts").isNull() | (F.col("end_ts") > F.col("start_ts")))
     latest = F.broadcast(periods.agg(F.max("start_ts").alias("_latest")))
     # A half-open period covers the bucket of its last instant, one microsecond before its end.
-    last_bucket = F.when(F.col("end_ts").isNull(), bucket_of(F.col("_latest"))).otherwise(
-        floor_div(micros_between(ntz(EPOCH), F.col("end_ts")) - F.lit(1), width)
-    )
+    own_last = floor_div(micros_between(ntz(EPOCH), F.col("end_ts")) - F.lit(1), width)
+    last_bucket = F.least(own_last, bucket_of(F.col("_latest")))  # least() passes over the NULL of an open end
     spread = periods.crossJoin(latest).select(
         "item_id", "period_id", "start_ts", "end_ts", F.explode(F.sequence(bucket_of(F.col("start_ts")), last_bucket)).alias("_b")
     )

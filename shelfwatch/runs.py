@@ -34,7 +34,9 @@ def _t(spark: SparkSession, source_dir: str) -> Tables:
 
 
 def _out(spark: SparkSession, source_dir: str, job: str) -> str:
-    return f"{jobs.output_root(spark)}/{job}/{jobs.input_tag(source_dir)}"
+    """Output folder of a job; a stream's does not depend on the files that have arrived."""
+    tag = jobs.input_tag(spark, source_dir, content=not job.startswith("streaming"))
+    return f"{jobs.output_root(spark)}/{job}/{tag}"
 
 
 # Sources and catalogue ----------------------------------------------------------------
