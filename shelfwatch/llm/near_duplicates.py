@@ -108,7 +108,7 @@ def _links_in_posting(fps: np.ndarray, ids: np.ndarray, max_bits: int) -> Iterat
 
 def linked(fps: np.ndarray, other: np.ndarray, max_bits: int) -> np.ndarray:
     """Which fingerprints share enough positional bytes and differ in few enough bits."""
-    differing = fps ^ other
+    differing = (fps ^ other).view(np.uint64)  # bits of signed numbers are not counted as such
     shared = (differing.view(np.uint8).reshape(*differing.shape, 8) == 0).sum(axis=-1)
     near = shared >= FINGERPRINT_BYTES - max_bits
     near[near] = np.bitwise_count(differing[near]) <= max_bits

@@ -89,7 +89,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; one fold in five is held out from learning."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").filter(fold(5) != 0).select("doc_id", "toxic")
-    scored = score_toxicity(docs, docs.join(labels, "doc_id"))
+    scored = score_toxicity(docs, labels)
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
 
 

@@ -25,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Symbols: 0 between words, 1-26 for a-z without accents, 27 for other letters, 28 beyond the text.
@@ -37,7 +37,7 @@ SPREAD, DECAY = 6, 0.7
 OFFSETS = [(a, b, DECAY ** (b - 2)) for b in range(2, SPREAD) for a in range(1, b)]
 WIDTH = STRETCH + SPREAD - 1
 #: Labelled documents of either class that are learned from, and characters of each, from a hashed position.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 2500, 20_000
+SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1500, 20_000
 LANDMARKS, ROUNDS = 160, 5
 #: Letters in the runs that training begins with, and deviations that make one telling.
 RUN, TELLING = 5, 2.0
@@ -50,7 +50,7 @@ PIECE = 1 << 19
 @lru_cache(maxsize=1)
 def symbol_table() -> np.ndarray:
     """The symbol of each character of the Basic Multilingual Plane."""
-    table = np.zeros(1 << 16, np.int32)
+    table = np.zeros(1 << 16, np.uint8)
     for code in range(1 << 16):
         letter = unicodedata.normalize("NFKD", chr(code))[0].lower()
         table[code] = ord(letter) - 96 if "a" <= letter <= "z" else 27 * chr(code).isalpha()
@@ -62,12 +62,12 @@ def symbols(text: str) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     found = symbol_table()[np.minimum(codes, 0xFFFF)]
     kept = found[(found != 0) | np.concatenate(([True], found[:-1] != 0))]
-    return np.concatenate(([0], kept, [0], np.full(WIDTH, BEYOND, np.int32)))
+    return np.concatenate(([0], kept, [0], np.full(WIDTH, BEYOND))).astype(np.uint8)
 
 
 def _subsequences(found: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
     """For each pair of offsets, the subsequence that starts at every position, as a number, and its weight."""
-    n = found.shape[-1] - SPREAD + 1
+    found, n = found.astype(np.int32), found.shape[-1] - SPREAD + 1
     first = found[..., :n] * (SYMBOLS * SYMBOLS)
     for a, b, weight in OFFSETS:
         yield first + found[..., a : a + n] * SYMBOLS + found[..., b : b + n], weight
@@ -199,23 +199,25 @@ def _curve(high: np.ndarray, low: np.ndarray) -> tuple[float, float]:
     return middle, float(4 / max(np.median(high) - np.median(low), 1e-3))
 
 
-def labelled_sample(labelled: DataFrame, text: Column, label: Column, key: Column) -> tuple[list[str], list[str]]:
-    """Texts labelled 1 and 0, at most about ``SAMPLE_DOCUMENTS`` of each, chosen by a hash of ``key``."""
-    rows = labelled.filter(label.isin(0, 1) & text.isNotNull())
-    counts = dict(rows.groupBy(label.cast("int").alias("label")).count().collect())
+def labelled_sample(docs: DataFrame, labels: DataFrame, text: str, label: str, key: str) -> tuple[list[str], list[str]]:
+    """Texts labelled 1 and 0, about ``SAMPLE_DOCUMENTS`` of each at most, chosen by a hash of their ids.
+
+    The choice is made among the labels, so that only chosen texts are moved.
+    """
+    known = labels.filter(F.col(label).isin(0, 1)).select(F.col(key), F.col(label).cast("int").alias("label"))
+    counts = {0: 1, 1: 1} | dict(known.groupBy("label").count().collect())
     place = F.xxhash64(key, F.lit("toxicity"))
-    share = F.when(label == 1, SAMPLE_DOCUMENTS / max(counts.get(1, 0), 1)).otherwise(SAMPLE_DOCUMENTS / max(counts.get(0, 0), 1))
+    share = F.when(F.col("label") == 1, SAMPLE_DOCUMENTS / counts[1]).otherwise(SAMPLE_DOCUMENTS / counts[0])
+    chosen = known.filter(F.pmod(place, F.lit(1 << 20)) < share * (1 << 20))
     start = F.pmod(place, F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(1))) + 1
-    chosen = rows.filter(F.pmod(place, F.lit(1 << 20)) < share * (1 << 20)).select(
-        label.cast("int"), place, F.substring(text, start.cast("int"), F.lit(SAMPLE_CHARS))
-    )
-    found = sorted(chosen.collect())
+    rows = docs.select(key, text).filter(F.col(text).isNotNull()).join(F.broadcast(chosen), key)
+    found = sorted(rows.select("label", place, F.substring(text, start.cast("int"), F.lit(SAMPLE_CHARS))).collect())
     return [text_ for label_, _, text_ in found if label_ == 1], [text_ for label_, _, text_ in found if label_ == 0]
 
 
 def score_toxicity(
     docs: DataFrame,
-    labelled: DataFrame,
+    labels: DataFrame,
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -223,12 +225,12 @@ def score_toxicity(
 ) -> DataFrame:
     """``doc_id, score, predicted`` for every document.
 
-    The machine learns from ``labelled``, which has an id, a text and a label of 1
-    (toxic) or 0; other labels and NULL texts are left out. Scores lie between 0
+    The machine learns from the documents whose ids ``labels`` marks 1 (toxic) or 0;
+    other labels and NULL texts are left out. Scores lie between 0
     and 1; ``predicted`` is 1 from 1/2 on. A NULL or empty text scores like one
     without letters.
     """
-    texts = labelled_sample(labelled, F.col(text_col), F.col(label_col), F.col(id_col))
+    texts = labelled_sample(docs, labels, text_col, label_col, id_col)
     model = docs.sparkSession.sparkContext.broadcast(train(*texts))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
