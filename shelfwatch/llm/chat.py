@@ -37,7 +37,7 @@ FORMATTED = (
 
 def escape(text: str) -> str:
     """Make control strings harmless: one more backslash between ``<`` and ``|``. Undone by :func:`unescape`."""
-    return re.sub(r"<(\\*)\|", r"<\\\1|", text)
+    return re.sub(r"<(\\*)\|", r"<\\\1|", text) if "<" in text else text
 
 
 def unescape(text: str) -> str:
