@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +37,6 @@ PATTERNS = {
 }
 IP = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 
-SPANS = "array<struct<start: int, place: int, kind: string, end: int>>"
-
 #: Strings of at least eight of these characters, one of them a digit.
 CANDIDATE = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_.@-]*+[0-9])[A-Za-z0-9+/_.@-]{8,}+"
 #: Known forms: cloud access keys, hexadecimal digests and keys, e-mail and IPv4 addresses.
@@ -52,24 +51,63 @@ CONTEXT_CHARS = 24
 SECRET, NUMBER = "secret", "number"
 LABELERS = ("form", "gazetteer", "context", "mixture")
 FEATURES = ("length", "digits", "cases", "marks", "before")
+VOTES, LOOK = (f"struct<{', '.join(f'{name}: int' for name in names)}>" for names in (LABELERS, FEATURES))
+SPANS = f"array<struct<start: int, place: int, kind: string, end: int, votes: {VOTES}, features: {LOOK}>>"
+#: The binary logarithms of the values that running totals take at once, and of the characters in a chunk of text.
+BLOCK_BITS, CHUNK_BITS = 6, 8
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once, also where lambdas in the body use it for each element."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def _before_each(values: Column, merge: Callable[[Column, Column], Column], levels: int = 3) -> Column:
+    """For each position of an array of whole numbers, ``merge`` of 0 and all values before it.
+
+    Blocks are merged first, and blocks of blocks, so that a text with very many
+    matches takes time in proportion to them, not to their square.
+    """
+    size = 1 << BLOCK_BITS
+    merged = lambda array, start, n: F.aggregate(F.slice(array, start, n), F.lit(0), merge)
+
+    def found(array: Column) -> Column:
+        if levels == 1:
+            return F.transform(array, lambda _, i: merged(array, F.lit(1), i))
+        numbers = F.sequence(F.lit(0), F.shiftright(F.size(array), BLOCK_BITS))
+        blocks = F.transform(numbers, lambda b: merged(array, b * size + 1, F.lit(size)))
+        within = lambda i: merged(array, i - i % size + 1, i % size)
+        return _let(
+            _before_each(blocks, merge, levels - 1),
+            lambda earlier: F.transform(array, lambda _, i: merge(earlier[F.shiftright(i, BLOCK_BITS)], within(i))),
+        )
+
+    return _let(values, found)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """``array<struct<start, value>>`` of all matches; offsets count code points from 0.
+def _matches(text: Column, pattern: str, seen: Callable[[Column, Column, Column], Column]) -> Column:
+    """``seen(start, value, before)`` for all matches; offsets count code points from 0.
 
-    A match starts after the pieces between matches and the matches before it.
+    ``before`` is the text since the start of the previous match.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.transform(F.split(text, pattern, -1), F.length)
-    add = lambda total, x: total + x
-    start = lambda v, i: F.struct(
-        (
-            F.aggregate(F.slice(between, F.lit(1), i + 1), F.lit(0), add)
-            + F.aggregate(F.transform(F.slice(values, F.lit(1), i), F.length), F.lit(0), add)
-        ).alias("start"),
-        v.alias("value"),
+    parts = F.struct(
+        F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values")
     )
-    return F.transform(values, start)
+
+    def placed(p: Column) -> Column:
+        between, values = p["between"], p["values"]
+        lengths = F.transform(values, lambda v, i: F.length(between[i]) + F.length(v))
+        before = lambda i: F.concat(F.coalesce(F.get(values, i - 1), F.lit("")), between[i])
+        return _let(
+            _before_each(lengths, lambda total, x: total + x),
+            lambda earlier: F.transform(values, lambda v, i: seen(earlier[i] + F.length(between[i]), v, before(i))),
+        )
+
+    return _let(parts, placed)
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -82,21 +120,24 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def _spans_of_kind(text: Column, place: int, kind: str) -> Column:
-    valid = F.filter(_matches(text, PATTERNS[kind]), lambda m: _valid(kind, m["value"]))
-    spans = F.transform(valid, lambda m: _span(m, F.lit(place), F.lit(kind)))
-    could = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}.get(kind, text.rlike("[0-9]"))
-    return F.when(could, spans).otherwise(F.array().cast(SPANS))
-
-
-def _definite_spans(text: Column) -> Column:
-    """``array<struct<start, place, kind, end>>`` of the four definite kinds, in order."""
-    return F.array_sort(F.concat(*(_spans_of_kind(text, place, kind) for place, kind in enumerate(PATTERNS))))
+def _span(start: Column, value: Column, place: int, kind: Column, votes: Column, features: Column) -> Column:
+    return F.struct(
+        start.alias("start"),
+        F.lit(place).alias("place"),
+        kind.alias("kind"),
+        (start + F.length(value)).alias("end"),
+        votes.alias("votes"),
+        features.alias("features"),
+    )
 
 
-def _span(match: Column, place: Column, kind: Column) -> Column:
-    end = match["start"] + F.length(match["value"])
-    return F.struct(match["start"].alias("start"), place.alias("place"), kind.alias("kind"), end.alias("end"))
+def _spans_of_kind(text: Column, place: int, kind: str) -> Column:
+    no_votes, no_features = F.lit(None).cast(VOTES), F.lit(None).cast(LOOK)
+    seen = lambda start, value, _: F.when(
+        _valid(kind, value), _span(start, value, place, F.lit(kind), no_votes, no_features)
+    )
+    could = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}.get(kind, text.rlike("[0-9]"))
+    return F.when(could, F.array_compact(_matches(text, PATTERNS[kind], seen))).otherwise(F.array().cast(SPANS))
 
 
 def _vote(yes: Column, no: Column | None = None) -> Column:
@@ -107,32 +148,52 @@ def _vote(yes: Column, no: Column | None = None) -> Column:
 def _candidates(text: Column) -> Column:
     """Candidates with their votes and features."""
 
-    def seen(m: Column) -> Column:
-        value = m["value"]
-        before = F.substring(text, F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT_CHARS)))
+    def seen(start: Column, value: Column, before: Column) -> Column:
+        before = F.right(before, F.lit(CONTEXT_CHARS))
         digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
         letters = F.length(F.regexp_replace(value, "[^A-Za-z]", ""))
         upper, lower = value.rlike("[A-Z]"), value.rlike("[a-z]")
-        return F.struct(
-            m["start"].alias("start"),
-            (m["start"] + F.length(value)).alias("end"),
-            F.when(letters > 0, SECRET).otherwise(NUMBER).alias("kind"),
-            F.struct(
-                _vote(value.rlike(KNOWN_FORMS)).alias("form"),
-                _vote(value.rlike(BEGINNINGS)).alias("gazetteer"),
-                _vote(before.rlike(PRIVATE_CONTEXT), before.rlike(HARMLESS_CONTEXT)).alias("context"),
-                _vote((digits >= 4) & (letters >= 4), letters == 0).alias("mixture"),
-            ).alias("votes"),
-            F.struct(
-                F.least(F.length(value) / 8, F.lit(5)).cast("int").alias("length"),
-                (4 * digits / F.length(value)).cast("int").alias("digits"),
-                (upper.cast("int") + 2 * lower.cast("int")).alias("cases"),
-                value.rlike("[^A-Za-z0-9]").cast("int").alias("marks"),
-                before.rlike("[=:\"']\\s*$").cast("int").alias("before"),
-            ).alias("features"),
+        votes = F.struct(
+            _vote(value.rlike(KNOWN_FORMS)).alias("form"),
+            _vote(value.rlike(BEGINNINGS)).alias("gazetteer"),
+            _vote(before.rlike(PRIVATE_CONTEXT), before.rlike(HARMLESS_CONTEXT)).alias("context"),
+            _vote((digits >= 4) & (letters >= 4), letters == 0).alias("mixture"),
+        )
+        features = F.struct(
+            F.least(F.length(value) / 8, F.lit(5)).cast("int").alias("length"),
+            (4 * digits / F.length(value)).cast("int").alias("digits"),
+            (upper.cast("int") + 2 * lower.cast("int")).alias("cases"),
+            value.rlike("[^A-Za-z0-9]").cast("int").alias("marks"),
+            before.rlike("[=:\"']\\s*$").cast("int").alias("before"),
+        )
+        return _span(start, value, len(PATTERNS), F.when(letters > 0, SECRET).otherwise(NUMBER), votes, features)
+
+    return F.when(text.rlike("[0-9]"), _matches(text, CANDIDATE, seen)).otherwise(F.array().cast(SPANS))
+
+
+def _is_definite(span: Column) -> Column:
+    return span["place"] < len(PATTERNS)
+
+
+def _all_spans(text: Column) -> Column:
+    """Definite spans, and the candidates that none of them touches, in order of start, then kind.
+
+    Candidates never overlap each other. So one is touched by a definite span if an
+    earlier one reaches into it, or if whatever comes next starts within it.
+    """
+    definite = (_spans_of_kind(text, place, kind) for place, kind in enumerate(PATTERNS))
+
+    def untouched(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: F.when(_is_definite(s), s["end"]).otherwise(0))
+        free = lambda s, i, reached: (reached[i] <= s["start"]) & (
+            F.coalesce(F.get(spans, i + 1)["start"], s["end"]) >= s["end"]
+        )
+        return _let(
+            _before_each(ends, _larger),
+            lambda reached: F.filter(spans, lambda s, i: _is_definite(s) | free(s, i, reached)),
         )
 
-    return F.when(text.rlike("[0-9]"), F.transform(_matches(text, CANDIDATE), seen))
+    return _let(F.sort_array(F.concat(*definite, _candidates(text))), untouched)
 
 
 def estimate_reliabilities(votes: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
@@ -189,33 +250,31 @@ def find_personal_data(
     lies. A NULL or empty text has no spans. Rows that share an id are separate.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    found = materialize(
-        docs.select(F.col(id_col).alias("doc_id"), _definite_spans(text).alias("definite"), _candidates(text).alias("candidates"))
+    found = materialize(docs.select(F.col(id_col).alias("doc_id"), _all_spans(text).alias("found")))
+    private = learn_private(found.select("found"), min_probability)
+    plain = lambda spans: F.transform(spans, lambda s: F.struct(*(s[name].alias(name) for name in ("start", "place", "kind", "end"))))
+    return found.select(
+        "doc_id",
+        plain(F.filter("found", _is_definite)).alias("definite"),
+        plain(F.filter("found", private)).alias("spans"),
     )
-    return add_learned_spans(found, min_probability)
 
 
-def add_learned_spans(found: DataFrame, min_probability: float) -> DataFrame:
-    """Train on all candidates and add those found private to the definite spans; other columns stay."""
-    apart = lambda c: ~F.exists("definite", lambda d: (d["start"] < c["end"]) & (c["start"] < d["end"]))
-    found = found.withColumn("candidates", F.filter("candidates", apart))
-    grouped = found.select(F.explode("candidates").alias("c")).groupBy("c.votes", "c.features").count().collect()
+def learn_private(found: DataFrame, min_probability: float) -> Callable[[Column], Column]:
+    """Train on all candidates in the column ``found``; returns whether a span is definite or found private."""
+    candidates = found.select(F.explode("found").alias("c")).filter(~_is_definite(F.col("c")))
+    grouped = candidates.groupBy("c.votes", "c.features").count().collect()
     prior, tables = train_classifier([(tuple(row[0]), tuple(row[1]), row[2]) for row in grouped])
 
-    def private(c: Column) -> Column:
+    def private(span: Column) -> Column:
         odds = F.lit(prior)
         for name, table in zip(FEATURES, tables):
             if table:
                 known = F.create_map(*(F.lit(x) for pair in table.items() for x in pair))
-                odds = odds + F.coalesce(known[c["features"][name]], F.lit(0.0))
-        return odds >= math.log(min_probability / (1 - min_probability))
+                odds = odds + F.coalesce(known[span["features"][name]], F.lit(0.0))
+        return _is_definite(span) | (odds >= math.log(min_probability / (1 - min_probability)))
 
-    added = F.transform(
-        F.filter("candidates", private),
-        lambda c: F.struct(c["start"].alias("start"), F.lit(len(PATTERNS)).alias("place"), c["kind"].alias("kind"), c["end"].alias("end")),
-    )
-    spans = F.when(F.size("candidates") > 0, F.array_sort(F.concat("definite", added))).otherwise(F.col("definite"))
-    return found.withColumn("spans", spans).drop("candidates")
+    return private
 
 
 def spans_text(spans: Column) -> Column:
@@ -224,22 +283,37 @@ def spans_text(spans: Column) -> Column:
 
 
 def mask(text: Column, spans: Column) -> Column:
-    """Replace each span by its kind in angle brackets; what overlaps an earlier span vanishes with it."""
-    done = lambda n: F.coalesce(F.array_max(F.transform(F.slice(spans, F.lit(1), n), lambda s: s["end"])), F.lit(0))
+    """Replace each span by its kind in angle brackets; what overlaps an earlier span vanishes with it.
+
+    The text is cut into chunks first, so that reaching a span does not mean going through all text before it.
+    """
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << CHUNK_BITS}}}"), F.lit(0))
+
+    def masked(m: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            first = F.shiftright(start, CHUNK_BITS)
+            near = F.slice(m["chunks"], first + 1, F.shiftright(end - 1, CHUNK_BITS) - first + 1)
+            return F.substring(F.array_join(near, ""), start % (1 << CHUNK_BITS) + 1, end - start)
+
+        def piece(s: Column, i: Column) -> Column:
+            done = m["done"][i]
+            kind = F.concat(F.lit("<"), s["kind"], F.lit(">"))
+            return F.when(s["start"] >= done, F.concat(part(done, s["start"]), kind)).otherwise("")
 
-    def piece(s: Column, i: Column) -> Column:
-        kept = F.substring(text, done(i) + 1, F.greatest(s["start"] - done(i), F.lit(0)))
-        return F.concat(kept, F.when(s["start"] >= done(i), F.concat(F.lit("<"), s["kind"], F.lit(">"))).otherwise(""))
+        last = F.array_max(F.transform(m["spans"], lambda s: s["end"]))
+        whole = F.concat(F.array_join(F.transform(m["spans"], piece), ""), part(last, F.length(text)))
+        return F.when(F.size(m["spans"]) > 0, whole).otherwise(text)
 
-    rest = F.substring(text, done(F.size(spans)) + 1, F.length(text))
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(spans, piece), ""), rest)).otherwise(text)
+    def prepared(found: Column) -> Column:
+        done = _before_each(F.transform(found, lambda s: s["end"]), _larger)
+        return F.struct(found.alias("spans"), done.alias("done"), chunks.alias("chunks"))
+
+    return _let(_let(spans, prepared), masked)
 
 
 def mask_personal_data(docs: DataFrame, *, min_probability: float = 0.9, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data masked in ``text_col``; all rows and other columns stay, NULL texts too."""
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    row = F.struct("*").alias("row")
-    found = docs.select(row, _definite_spans(text).alias("definite"), _candidates(text).alias("candidates"))
-    masked = mask(F.col("row")[text_col], F.col("spans"))
-    found = add_learned_spans(found, min_probability)
-    return found.select(*(masked.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
+    found = _all_spans(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    private = learn_private(docs.select(found.alias("found")), min_probability)
+    masked = mask(F.col(text_col), F.filter(found, private))
+    return docs.select(*(masked.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns))

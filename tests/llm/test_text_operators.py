@@ -138,6 +138,13 @@ def test_masking_keeps_rows_and_other_text(documents):
     assert found.count((10, 'the token = "<secret>" ends')) == 1
 
 
+def test_long_texts_with_very_many_spans(documents):
+    text = "".join(f"é{'long ' * (i % 90)} a{i}@b.org," for i in range(5000))  # made up
+    found = personal_data.find_personal_data(documents((1, text)))
+    assert found.select(personal_data.spans_text(F.col("definite"))).first()[0] == plain_spans(text)
+    assert personal_data.mask_personal_data(documents((1, text))).first().text == re.sub(PLAIN["email"], "<email>", text)
+
+
 def test_agreeing_labelers_are_trusted():
     votes = {(1, 1, 0): 80, (-1, -1, 0): 80, (1, 1, 1): 10, (-1, -1, 1): 10, (1, -1, 0): 1}
     private = personal_data.estimate_reliabilities(votes)
