@@ -77,7 +77,7 @@ def mix_repeats(
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
     (of the source) and ``repeats``. A NULL source is a source of its own.
     Documents without words are taken as often as their source's whole
-    repetitions. Rows that share an id are separate documents taken alike.
+    repetitions. Rows that share an id are separate documents.
     The result depends on the rows and the seed only.
     """
     order = F.xxhash64(F.lit(seed), F.col(id_col), F.col(source_col))
@@ -102,7 +102,7 @@ def mix_repeats(
     rest = F.col("target") - F.col("whole") * F.col("source_size") - F.col("before")
     parts = parts.select("source", "bucket", "source_size", "target", "whole", rest.alias("rest"))
 
-    within = Window.partitionBy("source", "bucket").orderBy("place", "doc_id")
+    within = Window.partitionBy("source", "bucket").orderBy("place", "doc_id", "size")
     ordered = sized.withColumn("up_to", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)))
     joined = ordered.alias("d").join(parts.alias("p"), F.expr("d.source <=> p.source and d.bucket = p.bucket"))
     # A document is repeated once more if at least half of it lies within the remaining words.

@@ -9,6 +9,7 @@ the same bucket; a batch is drawn from one bucket at a time.
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Iterator
@@ -34,16 +35,19 @@ BATCH_BYTES = 8 << 20
 class WordIds(dict):
     """Token ids by word, as little-endian unsigned 32-bit numbers; each distinct word is tokenized once.
 
-    For byte-level BPE with word ends in lower case, which never joins characters
-    across white space, nor letters with the marks after them.
+    This holds for byte-level BPE with word ends in lower case, which never joins characters
+    across white space, nor letters with the marks after them. Other tokenizers get whole texts.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.by_word = _keeps_words_apart(self.tokenizer)
 
     def of_text(self, text: str) -> bytes:
+        if not self.by_word:
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.__getitem__, text.encode().split()))
 
     def __missing__(self, word: bytes) -> bytes:
@@ -67,6 +71,17 @@ class WordIds(dict):
         return found
 
 
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer lower-cases, splits at white space and marks, and ends words with a suffix."""
+    settings = json.loads(tokenizer.to_str())
+    steps = lambda part, name: [step["type"] for step in (settings[part] or {}).get(name, [])]
+    return (
+        steps("normalizer", "normalizers") == ["NFC", "Replace", "Lowercase"]
+        and steps("pre_tokenizer", "pretokenizers") == ["Split", "ByteLevel"]
+        and bool(settings["model"].get("end_of_word_suffix"))
+    )
+
+
 @lru_cache(maxsize=1)
 def word_ids_at(path: str) -> WordIds:
     """One per worker process, kept from task to task."""

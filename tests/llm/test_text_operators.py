@@ -1,6 +1,7 @@
 """Operators on single documents against plain versions, round trips and held-out accuracy."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -81,8 +82,9 @@ def test_rewriting_templates_are_detected(spark):
     assert digests[2].turns_sha256 == hashlib.sha256(b"user\nfirst\n\n\n").hexdigest()
 
 
-def test_packed_pieces_give_back_every_token(documents):
-    path = runs.tokenizer_path()
+@pytest.mark.parametrize("file", [runs.TOKENIZER, "byte_bpe_50k.json"])
+def test_packed_pieces_give_back_every_token(documents, file):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], file)
     texts = [*ODD, "Don't! É. <|endoftext|>. <|ENDOFTEXT|> x\x1cy ΑΣ e ́ ﬁ", "word " * 5000]
     pieces = packing.pack_documents(documents(*enumerate(texts)), path, longest=512).collect()
     tokenizer = packing.Tokenizer.from_file(path)
