@@ -301,14 +301,13 @@ def mask(text: Column, spans: Column) -> Column:
             return F.when(s["start"] >= done, F.concat(part(done, s["start"]), kind)).otherwise("")
 
         last = F.array_max(F.transform(m["spans"], lambda s: s["end"]))
-        whole = F.concat(F.array_join(F.transform(m["spans"], piece), ""), part(last, F.length(text)))
-        return F.when(F.size(m["spans"]) > 0, whole).otherwise(text)
+        return F.concat(F.array_join(F.transform(m["spans"], piece), ""), part(last, F.length(text)))
 
     def prepared(found: Column) -> Column:
         done = _before_each(F.transform(found, lambda s: s["end"]), _larger)
         return F.struct(found.alias("spans"), done.alias("done"), chunks.alias("chunks"))
 
-    return _let(_let(spans, prepared), masked)
+    return _let(spans, lambda found: F.when(F.size(found) > 0, _let(prepared(found), masked)).otherwise(text))
 
 
 def mask_personal_data(docs: DataFrame, *, min_probability: float = 0.9, text_col: str = "text") -> DataFrame:
