@@ -52,7 +52,7 @@ SECRET, NUMBER = "secret", "number"
 LABELERS = ("form", "gazetteer", "context", "mixture")
 FEATURES = ("length", "digits", "cases", "marks", "before")
 VOTES, LOOK = (f"struct<{', '.join(f'{name}: int' for name in names)}>" for names in (LABELERS, FEATURES))
-SPANS = f"array<struct<start: int, place: int, kind: string, end: int, votes: {VOTES}, features: {LOOK}>>"
+SPANS = f"array<struct<start: int, place: int, kind: string, end: int, votes: {VOTES}, features: {LOOK}, core: struct<start: int, end: int>>>"
 #: The binary logarithms of the values that running totals take at once, and of the characters in a chunk of text.
 BLOCK_BITS, CHUNK_BITS = 6, 8
 
@@ -121,6 +121,12 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _span(start: Column, value: Column, place: int, kind: Column, votes: Column, features: Column) -> Column:
+    """A span; its core leaves out marks at both ends, such as the full stop after an address."""
+    without = lambda marks: F.length(F.regexp_replace(value, marks, ""))
+    core = F.struct(
+        (start + F.length(value) - without(r"^[^\p{L}\p{N}]++")).alias("start"),
+        (start + without(r"(?<![^\p{L}\p{N}])[^\p{L}\p{N}]++$")).alias("end"),
+    )
     return F.struct(
         start.alias("start"),
         F.lit(place).alias("place"),
@@ -128,6 +134,7 @@ def _span(start: Column, value: Column, place: int, kind: Column, votes: Column,
         (start + F.length(value)).alias("end"),
         votes.alias("votes"),
         features.alias("features"),
+        core.alias("core"),
     )
 
 
@@ -176,24 +183,28 @@ def _is_definite(span: Column) -> Column:
 
 
 def _all_spans(text: Column) -> Column:
-    """Definite spans, and the candidates that none of them touches, in order of start, then kind.
+    """Definite spans, and the candidates that reach beyond them, in order of start, then kind.
 
-    Candidates never overlap each other. So one is touched by a definite span if an
-    earlier one reaches into it, or if whatever comes next starts within it.
+    A key can hold digits that pass for a card. So a candidate goes only if a single
+    definite span covers its core: an earlier one, or the next, which may start after
+    the candidate's leading marks.
     """
     definite = (_spans_of_kind(text, place, kind) for place, kind in enumerate(PATTERNS))
 
-    def untouched(spans: Column) -> Column:
+    def uncovered(spans: Column) -> Column:
         ends = F.transform(spans, lambda s: F.when(_is_definite(s), s["end"]).otherwise(0))
-        free = lambda s, i, reached: (reached[i] <= s["start"]) & (
-            F.coalesce(F.get(spans, i + 1)["start"], s["end"]) >= s["end"]
-        )
+
+        def covered(s: Column, i: Column, reached: Column) -> Column:
+            after = F.get(spans, i + 1)
+            by_next = _is_definite(after) & (after["start"] <= s["core"]["start"]) & (after["end"] >= s["core"]["end"])
+            return (reached[i] >= s["core"]["end"]) | F.coalesce(by_next, F.lit(False))
+
         return _let(
             _before_each(ends, _larger),
-            lambda reached: F.filter(spans, lambda s, i: _is_definite(s) | free(s, i, reached)),
+            lambda reached: F.filter(spans, lambda s, i: _is_definite(s) | ~covered(s, i, reached)),
         )
 
-    return _let(F.sort_array(F.concat(*definite, _candidates(text))), untouched)
+    return _let(F.sort_array(F.concat(*definite, _candidates(text))), uncovered)
 
 
 def estimate_reliabilities(votes: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
@@ -246,8 +257,7 @@ def find_personal_data(
 
     Both are arrays of ``start, place, kind, end`` in order of start, then kind;
     offsets count code points, the end is exclusive. ``definite`` holds the four
-    definite kinds, ``spans`` also what the classifier adds where no definite span
-    lies. A NULL or empty text has no spans. Rows that share an id are separate.
+    definite kinds, ``spans`` also what the classifier adds, which may overlap them. A NULL or empty text has no spans. Rows that share an id are separate.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = materialize(docs.select(F.col(id_col).alias("doc_id"), _all_spans(text).alias("found")))
@@ -283,7 +293,7 @@ def spans_text(spans: Column) -> Column:
 
 
 def mask(text: Column, spans: Column) -> Column:
-    """Replace each span by its kind in angle brackets; what overlaps an earlier span vanishes with it.
+    """Replace each span by its kind in angle brackets; spans that overlap become one, named after the first.
 
     The text is cut into chunks first, so that reaching a span does not mean going through all text before it.
     """

@@ -140,6 +140,16 @@ def test_masking_keeps_rows_and_other_text(documents):
     assert found.count((10, 'the token = "<secret>" ends')) == 1
 
 
+def test_keys_that_contain_a_card_number_are_masked_whole(documents):
+    # Made up for the test: the digits of a test card within, and at the start of, hexadecimal keys.
+    keys = ["ab12cd34e4111111111111111fa0b1c2d3e4f5a6", "4111111111111111fa0b1c2d3e4f5a6ab12cd34e"]
+    keys += [hashlib.sha1(str(i).encode()).hexdigest() for i in range(30)]
+    docs = documents(*((i, f'the token = "{k}" ends') for i, k in enumerate(keys)), (99, "write to a1234567@b.co. Then"))
+    found = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert found[0] == 'the token = "<secret>" ends' and found[1] == 'the token = "<card>" ends'
+    assert found[99] == "write to <email>. Then"
+
+
 def test_long_texts_with_very_many_spans(documents):
     text = "".join(f"é{'long ' * (i % 90)} a{i}@b.org," for i in range(5000))  # made up
     found = personal_data.find_personal_data(documents((1, text)))
