@@ -11,6 +11,10 @@ Expectation-maximisation estimates how often each labeler is right from how they
 agree, which gives every combination of votes a probability. With these as labels,
 a naive Bayes classifier is trained on the look of the candidates, and decides.
 
+Short or plain passwords, personal names and streets look like any other words. They
+are candidates where private words announce them or a gazetteer knows them, and the
+labelers' majority decides: at the usual probability, two more must be for than against.
+
 Everything that is learned comes from counts over all candidates, grouped by votes
 and features, of which there are a few hundred combinations at most.
 """
@@ -47,8 +51,52 @@ BEGINNINGS = r"^(?:AKIA|ASIA|ghp_|gho_|glpat-|xoxb-|xoxp-|sk-|sk_live_|AIza|eyJ)
 PRIVATE_CONTEXT = r"(?i)(?:password|passwd|pwd|token|secret|key|login|account|iban|passport|mail|phone|card)\W*$"
 HARMLESS_CONTEXT = r"(?i)(?:version|isbn|issn|doi|page|section|chapter|figure|date|build|release)\W*$"
 CONTEXT_CHARS = 24
+
+#: Words before a private string, with what may lie between, and those of them that announce nothing but passwords.
+PASSWORD_WORDS = "password|passwd|pwd|passphrase|passwort|kennwort|contraseña|mot de passe"
+PRIVATE_WORDS = f"{PASSWORD_WORDS}|token|secret|key|login|account|iban|passport|mail|phone|card"
+GAP = r"(?:[^\p{L}\p{N}]{1,3}(?:is|was|ist|est|es))?[^\p{L}\p{N}]{1,4}"
+#: What follows them, up to a space, quote or bracket, without closing punctuation.
+ANNOUNCED = (
+    rf"(?<![\p{{L}}\p{{N}}])(?=[^\s\"'`<>(){{}}\[\],;:=])(?<=(?<!\p{{L}})(?iu:{PRIVATE_WORDS}){GAP})"
+    r"[^\s\"'`<>(){}\[\],;]*[^\s\"'`<>(){}\[\],;.:!?]"
+)
+#: Words that stand where a password would, but are none.
+PLACEHOLDERS = r"(?i)^(?:str|string|text|int|bool|none|null|nil|true|false|required|optional|yes|no|see|the|an?|https?:.*)$"
+#: Given names that are common in English, German, French or Spanish and are no other words.
+GIVEN_NAMES = (
+    "Aaron Adam Adrian Alan Albert Alejandro Alexander Alexandre Alfred Alice Amanda Amy Ana Andrea Andreas Andrew Andrés"
+    " Angela Anna Anne Anthony Antoine Antonio Arthur Barbara Beatriz Benjamin Bernard Bernd Birgit Brian Camille Carla"
+    " Carlos Carmen Caroline Catherine Charles Charlotte Christian Christine Christopher Claire Claudia Cristina Daniel"
+    " David Deborah Diego Dieter Donald Dorothy Edward Elena Elizabeth Emily Emma Eric Eva Fernando Florian François"
+    " Frédéric Gabriel George Gérard Hannah Hans Heinz Helen Helga Helmut Henry Inés Isabel Isabelle Jacques James Jan"
+    " Javier Jean Jennifer Jessica Joan Johannes John Jonas Jorge José Joseph Juan Julia Julie Julien Jürgen Karen Karin"
+    " Katharina Kevin Klaus Laura Laurent Lena Linda Lisa Louis Lucas Lucía Luis Lukas Manfred Manuel Margaret María Maria"
+    " Marie Marta Martin Mary Matthew Matthias Maximilian Michael Michel Miguel Monika Nathalie Nicolas Nicole Olivier"
+    " Pablo Patricia Patrick Paul Pedro Peter Philippe Pierre Rachel Rafael Raquel Rebecca Renate Richard Robert Ronald"
+    " Sabine Samuel Sandra Sarah Sebastian Sergio Sophie Stefan Stephanie Stéphane Steven Susan Susanne Sylvie Teresa"
+    " Thomas Timothy Ursula Uwe Véronique Victoria William Wolfgang Xavier Yves"
+).split()
+NAME = rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:{'|'.join(GIVEN_NAMES)})(?![\p{{L}}\p{{N}}])(?:[\x20-]\p{{Lu}}[\p{{L}}'’]++){{0,3}}"
+NAME_CONTEXT = (
+    r"(?iu)(?<!\p{L})(?:names?|called|mrs?|ms|dr|prof|dear|contact|signed|regards|patient|customer|employee|herrn?|frau|heiße"
+    r"|lieber?|kunde|monsieur|madame|m'appelle|cher|chère|señora?|llamo|querid[oa]|nombre|nom)[^\p{L}]{1,4}(?:(?:is|was|ist|est|es)\s)?$"
+)
+#: Streets by their usual words, with or without a house number.
+STREET = (
+    r"(?<![\p{L}\p{N}])(?=[\p{Lu}0-9]|rue\s)(?:"
+    r"(?:[0-9]{1,4}[a-zA-Z]?\x20)?(?:\p{Lu}\p{L}++\x20){1,3}(?:Street|Road|Avenue|Lane|Drive|Boulevard)"
+    r"|\p{Lu}\p{L}*(?:straße|strasse|gasse|allee)(?:\x20[0-9]{1,4}[a-z]?)?"
+    r"|(?:[0-9]{1,4},?\x20)?(?:rue|avenue|boulevard)\x20(?:de\x20la\x20|de\x20|du\x20|des\x20)?\p{Lu}\p{L}++"
+    r"|(?:Calle|Avenida)\x20(?:de\x20la\x20|de\x20|del\x20)?\p{Lu}\p{L}++(?:,?\x20[0-9]{1,4})?"
+    r")(?![\p{L}\p{N}])"
+)
+STREET_CONTEXT = r"(?iu)(?<!\p{L})(?:address|street|lives? (?:at|in|on)|adresse|anschrift|wohnt in der|habite|dirección|vive en)[^\p{L}\p{N}]{1,4}$"
+
 #: Kinds that the classifier adds: strings with letters, and numbers.
 SECRET, NUMBER = "secret", "number"
+#: Kinds that the majority of the votes adds.
+PASSWORD, PERSON, ADDRESS = "password", "name", "street"
 LABELERS = ("form", "gazetteer", "context", "mixture")
 FEATURES = ("length", "digits", "cases", "marks", "before")
 VOTES, LOOK = (f"struct<{', '.join(f'{name}: int' for name in names)}>" for names in (LABELERS, FEATURES))
@@ -178,6 +226,34 @@ def _candidates(text: Column) -> Column:
     return F.when(text.rlike("[0-9]"), _matches(text, CANDIDATE, seen)).otherwise(F.array().cast(SPANS))
 
 
+def _words(text: Column, place: int, kind: str) -> Column:
+    """Passwords, names or streets, as far as private words announce them or a gazetteer knows them, with their votes."""
+    pattern, context = {
+        PASSWORD: (ANNOUNCED, rf"(?iu)(?<!\p{{L}})(?:{PRIVATE_WORDS}){GAP}$"),
+        PERSON: (NAME, NAME_CONTEXT),
+        ADDRESS: (STREET, STREET_CONTEXT),
+    }[kind]
+
+    def seen(start: Column, value: Column, before: Column) -> Column:
+        before = F.right(before, F.lit(CONTEXT_CHARS))
+        if kind == PASSWORD:
+            form = _vote(before.rlike(rf"(?iu)(?:{PASSWORD_WORDS}){GAP}$"))
+            known = _vote(F.lit(False), value.rlike(PLACEHOLDERS))
+            # Next to each other, a word and a value are only sure to belong together by a sign between them.
+            mixture = _vote(before.rlike("[=:\"'`]\\s*$")) + _vote(
+                value.rlike("[0-9]") & value.rlike(r"\p{L}"), value.rlike(r"^(?:[\p{L}-]+|[0-9.-]+)$")
+            )
+        else:
+            form, known, mixture = _vote(value.rlike("[0-9]")), F.lit(1), F.lit(0)
+        votes = F.struct(
+            form.alias("form"), known.alias("gazetteer"), _vote(before.rlike(context)).alias("context"), mixture.alias("mixture")
+        )
+        return _span(start, value, place, F.lit(kind), votes, F.lit(None).cast(LOOK))
+
+    could = text.rlike(f"(?iu){PRIVATE_WORDS}") if kind == PASSWORD else F.lit(True)
+    return F.when(could, _matches(text, pattern, seen)).otherwise(F.array().cast(SPANS))
+
+
 def _is_definite(span: Column) -> Column:
     return span["place"] < len(PATTERNS)
 
@@ -190,6 +266,7 @@ def _all_spans(text: Column) -> Column:
     the candidate's leading marks.
     """
     definite = (_spans_of_kind(text, place, kind) for place, kind in enumerate(PATTERNS))
+    words = (_words(text, len(PATTERNS) + 1 + n, kind) for n, kind in enumerate((PASSWORD, PERSON, ADDRESS)))
 
     def uncovered(spans: Column) -> Column:
         ends = F.transform(spans, lambda s: F.when(_is_definite(s), s["end"]).otherwise(0))
@@ -204,7 +281,7 @@ def _all_spans(text: Column) -> Column:
             lambda reached: F.filter(spans, lambda s, i: _is_definite(s) | ~covered(s, i, reached)),
         )
 
-    return _let(F.sort_array(F.concat(*definite, _candidates(text))), uncovered)
+    return _let(F.sort_array(F.concat(*definite, _candidates(text), *words)), uncovered)
 
 
 def estimate_reliabilities(votes: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
@@ -257,7 +334,7 @@ def find_personal_data(
 
     Both are arrays of ``start, place, kind, end`` in order of start, then kind;
     offsets count code points, the end is exclusive. ``definite`` holds the four
-    definite kinds, ``spans`` also what the classifier adds, which may overlap them. A NULL or empty text has no spans. Rows that share an id are separate.
+    definite kinds, ``spans`` also what the votes and the classifier add, which may overlap them. A NULL or empty text has no spans. Rows that share an id are separate.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = materialize(docs.select(F.col(id_col).alias("doc_id"), _all_spans(text).alias("found")))
@@ -271,8 +348,9 @@ def find_personal_data(
 
 
 def learn_private(found: DataFrame, min_probability: float) -> Callable[[Column], Column]:
-    """Train on all candidates in the column ``found``; returns whether a span is definite or found private."""
-    candidates = found.select(F.explode("found").alias("c")).filter(~_is_definite(F.col("c")))
+    """Train on all candidates with features in the column ``found``; returns whether a span is definite or found private."""
+    least = math.log(min_probability / (1 - min_probability))
+    candidates = found.select(F.explode("found").alias("c")).filter("c.features is not null")
     grouped = candidates.groupBy("c.votes", "c.features").count().collect()
     prior, tables = train_classifier([(tuple(row[0]), tuple(row[1]), row[2]) for row in grouped])
 
@@ -282,7 +360,8 @@ def learn_private(found: DataFrame, min_probability: float) -> Callable[[Column]
             if table:
                 known = F.create_map(*(F.lit(x) for pair in table.items() for x in pair))
                 odds = odds + F.coalesce(known[span["features"][name]], F.lit(0.0))
-        return _is_definite(span) | (odds >= math.log(min_probability / (1 - min_probability)))
+        majority = 2 * sum((span["votes"][name] for name in LABELERS), F.lit(0))
+        return _is_definite(span) | F.when(span["features"].isNull(), majority >= least).otherwise(odds >= least)
 
     return private
 

@@ -150,6 +150,23 @@ def test_keys_that_contain_a_card_number_are_masked_whole(documents):
     assert found[99] == "write to <email>. Then"
 
 
+def test_short_passwords_names_and_streets_are_masked_by_their_context(documents):
+    texts = {  # made up for the test
+        "password: sunshine, then": "password: <password>, then",
+        "set pwd=abc123.": "set pwd=<password>.",
+        "My name is Anna Zorbel and": "My name is <name> and",
+        "Dear Thomas, hello": "Dear <name>, hello",
+        "she lives at 12 Blugwit Street now": "she lives at <street> now",
+        "er wohnt in der Zorkstraße 5.": "er wohnt in der <street>.",
+        "the key role of a card game": None,
+        "monkey: 5a, key: 5, see page 7": None,
+        "a password required by def f(key: str)": None,
+        "Anna and the monkey went along the Road": None,
+    }
+    found = {r.doc_id: r.text for r in personal_data.mask_personal_data(documents(*enumerate(texts))).collect()}
+    assert found == {i: masked or text for i, (text, masked) in enumerate(texts.items())}
+
+
 def test_long_texts_with_very_many_spans(documents):
     text = "".join(f"é{'long ' * (i % 90)} a{i}@b.org," for i in range(5000))  # made up
     found = personal_data.find_personal_data(documents((1, text)))
