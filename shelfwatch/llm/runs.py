@@ -19,9 +19,10 @@ from shelfwatch.llm.near_duplicates import near_duplicate_groups
 from shelfwatch.llm.packing import pack_documents
 from shelfwatch.llm.personal_data import PATTERNS, find_personal_data, spans_text
 from shelfwatch.llm.quality import judge_quality
-from shelfwatch.llm.sharding import shard_documents
+from shelfwatch.llm.sharding import shard_documents, write_shards
 from shelfwatch.llm.toxicity import score_toxicity
 from shelfwatch.llm.vector_search import top_k_inner_product
+from shelfwatch.operators.materialize import intermediate_path
 
 TOKENIZER = "word_bpe_49k.json"
 SHARD_BYTES = 64 << 20
@@ -81,8 +82,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, with shards of at most 64 MiB of text."""
-    return shard_documents(table(spark, folder, "documents"), SHARD_BYTES)
+    """The shard of every document and a checksum of its text, from written shards of at most 64 MiB of text."""
+    written = write_shards(shard_documents(table(spark, folder, "documents"), SHARD_BYTES), intermediate_path(spark))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    text_crc32 = F.crc32(F.col("text").cast("binary")).alias("text_crc32")
+    return written.select("doc_id", n_bytes, "shard", "shard_bytes", "shard_docs", text_crc32)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,46 +22,60 @@ HASH_BITS = 62
 ROW_BITS = 20
 #: Bits by which the sums go beyond the number of shards expected, and beyond each other.
 MORE_BITS = 6
+#: Columns that sharding adds.
+ADDED = ("n_bytes", "shard", "shard_bytes", "shard_docs")
 
 
 def shard_documents(
     docs: DataFrame, max_bytes: int, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id, n_bytes, shard, shard_bytes, shard_docs`` for every document.
+    """Add ``n_bytes, shard, shard_bytes, shard_docs`` to every row of ``docs``.
 
     ``shard`` is the shard's prefix in binary digits, empty if everything fits in
     one. No shard has more than ``max_bytes`` bytes of UTF-8 text unless it
     consists of a single document that is larger. Rows that share an id (NULL
-    included) are spread like others once their shard is too large.
+    included) are spread like others once their shard is too large. Columns of
+    ``docs`` with the names of the added ones are replaced.
     """
     keyed = F.pmod(F.xxhash64(id_col), F.lit(1 << (HASH_BITS - ROW_BITS)))
     row = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << ROW_BITS))
-    sized = materialize(
+    kept = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name not in ADDED))
+    # Written with the texts: a row's number may differ when the input is read again.
+    rows = materialize(
         docs.select(
-            F.col(id_col).alias("doc_id"),
+            kept.alias("row"),
             F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"),
             (keyed * F.lit(1 << ROW_BITS) + row).alias("h"),
         )
     )
-    total = sized.agg(F.sum("n_bytes")).first()[0] or 0
+    pending = rows.select("n_bytes", "h")
+    total = pending.agg(F.sum("n_bytes")).first()[0] or 0
     bits, done = 0, []
-    pending, upto = sized, min(HASH_BITS, (total // max_bytes).bit_length() + MORE_BITS)
+    upto = min(HASH_BITS, (total // max_bytes).bit_length() + MORE_BITS)
     while True:
-        cells = pending.groupBy(F.shiftright("h", HASH_BITS - upto).alias("cell")).agg(
-            F.sum("n_bytes").alias("bytes"), F.count("*").alias("docs")
-        )
+        cell = F.shiftright("h", HASH_BITS - upto).alias("cell")
+        cells = pending.groupBy(cell).agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("docs"))
         directory = materialize(_split_cells(cells, bits, upto, max_bytes))
-        placed = pending.withColumn("cell", F.shiftright("h", HASH_BITS - upto)).join(directory, "cell")
-        if upto == HASH_BITS or not directory.filter("shard is null").limit(1).count():
-            done.append(placed)
+        done.append(rows.withColumn("cell", cell).join(directory.filter("shard is not null"), "cell"))
+        too_large = directory.filter("shard is null").select("cell")
+        if upto == HASH_BITS or not too_large.limit(1).count():
             break
-        done.append(placed.filter("shard is not null"))
-        pending = materialize(placed.filter("shard is null").select("doc_id", "n_bytes", "h"))
+        pending = materialize(pending.withColumn("cell", cell).join(too_large, "cell").select("n_bytes", "h"))
         bits, upto = upto, min(HASH_BITS, upto + MORE_BITS)
     result = done[0]
     for more in done[1:]:
         result = result.unionByName(more)
-    return result.select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_docs")
+    return result.select("row.*", *ADDED)
+
+
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write the rows of :func:`shard_documents` to ``path``, each shard as one file, and return the written table.
+
+    The file of shard ``0101`` is in the folder ``part=s0101``. (Bare digits would be read back as a number.)
+    """
+    named = sharded.withColumn("part", F.concat(F.lit("s"), "shard"))
+    named.repartition("part").write.partitionBy("part").option("compression", "zstd").parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path).select(*sharded.columns)
 
 
 def _split_cells(cells: DataFrame, bits: int, upto: int, max_bytes: int) -> DataFrame:

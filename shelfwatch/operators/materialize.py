@@ -45,12 +45,18 @@ def shared_folder(spark: SparkSession) -> str:
     raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared folder and return the written table."""
-    spark = df.sparkSession
+def intermediate_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, for a table that is removed like those of :func:`materialize`."""
     path = f"{shared_folder(spark)}/shelfwatch-intermediate/{uuid.uuid4().hex}"
     scopes = getattr(_scopes, "open", None)
     (scopes[-1] if scopes else _made).append((spark, path))
+    return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared folder and return the written table."""
+    spark = df.sparkSession
+    path = intermediate_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -54,6 +54,17 @@ def test_shards_fit_and_hold_everything(documents):
     assert sharding.shard_documents(documents(*rows).limit(0), 10).count() == 0
 
 
+def test_written_shards_hold_the_documents(spark, documents, scratch_dir):
+    rows = [(i % 40 or None, f"text {i} " * (i % 9), "en", f"s{i}") for i in range(300)] + [(7, None, None, None)]
+    docs = documents(*rows)
+    written = sharding.write_shards(sharding.shard_documents(docs, 2000), f"{scratch_dir}/shards")
+    assert sorted(written.select(*docs.columns).collect(), key=str) == sorted(docs.collect(), key=str)
+    files = written.withColumn("file", F.input_file_name()).groupBy("shard")
+    files = files.agg(F.count_distinct("file").alias("files"), F.sum("n_bytes").alias("bytes")).collect()
+    assert len(files) > 5 and all(r.files == 1 and r.bytes <= 2000 for r in files)
+    assert sharding.write_shards(sharding.shard_documents(docs.limit(0), 10), f"{scratch_dir}/none").count() == 0
+
+
 def test_search_matches_brute_force(spark):
     draw = np.random.default_rng(0)
     vectors = draw.integers(-300, 300, (700, 12))
