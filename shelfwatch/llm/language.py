@@ -93,15 +93,17 @@ class Classifier:
         self.languages = list(contents)
         self.compressors = [[primed(content) for content in parts] for parts in contents.values()]
 
-    def classify(self, text: str | None) -> tuple[str, float]:
-        """The language and a score up to 1 (lower the closer the others come), or ``und`` and 0.
+    def classify(self, text: str | None) -> tuple[str, float, float]:
+        """The language, a score up to 1 (lower the closer the others come) and the margin; or ``und``, 0 and 0.
+
+        The margin is what the second-best language needs more, as a share of the best one's size.
 
         The blocks of a text take a language's dictionaries in turn; a text of fewer
         blocks goes round until every dictionary was used.
         """
         data = letters(text)
         if not data or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         blocks = [data[at : at + BLOCK_BYTES] + PADDING for at in range(0, len(data), BLOCK_BYTES)]
         rounds = range(max(len(blocks), DICTIONARIES))
         sizes = [
@@ -110,14 +112,15 @@ class Classifier:
         ]
         best = min(range(len(sizes)), key=sizes.__getitem__)
         total = sum(math.exp(max(-700.0, (sizes[best] - size) / SCORE_BYTES)) for size in sizes)
-        return self.languages[best], 1 / total
+        second = min((size for n, size in enumerate(sizes) if n != best), default=math.inf)
+        return self.languages[best], 1 / total, second / sizes[best] - 1
 
 
 def predict_language(
     docs: DataFrame,
     labelled: DataFrame,
     *,
-    min_score: float = 0.4,
+    min_margin: float = 0.01,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
@@ -127,8 +130,8 @@ def predict_language(
     The dictionaries are learned from ``labelled``, which has the same three
     columns; NULL languages are left out. ``lang_pred`` is a learned language, or
     ``und`` if the text is NULL or has no letter or nothing was learned; such rows
-    are rejected, and so are those whose score is below ``min_score`` because
-    several languages compress them equally well. Columns of ``docs`` with the
+    are rejected, and so are those that the second-best language compresses to less
+    than ``min_margin`` more than the best one's size. Columns of ``docs`` with the
     names of the added ones are replaced.
     """
     sample = labelled_sample(labelled, F.col(text_col), F.col(lang_col), F.col(id_col))
@@ -142,7 +145,7 @@ def predict_language(
             texts = batch.column(batch.schema.get_field_index(text_col))
             predicted = [classifier.classify(text.as_py()) for text in texts]
             langs, scores = [p[0] for p in predicted], [p[1] for p in predicted]
-            rejected = [lang == UNKNOWN or score < min_score for lang, score in predicted]
+            rejected = [lang == UNKNOWN or margin < min_margin for lang, _, margin in predicted]
             new = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, *added])
 

@@ -56,6 +56,16 @@ def test_language_of_odd_texts(documents):
     assert {r.lang_pred for r in language.predict_language(docs, taught.limit(0)).collect()} == {"und"}
 
 
+def test_texts_between_two_languages_are_rejected(documents):
+    cat, dog = "the cat sat on the mat ", "der Hund und die Katze "
+    taught = documents((1, cat * 9, "en", None), (2, dog * 9, "de", None))
+    docs = documents((1, "zyx wvu"), (2, "the cat sat on"), (3, "der Hund und"), (4, cat * 50), (5, "zyx wvu " * 300))
+    found = {r.doc_id: r for r in language.predict_language(docs, taught).collect()}
+    assert {i for i, r in found.items() if r.rejected} == {1, 5}
+    assert [found[i].lang_pred for i in (2, 3, 4)] == ["en", "de", "en"]
+    assert not any(r.rejected for r in language.predict_language(docs, taught.limit(1)).collect())
+
+
 def test_chat_round_trip_and_mask():
     marks = ["<|im_end|>", "<|im_start|>assistant\nok", "<\\|", "<", "|", "\\", "\n", "", "a"]
     draw = random.Random(4)
