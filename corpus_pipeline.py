@@ -33,10 +33,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; rows without an id go, repeated ids stay once."""
-    groups = near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the row with the smallest id of each group, one without an id only if none has any.
+
+    Ids can be missing or repeated, so rows are told apart by a key of their own.
+    It is written with them, because it may differ when the input is read again.
+    """
+    rows = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")))
+    groups = near_duplicate_groups(rows, shingle_words=4, max_bits=4, id_col="key", text_col="row.text")
+    # Of equal ids, the text decides before the key does, so that reruns agree.
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", F.xxhash64("row.text"), "key").alias("place")
+    places = rows.select("key", order).join(groups.withColumnRenamed("doc_id", "key"), "key")
+    first = places.groupBy("component_id").agg(F.min("place").alias("place")).select("place.key")
+    return rows.join(first, "key", "left_semi").select("row.*")
 
 
 def mask_private_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,9 +54,13 @@ def mask_private_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat each document as often as the mix takes it; one row per repetition."""
-    repeats = mix_repeats(docs, max_epochs=3).groupBy("doc_id").agg(F.max("repeats").alias("repeats"))
-    taken = docs.alias("d").join(repeats.filter("repeats > 0").alias("r"), F.expr("d.doc_id <=> r.doc_id"))
+    """Repeat each document as often as the mix takes it; one row per repetition.
+
+    Ids can be missing or repeated, so a document goes by its id and text.
+    """
+    own = F.xxhash64("doc_id", "text")
+    repeats = mix_repeats(docs.withColumn("doc_id", own), max_epochs=3).groupBy("doc_id").agg(F.max("repeats").alias("repeats"))
+    taken = docs.alias("d").join(repeats.filter("repeats > 0").alias("r"), F.expr("xxhash64(d.doc_id, d.text) = r.doc_id"))
     row = F.array_repeat(F.struct("d.*"), F.col("r.repeats").cast("int"))
     return taken.select(F.inline(row))
 

@@ -79,6 +79,16 @@ def test_search_matches_brute_force(spark):
     assert vector_search.top_k_inner_product(table.limit(0), table, 10).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark, documents):
+    texts = [" ".join(f"{word}{n}" for word in "abcdefghijklmnop") for n in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4]), (None, texts[5]), (None, texts[5])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(*rows), "")
+    expected = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (None, texts[5])]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(expected, key=str)
+    mixed = corpus_pipeline.mix_sources(spark, documents((None, texts[0], "en", "a"), (None, texts[1], "en", "b")), "")
+    assert {(r.source, r.text) for r in mixed.collect()} == {("a", texts[0]), ("b", texts[1])}
+
+
 def test_stages_keep_columns_and_odd_rows(spark, documents, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(150)
     odd = docs.limit(3).withColumn("text", F.lit(None).cast("string")).withColumn("doc_id", F.col("doc_id") + 10**6)
