@@ -13,6 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.fill_in_middle import fill_in_middle, restore_texts
 from shelfwatch.llm.language import predict_language
 from shelfwatch.llm.mixing import mix_repeats
 from shelfwatch.llm.near_duplicates import near_duplicate_groups
@@ -107,3 +108,12 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(spans_text(F.col("definite")), 256).alias("base_sha256"),
         spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def middles_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text restored from it."""
+    examples = fill_in_middle(table(spark, folder, "documents"))
+    restored = restore_texts(examples.withColumn("output_sha256", F.sha2("output", 256)))
+    return restored.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("text", 256).alias("restored_sha256")
+    )
