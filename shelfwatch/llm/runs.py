@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.fill_in_middle import fill_in_middle, restore_texts
+from shelfwatch.llm.hard_negatives import mine_hard_negatives
 from shelfwatch.llm.language import predict_language
 from shelfwatch.llm.mixing import mix_repeats
 from shelfwatch.llm.near_duplicates import near_duplicate_groups
@@ -117,3 +118,8 @@ def middles_last(spark: SparkSession, folder: str) -> DataFrame:
     return restored.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("text", 256).alias("restored_sha256")
     )
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth row of a table like ``embeddings``."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
