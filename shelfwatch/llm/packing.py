@@ -9,85 +9,20 @@ the same bucket; a batch is drawn from one bucket at a time.
 
 from __future__ import annotations
 
-import json
-import os
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+
+from shelfwatch.llm.tokens import word_ids_at
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
-#: Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
-#: Marks that tokenizers split from the letters before them.
-MARKS = b".,!?*$%&#"
 #: Bytes of ids in one batch that a worker hands back.
 BATCH_BYTES = 8 << 20
 
 
-class WordIds(dict):
-    """Token ids by word, as little-endian unsigned 32-bit numbers; each distinct word is tokenized once.
-
-    This holds for byte-level BPE with word ends in lower case, which never joins characters
-    across white space, nor letters with the marks after them. Other tokenizers get whole texts.
-    """
-
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.by_word = _keeps_words_apart(self.tokenizer)
-
-    def of_text(self, text: str) -> bytes:
-        if not self.by_word:
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self.__getitem__, text.encode().split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        core = word.rstrip(MARKS)
-        letters = core.decode()
-        if not letters.isalpha():
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        elif core != word:
-            self[word] = self[core] + self[word[len(core) :]]
-            return self[word]
-        elif letters.isascii():
-            ids = [token.id for token in self.tokenizer.model.tokenize(letters.lower())]
-        elif letters == letters.lower() and is_normalized("NFC", letters):
-            ((as_bytes, _),) = self.to_bytes.pre_tokenize_str(letters)
-            ids = [token.id for token in self.tokenizer.model.tokenize(as_bytes)]
-        else:
-            ids = self.tokenizer.encode(letters, add_special_tokens=False).ids
-        self[word] = found = array("I", ids).tobytes()
-        return found
-
-
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether a tokenizer lower-cases, splits at white space and marks, and ends words with a suffix."""
-    settings = json.loads(tokenizer.to_str())
-    steps = lambda part, name: [step["type"] for step in (settings[part] or {}).get(name, [])]
-    return (
-        steps("normalizer", "normalizers") == ["NFC", "Replace", "Lowercase"]
-        and steps("pre_tokenizer", "pretokenizers") == ["Split", "ByteLevel"]
-        and bool(settings["model"].get("end_of_word_suffix"))
-    )
-
-
-@lru_cache(maxsize=1)
-def word_ids_at(path: str) -> WordIds:
-    """One per worker process, kept from task to task."""
-    return WordIds(path)
-
-
 def binary_pieces(n: int, longest: int) -> list[tuple[int, int]]:
     """``(start, length)`` of the pieces of ``n`` tokens; ``longest`` is a power of two."""
     lengths = [longest] * (n // longest)

@@ -22,6 +22,7 @@ from shelfwatch.llm.packing import pack_documents
 from shelfwatch.llm.personal_data import PATTERNS, find_personal_data, spans_text
 from shelfwatch.llm.quality import judge_quality
 from shelfwatch.llm.sharding import shard_documents, write_shards
+from shelfwatch.llm.token_files import read_token_files, write_token_files
 from shelfwatch.llm.toxicity import score_toxicity
 from shelfwatch.llm.vector_search import top_k_inner_product
 from shelfwatch.operators.materialize import intermediate_path
@@ -123,3 +124,10 @@ def middles_last(spark: SparkSession, folder: str) -> DataFrame:
 def hard_negatives(vectors: DataFrame) -> DataFrame:
     """Hard negatives for every hundredth row of a table like ``embeddings``."""
     return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from written token files."""
+    path = intermediate_path(spark)
+    write_token_files(table(spark, folder, "documents"), path, tokenizer_path())
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shelfwatch.llm import chat, language, packing, personal_data, quality, runs, toxicity
 
@@ -95,9 +96,9 @@ def test_rewriting_templates_are_detected(spark):
 @pytest.mark.parametrize("file", [runs.TOKENIZER, "byte_bpe_50k.json"])
 def test_packed_pieces_give_back_every_token(documents, file):
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
-    texts = [*ODD, "Don't! É. <|endoftext|>. <|ENDOFTEXT|> x\x1cy ΑΣ e ́ ﬁ", "word " * 5000]
+    texts = [*ODD, "Don't! É. <|endoftext|>. <|ENDOFTEXT|> x\x1cy ΑΣ e ́ ﬁ", "word " * 5000, "ALİ. ড়, क़."]
     pieces = packing.pack_documents(documents(*enumerate(texts)), path, longest=512).collect()
-    tokenizer = packing.Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_file(path)
     for n, text in enumerate(texts):
         own = sorted((p for p in pieces if p.doc_id == n), key=lambda p: p.start)
         ids = np.concatenate([np.frombuffer(p.ids, "<u4") for p in own]).tolist()
