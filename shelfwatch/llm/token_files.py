@@ -6,12 +6,12 @@ a table decodes an id. A file set has three Parquet tables, which gives atomic w
 any file system and lets readers skip what they don't need:
 
 * ``code``: ``id, bits``, the code length of every id that occurs
-* ``segments``: a run of whole documents each: ``part, first, doc_ids, doc_tokens, checkpoints, bits``
+* ``documents``: ``part, first, doc_id, n_tokens, blocks, bits``, in order within each part
 * ``parts``: ``part, start``, how many ids precede each part; written last
 
-``bits`` are the codes one after another, highest bit first. ``checkpoints`` has the bit
-at which each block of 512 ids begins. Blocks can be decoded on their own, for random
-access, and are: a reader takes one id from every block of a segment at a time.
+``bits`` are a document's codes one after another, highest bit first, filled up to a whole
+byte. ``blocks`` are checkpoints: the bit at which each block of 512 ids begins. Blocks can
+be decoded on their own, and are: a reader takes one id from each of many blocks at a time.
 """
 
 from __future__ import annotations
@@ -28,11 +28,9 @@ from shelfwatch.operators.materialize import materialize
 
 #: Ids between two checkpoints.
 BLOCK_IDS = 512
-#: Ids after which a segment ends with its current document.
-SEGMENT_IDS = 1 << 20
 #: Longest code. The decoding table has an entry for each number of so many bits.
 LONGEST_CODE = 18
-#: Bytes of ids in one batch that a worker hands back.
+#: Bytes of ids that a worker codes at once or hands back in one batch; a longer document goes alone.
 BATCH_BYTES = 8 << 20
 
 
@@ -73,45 +71,52 @@ class Code:
         self.width = 1 << (self.longest - self.lengths)  # entries of the decoding table that start with the code
         self.codes = (np.cumsum(self.width) - self.width) >> (self.longest - self.lengths)
 
-    def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The bits of ``ids`` and the checkpoints."""
-        size = int(self.ids.max(initial=0)) + 1
-        code, bits = np.zeros(size, np.uint64), np.zeros(size, np.int64)
-        code[self.ids], bits[self.ids] = self.codes, self.lengths
-        code, bits = code[ids], bits[ids]
-        ends = np.cumsum(bits)
-        starts = ends - bits
+    def encode(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of documents of ``sizes`` ids each, where they start, and their checkpoints and how many each has."""
+        of_id = np.zeros((2, int(self.ids.max(initial=0)) + 1), np.int64)
+        of_id[:, self.ids] = self.codes, self.lengths
+        code, bits = of_id[0][ids].astype(np.uint64), of_id[1][ids]
+        first = np.cumsum(sizes) - sizes
+        ends = np.concatenate(([0], np.cumsum(bits)))
+        bounds = np.concatenate(([0], np.cumsum((ends[first + sizes] - ends[first] + 7) // 8)))
+        starts = ends[:-1] + np.repeat(8 * bounds[:-1] - ends[first], sizes)
+
         word, room = starts >> 6, 64 - (starts & 63) - bits
-        words = np.zeros((int(ends[-1]) >> 6) + 2 if len(ids) else 1, np.uint64)
-        shifted = np.where(room >= 0, code << np.maximum(room, 0).astype(np.uint64), code >> np.maximum(-room, 0).astype(np.uint64))
-        first = np.flatnonzero(np.diff(word, prepend=-1))
-        if len(ids):
-            words[word[first]] = np.bitwise_or.reduceat(shifted, first)
         over = np.flatnonzero(room < 0)  # at most one code crosses into each next word
+        shifted = code << np.maximum(room, 0).astype(np.uint64)
+        shifted[over] = code[over] >> (-room[over]).astype(np.uint64)
+        words = np.zeros((int(bounds[-1]) >> 3) + 2, np.uint64)
+        opening = np.flatnonzero(np.diff(word, prepend=-1))
+        words[word[opening]] = np.bitwise_or.reduceat(shifted, opening) if len(ids) else 0
         words[word[over] + 1] |= code[over] << (64 + room[over]).astype(np.uint64)
-        n_bytes = (int(ends[-1]) + 7) // 8 if len(ids) else 0
-        return words.astype(">u8").tobytes()[:n_bytes], starts[::BLOCK_IDS]
+
+        place = np.arange(len(ids)) - np.repeat(first, sizes)
+        blocks = starts[place % BLOCK_IDS == 0]
+        n_blocks = -(-sizes // BLOCK_IDS)
+        return words.astype(">u8").view(np.uint8)[: bounds[-1]], bounds, blocks - np.repeat(8 * bounds[:-1], n_blocks), n_blocks
 
     def decoding_table(self) -> tuple[np.ndarray, np.ndarray]:
         """Id and code length for every number of ``longest`` bits."""
         fill = (0, (1 << self.longest) - int(self.width.sum()))  # only a code of a single id leaves entries unused
         ids = np.pad(np.repeat(self.ids.astype(np.uint32), self.width), fill)
-        return ids, np.pad(np.repeat(self.lengths, self.width), fill, constant_values=1)
+        return ids, np.pad(np.repeat(self.lengths.astype(np.uint64), self.width), fill, constant_values=1)
 
-    def decode(self, data: bytes, checkpoints: np.ndarray, n: int, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """The ``n`` ids in ``data``, one from every block at a time."""
+    def decode(self, data: bytes, starts: np.ndarray, sizes: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """The ids of blocks that begin at the bits ``starts`` and have ``sizes`` ids, one from every block at a time."""
         ids, lengths = table
-        past_end = BLOCK_IDS * self.longest // 8 + 16  # the last block may be short; what follows its end is dropped
-        words = np.frombuffer(data + bytes(past_end + -(len(data) + past_end) % 8), ">u8").astype(np.uint64)
-        at = checkpoints.astype(np.uint64)
-        found = np.empty((min(BLOCK_IDS, n), len(at)), np.uint32)
+        words = np.frombuffer(data + bytes(16 - len(data) % 8), ">u8").astype(np.uint64)
+        order = np.argsort(-sizes, kind="stable")  # blocks that have ended are the last ones
+        at, place = starts[order].astype(np.uint64), (np.cumsum(sizes) - sizes)[order]
+        left = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")
+        found = np.empty(sizes.sum(), np.uint32)
         one, down = np.uint64(1), np.uint64(64 - self.longest)
-        for row in found:
+        for n, blocks in enumerate(left):
+            at = at[:blocks]
             word, bit = (at >> np.uint64(6)).astype(np.int64), at & np.uint64(63)
             seen = ((words[word] << bit) | (words[word + 1] >> one >> (np.uint64(63) - bit))) >> down
-            row[:] = ids[seen]
-            at += lengths[seen].astype(np.uint64)
-        return found.T.ravel()[:n]
+            found[place[:blocks] + n] = ids[seen]
+            at = at + lengths[seen]
+        return found
 
 
 def document_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
@@ -148,40 +153,59 @@ def id_counts(tokens: DataFrame) -> DataFrame:
     return tokens.select("ids").mapInArrow(batches, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-SEGMENT = "part int, first long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, checkpoints array<long>, bits binary"
+def runs_of(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive documents of at most ``BATCH_BYTES`` of ids together."""
+    ends = np.cumsum(4 * sizes)
+    at = 0
+    while at < len(sizes):
+        limit = ends[at] - 4 * sizes[at] + BATCH_BYTES
+        end = max(at + 1, int(np.searchsorted(ends, limit, "right")))
+        yield slice(at, end)
+        at = end
+
+
+def encoded_documents(tokens: DataFrame, code: Code) -> DataFrame:
+    """``doc_id, row, n_tokens, blocks, bits`` of ``doc_id, row, ids``."""
+    shared = tokens.sparkSession.sparkContext.broadcast(code)
+
+    def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in found:
+            every = batch.column(2).to_pylist()
+            sizes = np.fromiter((len(ids) // 4 for ids in every), np.int64, len(every))
+            for some in runs_of(sizes):
+                data, bounds, blocks, n_blocks = shared.value.encode(np.frombuffer(b"".join(every[some]), "<u4"), sizes[some])
+                columns = [
+                    batch.column(0)[some],
+                    batch.column(1)[some],
+                    pa.array(sizes[some]),
+                    pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(n_blocks))).astype(np.int32), blocks),
+                    binary_array(data, bounds),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_tokens", "blocks", "bits"])
+
+    ids = tokens.select("doc_id", "row", "ids")
+    return ids.mapInArrow(batches, "doc_id long, row long, n_tokens long, blocks array<long>, bits binary")
+
+
+def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
 
 
-def encoded_segments(ordered: DataFrame, code: Code) -> DataFrame:
-    """Rows of ``part, doc_id, ids`` in the order of their partition, as segments of whole documents."""
-    shared = ordered.sparkSession.sparkContext.broadcast(code)
+DOCUMENTS = "part int, first long, doc_id long, n_tokens long, blocks array<long>, bits binary"
+
+
+def numbered(ordered: DataFrame) -> DataFrame:
+    """Add ``first``, how many ids precede each document in its partition."""
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = 0
-
-        def segment(part: int, doc_ids: list, tokens: list[bytes]) -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(tokens), "<u4")
-            bits, checkpoints = shared.value.encode(ids)
-            sizes = [len(own) // 4 for own in tokens]
-            row = dict(part=part, first=first, n_tokens=len(ids), doc_ids=doc_ids, doc_tokens=sizes, checkpoints=checkpoints.tolist(), bits=bits)
-            return pa.RecordBatch.from_pylist([row], schema)
-
-        longs = pa.list_(pa.int64())
-        schema = pa.schema(
-            dict(part=pa.int32(), first=pa.int64(), n_tokens=pa.int64(), doc_ids=longs, doc_tokens=longs, checkpoints=longs, bits=pa.binary())
-        )
-        part, doc_ids, tokens, size = 0, [], [], 0
+        before = 0
         for batch in found:
-            for part, doc_id, ids in zip(*(column.to_pylist() for column in batch.columns)):
-                doc_ids.append(doc_id)
-                tokens.append(ids)
-                size += len(ids) // 4
-                if size >= SEGMENT_IDS:
-                    yield segment(part, doc_ids, tokens)
-                    first, doc_ids, tokens, size = first + size, [], [], 0
-        if tokens:
-            yield segment(part, doc_ids, tokens)
+            ends = before + np.cumsum(batch.column("n_tokens").to_numpy())
+            first = pa.array(ends - batch.column("n_tokens").to_numpy(), pa.int64())
+            before = int(ends[-1]) if len(ends) else before
+            yield pa.RecordBatch.from_arrays([batch.column(0), first, *batch.columns[1:]], ["part", "first", *batch.schema.names[1:]])
 
-    return ordered.select("part", "doc_id", "ids").mapInArrow(batches, SEGMENT)
+    return ordered.select("part", "doc_id", "n_tokens", "blocks", "bits").mapInArrow(batches, DOCUMENTS)
 
 
 def write_token_files(
@@ -203,10 +227,10 @@ def write_token_files(
     lengths = zip(code.ids.tolist(), code.lengths.tolist())
     spark.createDataFrame(list(lengths), "id long, bits long").coalesce(1).write.parquet(f"{path}/code")
 
-    ordered = tokens.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
-    segments = encoded_segments(ordered.withColumn("part", F.spark_partition_id()), code)
-    segments.write.option("compression", "zstd").parquet(f"{path}/segments")
-    sizes = spark.read.schema(SEGMENT).parquet(f"{path}/segments").groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    encoded = encoded_documents(tokens, code)
+    ordered = encoded.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
+    numbered(ordered.withColumn("part", F.spark_partition_id())).write.parquet(f"{path}/documents")
+    sizes = spark.read.schema(DOCUMENTS).parquet(f"{path}/documents").groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each writing task
     starts = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     starts.coalesce(1).write.parquet(f"{path}/parts")
@@ -224,19 +248,20 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value.decoding_table()
         for batch in found:
-            for row in batch.to_pylist():
-                ids = shared.value.decode(row["bits"], np.array(row["checkpoints"], np.int64), row["n_tokens"], table).astype("<u4")
-                ends = np.cumsum(row["doc_tokens"])
-                starts = ends - row["doc_tokens"]
-                bounds = pa.py_buffer(np.concatenate(([0], 4 * ends)).astype(np.int32))
-                columns = [
-                    pa.array(row["doc_ids"], pa.int64()),
-                    pa.array(row["start"] + row["first"] + starts),
-                    pa.array(row["doc_tokens"], pa.int64()),
-                    pa.BinaryArray.from_buffers(pa.binary(), len(ends), [None, bounds, pa.py_buffer(ids)]),
-                ]
+            every, sizes = batch.column("bits").to_pylist(), batch.column("n_tokens").to_numpy()
+            for some in runs_of(sizes):
+                own, blocks = sizes[some], batch.column("blocks")[some]
+                n_blocks = blocks.value_lengths().to_numpy()
+                n_bytes = np.fromiter(map(len, every[some]), np.int64, len(own))
+                starts = blocks.flatten().to_numpy() + np.repeat(8 * (np.cumsum(n_bytes) - n_bytes), n_blocks)
+                block_sizes = np.full(len(starts), BLOCK_IDS)
+                block_sizes[np.cumsum(n_blocks) - 1] = own - BLOCK_IDS * (n_blocks - 1)
+                ids = shared.value.decode(b"".join(every[some]), starts, block_sizes, table).astype("<u4")
+                columns = [*(batch.column(name)[some] for name in ("doc_id", "start", "n_tokens"))]
+                columns.append(binary_array(ids, np.concatenate(([0], 4 * np.cumsum(own)))))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    segments = spark.read.schema(SEGMENT).parquet(f"{path}/segments")
-    placed = segments.join(spark.read.schema("part int, start long").parquet(f"{path}/parts"), "part")
+    documents = spark.read.schema(DOCUMENTS).parquet(f"{path}/documents")
+    placed = documents.join(spark.read.schema("part int, start long").parquet(f"{path}/parts"), "part")
+    placed = placed.select("doc_id", (F.col("start") + F.col("first")).alias("start"), "n_tokens", "blocks", "bits")
     return placed.mapInArrow(batches, "doc_id long, start long, n_tokens long, ids binary")

@@ -9,14 +9,16 @@ from functools import lru_cache
 from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 #: Bytes that a worker keeps of words and their ids before it starts anew, with what Python adds to each entry.
-REMEMBERED_BYTES, ENTRY_BYTES = 64 << 20, 200
+REMEMBERED_BYTES, ENTRY_BYTES = 128 << 20, 200
 #: Longer words are hardly ever repeated, and are tokenized each time.
 LONGEST_REMEMBERED = 64
 #: Marks that tokenizers split from the letters before them.
 MARKS = b".,!?*$%&#"
+#: Byte-level tokenizers write a byte without a visible Latin-1 character as one from 256 on, in order.
+HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(HIDDEN_BYTES)}
 
 
 class WordIds(dict):
@@ -29,7 +31,6 @@ class WordIds(dict):
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        self.to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self.by_word = _keeps_words_apart(self.tokenizer)
         self.size = 0
 
@@ -54,17 +55,18 @@ class WordIds(dict):
     def of_word(self, word: bytes) -> bytes:
         core = word.rstrip(MARKS)
         letters = core.decode()
-        if not letters.isalpha():
-            return self.encoded(word.decode())
-        if letters.isascii():
-            as_bytes = letters.lower()
-        elif letters == letters.lower() and is_normalized("NFC", letters):
-            ((as_bytes, _),) = self.to_bytes.pre_tokenize_str(letters)
+        if not letters.isascii() and is_normalized("NFC", letters):
+            letters = "".join(map(str.lower, letters))  # one by one: the tokenizer does not look at the next letter
+        elif letters.isascii():
+            letters = letters.lower()
         else:
-            # Some letters become a letter and an accent, which then belongs to the marks after it.
             return self.encoded(word.decode())
-        ids = array("I", [token.id for token in self.tokenizer.model.tokenize(as_bytes)]).tobytes()
-        return ids + self[word[len(core) :]] if core != word else ids
+        if not letters.isalpha():  # an accent of its own belongs to the marks after it
+            return self.encoded(word.decode())
+        if core != word:
+            return self[core] + self[word[len(core) :]]
+        tokens = self.tokenizer.model.tokenize(letters.encode().decode("latin-1").translate(BYTE_LETTERS))
+        return array("I", [token.id for token in tokens]).tobytes()
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:

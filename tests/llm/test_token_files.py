@@ -45,21 +45,26 @@ def test_no_code_of_limited_length_is_shorter():
         token_files.code_lengths(counts, 2)
 
 
-@pytest.mark.parametrize("n", [0, 1, 511, 512, 513, 30_000])
+@pytest.mark.parametrize("sizes", [[], [1], [511, 512, 513], [30_000, 1, 1, 1025]])
 @pytest.mark.parametrize("different", [1, 2, 5000])
-def test_blocks_give_back_their_ids(n, different):
-    ids = np.random.default_rng(n).zipf(1.2, n).clip(max=different).astype(np.uint32) * 7
+def test_blocks_give_back_their_ids(sizes, different):
+    sizes = np.array(sizes, np.int64)
+    ids = np.random.default_rng(1).zipf(1.2, sizes.sum()).clip(max=different).astype(np.uint32) * 7
     values, counts = np.unique(ids, return_counts=True)
     code = token_files.Code(values.astype(np.int64), token_files.code_lengths(counts))
-    data, checkpoints = code.encode(ids)
-    assert (code.decode(data, checkpoints, n, code.decoding_table()) == ids).all()
-    if n > 512:  # any block on its own
-        assert (code.decode(data, checkpoints[1:2], n - 512, code.decoding_table())[:512] == ids[512:1024]).all()
-
-
-@pytest.mark.parametrize("segment_ids", [1 << 20, 300])
-def test_files_give_back_every_token_in_order(spark, documents, scratch_dir, monkeypatch, segment_ids):
-    monkeypatch.setattr(token_files, "SEGMENT_IDS", segment_ids)
+    data, bounds, blocks, n_blocks = code.encode(ids, sizes)
+    starts = blocks + np.repeat(8 * bounds[:-1], n_blocks)
+    lengths = np.array([min(512, n - at) for n in sizes for at in range(0, n, 512)], np.int64)
+    table = code.decoding_table()
+    assert (code.decode(data.tobytes(), starts, lengths, table) == ids).all()
+    if len(starts) > 1:  # any block on its own
+        expected = ids[lengths[:-1].sum() :]
+        assert (code.decode(data.tobytes(), starts[-1:], lengths[-1:], table) == expected).all()
+
+
+@pytest.mark.parametrize("batch_bytes", [8 << 20, 3000])
+def test_files_give_back_every_token_in_order(spark, documents, scratch_dir, monkeypatch, batch_bytes):
+    monkeypatch.setattr(token_files, "BATCH_BYTES", batch_bytes)
     path = os.path.join(os.environ["TOKENIZER_DIR"], runs.TOKENIZER)
     draw = random.Random(2)
     texts = [None, "", " \n", "😀 é ß", "a" * 3000, "word " * 4000, "ALİ. and ALİ, again"]
