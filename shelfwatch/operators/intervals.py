@@ -127,6 +127,48 @@ def overlap_join(
     )
 
 
+def overlap_time(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_keys: Sequence[str] = (),
+    *,
+    start: str = "start_ts",
+    end: str = "end_ts",
+    origin: datetime = EPOCH,
+) -> DataFrame:
+    """``keys``, ``left_keys`` and ``micros``: how long a group's left intervals overlap right ones of equal ``keys``.
+
+    Every overlapping pair counts, as if summed over :func:`overlap_join`, but no pair
+    is built. With F(t) the time that right intervals have covered up to t, a left
+    interval overlaps them for F(end) - F(start). F(t) is t times the number of right
+    intervals open at t, less the starts and plus the ends of those: two running sums
+    over the bounds of both sides in order. Groups without overlap have no row; empty
+    and reversed intervals overlap nothing. An ``origin`` near the data keeps the sums small.
+    """
+    keys, left_keys = list(keys), list(left_keys)
+
+    def bounds(df: DataFrame, at_start: int, at_end: int, name: str) -> DataFrame:
+        """Two rows per interval, with ``name`` telling them apart."""
+        moment = lambda column, sign: F.struct(micros_between(ntz(origin), F.col(column)).alias("_at"), F.lit(sign).alias(name))
+        both = F.inline(F.array(moment(start, at_start), moment(end, at_end)))
+        return df.filter(F.col(start) < F.col(end)).select(*keys, *(c for c in left_keys if c in df.columns), both)
+
+    events = bounds(left, -1, 1, "_counted").unionByName(
+        bounds(right.select(*keys, start, end), 1, -1, "_open"), allowMissingColumns=True
+    )
+    opened = F.coalesce("_open", F.lit(0)).cast("bigint")
+    events = events.withColumn("_open", opened).withColumn("_moment", opened * F.col("_at"))
+    scanned = ordered_scan(events, keys, ["_at"], sums_of=["_open", "_moment"])
+    covered = F.col("_at") * F.col("sum__open") - F.col("sum__moment")
+    return (
+        scanned.filter(F.col("_counted").isNotNull())
+        .groupBy(*keys, *left_keys)
+        .agg(F.sum(F.col("_counted") * covered).cast("bigint").alias("micros"))
+        .filter(F.col("micros") > 0)
+    )
+
+
 def merge_intervals(
     df: DataFrame,
     keys: Sequence[str],

@@ -56,15 +56,18 @@ def ordered_scan(
     prior_max_of: str | None = None,
     prior_max_as: str = "prior_max",
     include_peers: bool = False,
+    sums_of: Sequence[str] = (),
     dedupe_on: Sequence[str] | None = None,
     blocked: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the next row's ``next_of`` and/or the maximum of ``prior_max_of`` over earlier rows.
+    """Add the next row's ``next_of``, the maximum of ``prior_max_of`` over earlier rows, or running sums.
 
     Rows are ordered by ``order`` within each series ``keys``. ``next_as`` is NULL
     for the last row of a series; ``prior_max_as`` is NULL for the first. With
     ``include_peers``, the maximum also covers the row itself and every row with
-    equal ``order`` values (a range frame), whatever their physical order. With
+    equal ``order`` values (a range frame), whatever their physical order.
+    ``sum_<name>`` is the sum of each of ``sums_of`` up to and including the row; rows
+    of equal ``order`` may come in any order. With
     ``dedupe_on``, rows equal on those columns (plus the keys) are kept once
     before scanning; copies share their order values, so they share a block.
     ``blocked`` is ``with_blocks(df, keys, order)`` when the caller already made it.
@@ -86,12 +89,16 @@ def ordered_scan(
         )
         blocked = blocked.withColumn("_in_prior", F.max(prior_max_of).over(frame))
 
+    for name in sums_of:
+        blocked = blocked.withColumn(f"_in_{name}", F.sum(name).over(w_blk.rowsBetween(Window.unboundedPreceding, 0)))
+
     first_row = F.struct(*[F.col(c) for c in order])
     aggs = [F.min(first_row).alias("_blk_first")]
     if next_of is not None:
         aggs.append(F.min_by(F.col(next_of), first_row).alias("_blk_head"))
     if prior_max_of is not None:
         aggs.append(F.max(prior_max_of).alias("_blk_max"))
+    aggs += [F.sum(name).alias(f"_blk_{name}") for name in sums_of]
     summary = blocked.groupBy(*keys, BLOCK).agg(*aggs)
 
     w_series = Window.partitionBy(*keys).orderBy("_blk_first")
@@ -104,6 +111,10 @@ def ordered_scan(
             "_before_max", F.max("_blk_max").over(w_series.rowsBetween(Window.unboundedPreceding, -1))
         )
         stitched.append("_before_max")
+    for name in sums_of:
+        before = F.sum(f"_blk_{name}").over(w_series.rowsBetween(Window.unboundedPreceding, -1))
+        summary = summary.withColumn(f"_before_{name}", before)
+        stitched.append(f"_before_{name}")
     joined = blocked.join(summary.select(*keys, BLOCK, *stitched), [*keys, BLOCK], "left")
 
     if next_of is not None:
@@ -112,5 +123,9 @@ def ordered_scan(
     if prior_max_of is not None:
         joined = joined.withColumn(prior_max_as, F.greatest(F.col("_in_prior"), F.col("_before_max")))
         out_cols.append(prior_max_as)
+    for name in sums_of:
+        total = F.col(f"_in_{name}") + F.coalesce(F.col(f"_before_{name}"), F.lit(0))
+        joined = joined.withColumn(f"sum_{name}", total)
+        out_cols.append(f"sum_{name}")
     keep = [c for c in df.columns] + out_cols
     return joined.select(*keep)

@@ -20,6 +20,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.materialize import materialize
 from shelfwatch.periods import PERIOD_INDEX, Period, PeriodGrid
 from shelfwatch.plans.catalog import shelf_life_days
 from shelfwatch.plans.psb import PsbGrid
@@ -209,6 +210,31 @@ def apply_corrections(hub_products: DataFrame, corrections: DataFrame) -> DataFr
     return updated.select(*cols)
 
 
+def correction_effect(t: Tables, weeks: PeriodGrid, tolerance: float = 1e-9) -> DataFrame:
+    """How PSB moved in the week after purchases were raised, lowered or kept.
+
+    One row per week but the last and direction: week_start, direction, n_products,
+    mean_k, mean_psb, mean_psb_next and n_improved. A product's k is the smallest of its
+    storage rules, so that it counts once; products without k or PSB are left out.
+    """
+    key = [PERIOD_INDEX, "product_id"]
+    psb = materialize(PsbGrid(t, weeks).psb().select(*key, "psb"))
+    factors = purchase_correction_grid(t, weeks, psb).groupBy(*key).agg(F.min("k").alias("k"))
+    following = psb.select((F.col(PERIOD_INDEX) - 1).alias(PERIOD_INDEX), "product_id", F.col("psb").alias("psb_next"))
+    direction = F.when(F.abs(F.col("k") - 1) <= tolerance, "kept").when(F.col("k") > 1, "raised").otherwise("lowered")
+    return (
+        factors.filter("k is not null").join(psb.filter("psb is not null"), key).join(following, key)
+        .groupBy(weeks.start_col().alias("week_start"), direction.alias("direction"))
+        .agg(
+            F.count(F.lit(1)).alias("n_products"),
+            F.avg("k").alias("mean_k"),
+            F.avg("psb").alias("mean_psb"),
+            F.avg("psb_next").alias("mean_psb_next"),
+            F.count_if(F.col("psb_next") - F.col("psb") > tolerance).alias("n_improved"),
+        )
+    )
+
+
 def correction_changes(hub_products: DataFrame, corrections: DataFrame) -> DataFrame:
     """hub_record_id, product_id, old_coef, new_coef of records whose coefficient the update changes."""
     factors = correction_factors(corrections)
@@ -283,3 +309,15 @@ FROM hub_products h
 JOIN (SELECT product_id, min(k) AS k_new FROM capped WHERE k IS NOT NULL GROUP BY product_id) f
   ON f.product_id = h.product_id
 WHERE h.correction_coef IS NULL OR abs(h.correction_coef - f.k_new) > 1e-9 * abs(f.k_new)"""
+
+# ``{correction}`` and ``{psb}``: purchase_correction and psb_report of every week, with week_start.
+CORRECTION_EFFECT_SQL = """
+WITH f AS (SELECT week_start, product_id, min(k) AS k FROM ({correction}) WHERE k IS NOT NULL GROUP BY ALL),
+p AS (SELECT * FROM ({psb})),
+m AS (SELECT f.week_start, f.k, p.psb, n.psb AS psb_next,
+             CASE WHEN abs(f.k - 1) <= 1e-9 THEN 'kept' WHEN f.k > 1 THEN 'raised' ELSE 'lowered' END AS direction
+      FROM f JOIN p USING (week_start, product_id)
+      JOIN p n ON n.product_id = f.product_id AND n.week_start = f.week_start + INTERVAL 7 DAY)
+SELECT week_start, direction, count(*) AS n_products, avg(k) AS mean_k, avg(psb) AS mean_psb, avg(psb_next) AS mean_psb_next,
+       count(*) FILTER (WHERE psb_next - psb > 1e-9) AS n_improved
+FROM m GROUP BY ALL"""

@@ -14,7 +14,7 @@ through the skew-safe :func:`ordered_scan`, and as-of lookups through partial
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.intervals import latest_before, latest_before_each_end
@@ -79,6 +79,26 @@ def entries_since(entries: DataFrame, ledger: DataFrame, keys: tuple[str, ...],
     return recent.unionByName(last)
 
 
+def booked_by_period(entries: DataFrame, ledger: DataFrame, keys: tuple[str, ...], grid: PeriodGrid) -> DataFrame:
+    """The entries that each period depends on as it was when it closed, with ``pidx``.
+
+    A period closes with the first entry, by id, dated at or after its end; what has a
+    lower id was booked before. Every entry is thus booked in one period at most, and
+    besides those a period only needs each series' last entry from before.
+    """
+    bounds = [grid.start_col(F.lit(0)), *(grid.end_col(F.lit(i)) for i in range(grid.count))]
+    first = ledger.agg(*(F.min(F.when(F.col("ts") >= bound, F.col("entry_id"))) for bound in bounds)).first()
+    reached = [F.when(F.col("entry_id") >= n, 1).otherwise(0) for n in first if n is not None]
+    booked = entries.withColumn(PERIOD_INDEX, sum(reached, F.lit(-1)))
+    rest = [c for c in entries.columns if c not in keys]
+    last = booked.groupBy(*keys, PERIOD_INDEX).agg(F.max_by(F.struct(*rest), "entry_id").alias("_last"))
+    following = F.lead(PERIOD_INDEX).over(Window.partitionBy(*keys).orderBy(PERIOD_INDEX))
+    carried = last.withColumn("_until", F.coalesce(following, F.lit(grid.last))).select(
+        *keys, "_last.*", grid.fan_out(F.col(PERIOD_INDEX) + 1, F.col("_until")).alias(PERIOD_INDEX)
+    )
+    return booked.filter(F.col(PERIOD_INDEX).between(0, grid.last)).unionByName(carried)
+
+
 def store_entries_blocked(t: Tables, since: Column) -> DataFrame:
     """Store entries that matter from ``since`` on, in ordered blocks per series (materialised; see ``with_blocks``)."""
     return with_blocks(entries_since(store_entries(t), t.store_stock, STORE_KEYS, since), STORE_KEYS, ["entry_id"])

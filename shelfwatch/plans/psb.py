@@ -12,6 +12,10 @@ is at or before the period start and below threshold, is out for the whole
 period. The hub side is decided per pair: it only sees the hub's closing level
 when the pair itself has a store ledger entry before the period end.
 
+The hub's spans are the same for all stores. They become one function of time per
+product, the hub stock-out time up to then, and a store's span loses what the function
+grows by from its start to its end. No hub span is copied to a store.
+
 Everything is computed over a :class:`PeriodGrid` in one pass, so a weekly or
 daily series costs one scan of each ledger, not one per period.
 """
@@ -22,18 +26,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.timecols import micros_between
-from shelfwatch.operators.intervals import overlap_join
+from shelfwatch.operators.intervals import latest_before_each_end, merge_intervals, overlap_join, overlap_time
 from shelfwatch.operators.materialize import materialize
+from shelfwatch.operators.series import ordered_scan, with_blocks
 from shelfwatch.periods import PERIOD_INDEX, Period, PeriodGrid
 from shelfwatch.plans.catalog import active_store_count, eligible_assortment, hub_unit_threshold, store_unit_threshold
 from shelfwatch.plans.ledgers import (
     HUB_KEYS,
     STORE_KEYS,
+    booked_by_period,
     hub_closing_over_grid,
+    hub_entries,
     hub_entries_blocked,
     hub_entries_with_next,
     stockouts_over_grid,
     store_closing_over_grid,
+    store_entries,
     store_entries_blocked,
     store_entries_with_next,
 )
@@ -54,6 +62,7 @@ class PsbGrid:
         self._store_stockouts: DataFrame | None = None
         self._hub_stockouts: DataFrame | None = None
         self._clipped: DataFrame | None = None
+        self._store_spans: DataFrame | None = None
         self._store_blocked: DataFrame | None = None
         self._hub_blocked: DataFrame | None = None
 
@@ -69,6 +78,13 @@ class PsbGrid:
             self._hub_blocked = hub_entries_blocked(self.t, self.grid.start_col(F.lit(0)))
         return self._hub_blocked
 
+    def store_closing(self) -> DataFrame:
+        """pidx, product_id, store_id, entry_id, ts, qty: each store series' last entry before the period end."""
+        return store_closing_over_grid(self.t, self.grid, self.store_blocked())
+
+    def hub_closing(self) -> DataFrame:
+        return hub_closing_over_grid(self.t, self.grid, self.hub_blocked())
+
     # Stock-outs ---------------------------------------------------------------
     # The stock-out spans are few and read by several branches (spans, fills, checks):
     # they are written once.
@@ -95,10 +111,10 @@ class PsbGrid:
         """
         g = self.grid
         spine = self.pairs.select(*STORE_KEYS, g.all_indices().alias(PERIOD_INDEX))
-        store = store_closing_over_grid(self.t, g, self.store_blocked()).select(
+        store = self.store_closing().select(
             *STORE_KEYS, PERIOD_INDEX, F.col("ts").alias("_s_ts"), F.col("qty").alias("_s_qty"), F.lit(True).alias("_s_has")
         )
-        hub = hub_closing_over_grid(self.t, g, self.hub_blocked()).select(
+        hub = self.hub_closing().select(
             *HUB_KEYS, PERIOD_INDEX, F.col("ts").alias("_h_ts"), F.col("qty").alias("_h_qty")
         )
         has_store = F.col("_s_has").isNotNull()
@@ -115,7 +131,82 @@ class PsbGrid:
             )
         )
 
-    # Filled and clipped spans ---------------------------------------------------
+    # The store side on its own -----------------------------------------------------
+    def store_spans(self) -> DataFrame:
+        """pidx, product_id, store_id, start_ts, end_ts, has_entry: each eligible pair's stock-outs, filled and clipped.
+
+        These are the store's rows of :meth:`clipped_stockouts`, made without the hub's
+        ledger. ``has_entry`` tells whether the pair has a ledger entry before the period end.
+        """
+        if self._store_spans is None:
+            g = self.grid
+            pairs = self.pairs.select(*STORE_KEYS)
+            spans = self.store_stockouts().join(pairs, list(STORE_KEYS), "left_semi")
+            closing = self.store_closing().select(*PAIR_KEYS, "ts", "qty", F.lit(True).alias("has_entry"))
+            threshold = store_unit_threshold(self.t)
+            below = F.coalesce("qty", F.lit(0.0)) < F.coalesce("threshold", F.lit(1.0))
+            fills = (
+                pairs.select(*STORE_KEYS, g.all_indices().alias(PERIOD_INDEX))
+                .join(spans.select(*PAIR_KEYS).distinct(), list(PAIR_KEYS), "left_anti")
+                .join(closing, list(PAIR_KEYS), "left")
+                .join(threshold, list(STORE_KEYS), "left")
+                .filter((F.col("ts").isNull() | (F.col("ts") <= g.start_col())) & below)
+                .select(*PAIR_KEYS, g.start_col().alias("start_ts"), g.end_col().alias("end_ts"), F.col("has_entry").isNotNull().alias("has_entry"))
+            )
+            clipped = _clip(spans, g).select(*PAIR_KEYS, "start_ts", "end_ts", F.lit(True).alias("has_entry"))
+            self._store_spans = materialize(clipped.unionByName(fills))
+        return self._store_spans
+
+    def store_episodes(self) -> DataFrame:
+        """pidx, product_id, store_id, start_ts, end_ts, micros: maximal stretches with the store's stock below threshold."""
+        spans = self.store_spans().filter(F.col("start_ts") < F.col("end_ts"))
+        merged = merge_intervals(spans, PAIR_KEYS)
+        return merged.select(*PAIR_KEYS, "start_ts", "end_ts", micros_between("start_ts", "end_ts").alias("micros"))
+
+    def joint_time(self, store: DataFrame, hub: DataFrame) -> DataFrame:
+        """pidx, product_id, store_id, lost_micros: how long ``store`` spans overlap the hub's, where they do.
+
+        ``store`` has the columns of :meth:`store_spans`, ``hub`` those of
+        :meth:`hub_stockouts`, clipped. Where the hub has no spans but was out for the
+        whole period as seen from a pair, all of the pair's spans count.
+        """
+        g = self.grid
+        product = [PERIOD_INDEX, *HUB_KEYS]
+        overlapping = overlap_time(
+            store.join(self.hub_stockouts().select(*product).distinct(), product, "left_semi"),
+            hub, product, ["store_id"], origin=g.base,
+        )
+        closing = self.hub_closing().select(*product, "ts", "qty")
+        # A pair without store entries does not see the hub's closing level and takes it as 0.
+        seen = F.when(F.col("has_entry"), F.col("qty"))
+        since = F.when(F.col("has_entry"), F.col("ts"))
+        out = (since.isNull() | (since <= g.start_col())) & (F.coalesce(seen, F.lit(0.0)) < F.coalesce("threshold", F.lit(1.0)))
+        whole = (
+            store.join(self.hub_stockouts().select(*product).distinct(), product, "left_anti")
+            .join(closing, product, "left")
+            .join(hub_unit_threshold(self.t), list(HUB_KEYS), "left")
+            .filter(out & (F.col("start_ts") < F.col("end_ts")))
+            .groupBy(*PAIR_KEYS)
+            .agg(F.sum(micros_between("start_ts", "end_ts")).alias("micros"))
+        )
+        return overlapping.unionByName(whole).withColumnRenamed("micros", "lost_micros")
+
+    def stockout_attribution(self) -> DataFrame:
+        """pidx, product_id, store_id, hub_in_stock_micros, hub_out_micros of pairs whose store was out at some time.
+
+        Time covered by several spans of one side counts once.
+        """
+        entries = self.store_spans().groupBy(*PAIR_KEYS).agg(F.bool_or("has_entry").alias("has_entry"))
+        episodes = materialize(self.store_episodes().join(entries, list(PAIR_KEYS)))
+        hub = _clip(self.hub_stockouts(), self.grid).filter(F.col("start_ts") < F.col("end_ts"))
+        both = self.joint_time(episodes, merge_intervals(hub, [PERIOD_INDEX, *HUB_KEYS]))
+        total = episodes.groupBy(*PAIR_KEYS).agg(F.sum("micros").alias("_total"))
+        hub_out = F.coalesce("lost_micros", F.lit(0)).cast("bigint")
+        return total.join(both, list(PAIR_KEYS), "left").select(
+            *PAIR_KEYS, (F.col("_total") - hub_out).cast("bigint").alias("hub_in_stock_micros"), hub_out.alias("hub_out_micros")
+        )
+
+    # Filled and clipped spans of both sides -------------------------------------------
     def filled_stockouts(self) -> DataFrame:
         """pidx, product_id, store_id, side, start_ts, end_ts: stock-outs per eligible pair and side.
 
@@ -180,12 +271,7 @@ class PsbGrid:
         Store spans count for eligible pairs; hub spans count for any product.
         """
         g = self.grid
-        store_bad = (
-            _clip(self.store_stockouts(), g)
-            .filter(F.col("end_ts") < F.col("start_ts"))
-            .join(self.pairs.select(*STORE_KEYS), list(STORE_KEYS), "left_semi")
-            .select("product_id")
-        )
+        store_bad = self.store_spans().filter(F.col("end_ts") < F.col("start_ts")).select("product_id")
         hub_bad = _clip(self.hub_stockouts(), g).filter(F.col("end_ts") < F.col("start_ts")).select("product_id")
         return store_bad.unionByName(hub_bad).agg(F.min("product_id").alias("_bad_product"))
 
@@ -199,11 +285,7 @@ class PsbGrid:
 
     def joint_stockout_time(self) -> DataFrame:
         """pidx, product_id, store_id, lost_micros for pairs with any joint stock-out."""
-        return (
-            self.joint_stockout_spans()
-            .groupBy(*PAIR_KEYS)
-            .agg(F.sum("micros").cast("bigint").alias("lost_micros"))
-        )
+        return self.joint_time(self.store_spans(), _clip(self.hub_stockouts(), self.grid))
 
     def n_stores(self) -> DataFrame:
         return F.broadcast(active_store_count(self.t))
@@ -261,6 +343,52 @@ class PsbGrid:
         )
 
 
+class PublishedPsbGrid(PsbGrid):
+    """The PSB plan with each period computed from what the ledgers held when it closed.
+
+    Ledger series are kept apart by period, so that one pass serves all periods.
+    """
+
+    def store_blocked(self) -> DataFrame:
+        if self._store_blocked is None:
+            booked = booked_by_period(store_entries(self.t), self.t.store_stock, STORE_KEYS, self.grid)
+            self._store_blocked = with_blocks(booked.withColumnRenamed(PERIOD_INDEX, "booked"), ["booked", *STORE_KEYS], ["entry_id"])
+        return self._store_blocked
+
+    def hub_blocked(self) -> DataFrame:
+        if self._hub_blocked is None:
+            booked = booked_by_period(hub_entries(self.t), self.t.hub_stock, HUB_KEYS, self.grid)
+            self._hub_blocked = with_blocks(booked.withColumnRenamed(PERIOD_INDEX, "booked"), ["booked", *HUB_KEYS], ["entry_id"])
+        return self._hub_blocked
+
+    def store_closing(self) -> DataFrame:
+        return self._closing(self.store_blocked(), STORE_KEYS)
+
+    def hub_closing(self) -> DataFrame:
+        return self._closing(self.hub_blocked(), HUB_KEYS)
+
+    def store_stockouts(self) -> DataFrame:
+        if self._store_stockouts is None:
+            self._store_stockouts = materialize(self._stockouts(self.store_blocked(), STORE_KEYS))
+        return self._store_stockouts
+
+    def hub_stockouts(self) -> DataFrame:
+        if self._hub_stockouts is None:
+            spans = self._stockouts(self.hub_blocked(), HUB_KEYS)
+            self._hub_stockouts = materialize(spans.select(PERIOD_INDEX, *HUB_KEYS, "start_ts", "end_ts").distinct())
+        return self._hub_stockouts
+
+    def _closing(self, blocked: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        last = latest_before_each_end(blocked, ["booked", *keys], "entry_id", "ts", ["qty"], self.grid)
+        return last.filter(F.col("booked") == F.col(PERIOD_INDEX)).drop("booked")
+
+    def _stockouts(self, blocked: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        series = ("booked", *keys)
+        scanned = ordered_scan(blocked, series, ["entry_id"], next_of="ts", next_as="next_ts", dedupe_on=["entry_id"], blocked=blocked)
+        spans = stockouts_over_grid(scanned, series, self.grid)
+        return spans.filter(F.col("booked") == F.col(PERIOD_INDEX)).drop("booked")
+
+
 def _clip(spans: DataFrame, grid: PeriodGrid) -> DataFrame:
     start, end = grid.start_col(), grid.end_col()
     return spans.withColumn("start_ts", F.greatest(F.col("start_ts"), start)).withColumn(
@@ -336,6 +464,24 @@ def psb_series(t: Tables, grid: PeriodGrid, *, label: str = "week_start", as_dat
     return _with_period_start(series, grid, label, as_date)
 
 
+def stockout_attribution(t: Tables, period: Period) -> DataFrame:
+    """Each eligible pair's store stock-out time, split by whether the hub had stock meanwhile."""
+    return _single(PsbGrid(t, period).stockout_attribution())
+
+
+def psb_restatements(t: Tables, weeks: PeriodGrid, tolerance: float = 1e-9) -> DataFrame:
+    """week_start, product_id, psb_first, psb_now, restated: PSB as first published beside today's.
+
+    A published figure rests on what the ledgers held when its week closed; entries for
+    the week that were booked later restate it.
+    """
+    key = [PERIOD_INDEX, "product_id"]
+    first = PublishedPsbGrid(t, weeks).psb().select(*key, F.col("psb").alias("psb_first"))
+    now = PsbGrid(t, weeks).psb().select(*key, F.col("psb").alias("psb_now"))
+    both = first.join(now, key).withColumn("restated", F.abs(F.col("psb_first") - F.col("psb_now")) > tolerance)
+    return _with_period_start(both, weeks, "week_start")
+
+
 def hub_stockout_time(t: Tables, period: Period) -> DataFrame:
     """Per product with hub stock-outs: n_spans and micros within the period (spans added, no fill)."""
     grid = PeriodGrid.of(period)
@@ -478,6 +624,10 @@ SELECT p.product_id, p.name, 100.0 * (1 - coalesce(l.lost, 0) / (n.n_stores * {l
 FROM (SELECT DISTINCT product_id, name FROM pairs) p
 LEFT JOIN (SELECT product_id, sum(lost_micros) AS lost FROM jtime GROUP BY product_id) l ON l.product_id = p.product_id
 CROSS JOIN n ORDER BY p.product_id"""
+# ``{now}`` and ``{first}``: psb_report of a week from the whole ledgers and from what they held when it closed.
+PSB_RESTATEMENTS_SQL = """
+SELECT n.product_id, f.psb AS psb_first, n.psb AS psb_now, abs(f.psb - n.psb) > 1e-9 AS restated
+FROM ({now}) n JOIN ({first}) f ON f.product_id = n.product_id"""
 HUB_STOCKOUT_TIME_SQL = PSB_CHAIN_SQL + """
 SELECT product_id, count(*) AS n_spans,
        sum(greatest(epoch_us(least(end_ts, TIMESTAMP '{end}')) - epoch_us(greatest(start_ts, TIMESTAMP '{start}')), 0)) AS micros
@@ -504,6 +654,19 @@ JOIN LATERAL (
   WHERE se.product_id = p.product_id AND se.store_id = p.store_id AND se.ts < CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY
   ORDER BY se.entry_id DESC LIMIT 1) l ON true
 LEFT JOIN sthr t ON t.product_id = p.product_id AND t.store_id = p.store_id"""
+# Elementary stretches between all bounds of a pair's spans, each in or out of either side.
+STOCKOUT_ATTRIBUTION_SQL = PSB_CHAIN_SQL + """,
+spans AS (SELECT * FROM clipped WHERE start_ts < end_ts),
+bounds AS (SELECT product_id, store_id, start_ts AS since FROM spans UNION SELECT product_id, store_id, end_ts FROM spans),
+parts AS (SELECT *, lead(since) OVER (PARTITION BY product_id, store_id ORDER BY since) AS until FROM bounds),
+sided AS (
+  SELECT p.product_id, p.store_id, since, epoch_us(until) - epoch_us(since) AS micros, bool_or(s.side = 'store') AS store_out,
+         bool_or(s.side = 'hub') AS hub_out
+  FROM parts p JOIN spans s ON s.product_id = p.product_id AND s.store_id = p.store_id AND s.start_ts <= since AND until <= s.end_ts
+  GROUP BY ALL)
+SELECT product_id, store_id, coalesce(sum(micros) FILTER (WHERE NOT hub_out), 0) AS hub_in_stock_micros,
+       coalesce(sum(micros) FILTER (WHERE hub_out), 0) AS hub_out_micros
+FROM sided WHERE store_out GROUP BY product_id, store_id"""
 STOCKOUT_EPISODES_SQL = PSB_CHAIN_SQL + """,
 st AS (SELECT product_id, store_id, start_ts, end_ts FROM clipped WHERE side = 'store' AND start_ts < end_ts),
 g AS (SELECT *, max(end_ts) OVER (PARTITION BY product_id, store_id ORDER BY start_ts, end_ts

@@ -65,10 +65,7 @@ def top_stockout_products(t: Tables, period: Period, k: int = 20) -> DataFrame:
 
 def stockout_episodes(t: Tables, period: Period) -> DataFrame:
     """Maximal stretches of store stock below threshold per eligible pair, within the period."""
-    clipped = PsbGrid(t, period).clipped_stockouts().drop(PERIOD_INDEX)
-    store = clipped.filter((F.col("side") == "store") & (F.col("start_ts") < F.col("end_ts")))
-    merged = merge_intervals(store, STORE_KEYS)
-    return merged.select(*STORE_KEYS, "start_ts", "end_ts", micros_between("start_ts", "end_ts").alias("micros"))
+    return PsbGrid(t, period).store_episodes().drop(PERIOD_INDEX)
 
 
 def approx_stockout_duration_quantiles(t: Tables, period: Period) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch import jobs
 from shelfwatch.periods import Period, PeriodGrid
-from shelfwatch.plans import catalog, correction, ledgers, psb, pv, reports
+from shelfwatch.plans import catalog, correction, ledgers, losses, psb, pv, reports
 from shelfwatch.sources.tables import Tables, load_tables, table_row_counts
 
 # The report week, the run date of its correction and the eight-week history.
@@ -188,6 +188,22 @@ def stockout_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.stockout_episodes(_t(spark, source_dir), REPORT_WEEK)
 
 
+def stockout_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return psb.stockout_attribution(_t(spark, source_dir), REPORT_WEEK)
+
+
+def psb_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return psb.psb_restatements(_t(spark, source_dir), HISTORY_WEEKS)
+
+
+def lost_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return losses.lost_sales(_t(spark, source_dir), HISTORY_WEEKS)
+
+
+def phantom_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    return losses.phantom_stock(_t(spark, source_dir), REPORT_WEEK)
+
+
 def approx_stockout_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_stockout_duration_quantiles(_t(spark, source_dir), REPORT_WEEK)
 
@@ -293,6 +309,10 @@ def correction_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return correction.correction_changes(t.hub_products, correction.purchase_correction(t, RUN_DATE))
 
 
+def correction_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return correction.correction_effect(_t(spark, source_dir), HISTORY_WEEKS)
+
+
 def weekly_correction_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.weekly_correction_backfill_job(
         _t(spark, source_dir), FIRST_RUN_DATE, HISTORY_WEEKS.count, _out(spark, source_dir, "backfill")
@@ -342,6 +362,38 @@ def series_sql(template: str, grid: PeriodGrid, label: str, columns: str, as_dat
     return "\nUNION ALL\n".join(parts)
 
 
+def followup_sql() -> dict[str, str]:
+    """Reference SQL of the reports that build on others over the weekly calendar."""
+    weeks = HISTORY_WEEKS
+
+    def as_published(p: Period) -> str:
+        """psb_report on ledgers without the entries booked after the period closed."""
+        sql = period_sql(psb.PSB_REPORT_SQL, p)
+        for ledger in ("store_stock", "hub_stock"):
+            close = f"SELECT coalesce(min(entry_id), 9223372036854775807) FROM {ledger} WHERE ts >= TIMESTAMP '{p.end}'"
+            sql = sql.replace(f"FROM {ledger} ", f"FROM (SELECT * FROM {ledger} WHERE entry_id < ({close})) ")
+        return sql.split("ORDER BY p.product_id")[0]
+
+    restated = [
+        f"SELECT TIMESTAMP '{p.start}' AS week_start, * FROM ("
+        + psb.PSB_RESTATEMENTS_SQL.format(now=period_sql(psb.PSB_REPORT_SQL, p), first=as_published(p)) + ")"
+        for p in weeks.periods()
+    ]
+    starts = ", ".join(f"TIMESTAMP '{p.start}'" for p in weeks.periods())
+    episodes = series_sql(psb.STOCKOUT_EPISODES_SQL, weeks, "week_start", "product_id, store_id, micros")
+    return {
+        "psb_restatements": "\nUNION ALL\n".join(restated),
+        "lost_sales": losses.LOST_SALES_SQL.format(week_starts=starts, episodes=episodes),
+        "phantom_stock": losses.PHANTOM_STOCK_SQL.format(
+            episodes=period_sql(psb.STOCKOUT_EPISODES_SQL), start=REPORT_WEEK.start, end=REPORT_WEEK.end
+        ),
+        "correction_effect": correction.CORRECTION_EFFECT_SQL.format(
+            correction=series_sql(correction.PURCHASE_CORRECTION_SQL, weeks, "week_start", "product_id, k"),
+            psb=series_sql(psb.PSB_REPORT_SQL, weeks, "week_start", "product_id, psb"),
+        ),
+    }
+
+
 # Streaming -------------------------------------------------------------------------------------
 # Each run drains the table files present in the folder (available-now trigger)
 # through its streaming job, then returns the job's current output table. A

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.timecols import micros_between, plus_micros, round_half_up
-from shelfwatch.operators.intervals import latest_before_each_end, merge_intervals, overlap_join
+from shelfwatch.operators.intervals import latest_before_each_end, merge_intervals, overlap_join, overlap_time
 from shelfwatch.operators.series import BLOCK, ordered_scan, with_blocks
 from shelfwatch.periods import PERIOD_INDEX, PeriodGrid
 
@@ -108,6 +108,23 @@ def test_overlap_join_matches_brute_force(spark):
     assert got_rows == sorted(want)
 
 
+def test_overlap_time_is_that_of_all_pairs(spark):
+    rng = random.Random(9)
+    left = [(*span, rng.randint(0, 4)) for span in random_spans(rng, 400)]
+    right = random_spans(rng, 3000, keys=2)
+    right += right[:10]  # copies count twice
+    schema = "key long, start_ts timestamp_ntz, end_ts timestamp_ntz"
+    a, b = spark.createDataFrame(left, f"{schema}, store long"), spark.createDataFrame(right, schema)
+    got = {(r["key"], r["store"]): r["micros"] for r in overlap_time(a, b, ["key"], ["store"]).collect()}
+    want = {}
+    for k1, s1, e1, store in left:
+        for k2, s2, e2 in right:
+            length = (min(e1, e2) - max(s1, s2)).total_seconds()
+            if k1 == k2 and length > 0 and s1 < e1 and s2 < e2:
+                want[k1, store] = want.get((k1, store), 0) + int(length * 1_000_000)
+    assert got == want
+
+
 @pytest.mark.parametrize("open_end", [False, True])
 def test_merge_intervals_matches_brute_force(spark, open_end):
     rng = random.Random(11)

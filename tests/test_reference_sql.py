@@ -51,6 +51,7 @@ CASES = [
     (runs.top_stockout_products, W(psb.TOP_STOCKOUT_PRODUCTS_SQL)),
     (runs.daily_closing_levels, W(psb.DAILY_CLOSING_LEVELS_SQL)),
     (runs.stockout_episodes, W(psb.STOCKOUT_EPISODES_SQL)),
+    (runs.stockout_attribution, W(psb.STOCKOUT_ATTRIBUTION_SQL)),
     (runs.clip_sale_periods, W(pv.CLIP_SALE_PERIODS_SQL)),
     (runs.on_sale_time, W(pv.ON_SALE_TIME_SQL)),
     (runs.store_availability, W(pv.STORE_AVAILABILITY_SQL)),
