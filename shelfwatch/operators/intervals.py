@@ -17,8 +17,8 @@ from shelfwatch.operators.series import ordered_scan
 from shelfwatch.periods import PERIOD_INDEX, PeriodGrid
 
 EPOCH = datetime(1970, 1, 1)
-# Stand-in for an unbounded end while merging; turned back into NULL afterwards.
-OPEN_END = datetime(9999, 12, 31, 23, 59, 59)
+#: Each width of the overlap join's time buckets is this many times the one before.
+BUCKET_GROWTH = 8
 
 
 def latest_before(
@@ -82,10 +82,22 @@ def latest_before_each_end(
     )
 
 
-def _bucketed(df: DataFrame, start: str, end: str, width: int, origin: datetime) -> DataFrame:
-    lo = floor_div(micros_between(ntz(origin), F.col(start)), width)
-    hi = floor_div(micros_between(ntz(origin), F.col(end)) - F.lit(1), width)
-    return df.filter(F.col(start) < F.col(end)).withColumn("_bucket", F.explode(F.sequence(lo, hi)))
+def _bucketed(df: DataFrame, start: str, end: str, widths: list[int], origin: datetime) -> DataFrame:
+    """Each interval in its own time buckets, at least as wide as itself, and in the wider ones it falls into.
+
+    ``_own`` marks the former. An interval has at most two buckets of each width.
+    """
+    first, last = micros_between(ntz(origin), F.col(start)), micros_between(ntz(origin), F.col(end)) - 1
+    level = sum((F.when(last - first >= width, 1).otherwise(0) for width in widths[:-1]), F.lit(0))
+    places = [
+        F.when(level <= n, F.transform(F.sequence(floor_div(first, width), floor_div(last, width)), _place(n, level == n)))
+        for n, width in enumerate(widths)
+    ]
+    return df.filter(F.col(start) < F.col(end)).select("*", F.inline(F.flatten(F.array_compact(F.array(*places)))))
+
+
+def _place(level: int, own: Column):
+    return lambda bucket: F.struct(F.lit(level).alias("_level"), bucket.alias("_bucket"), own.alias("_own"))
 
 
 def overlap_join(
@@ -96,6 +108,7 @@ def overlap_join(
     start: str = "start_ts",
     end: str = "end_ts",
     bucket_micros: int = MICROS_PER_DAY,
+    levels: int = 6,
     origin: datetime = EPOCH,
 ) -> DataFrame:
     """Pairs of half-open intervals with the same keys whose intersection is non-empty.
@@ -105,24 +118,29 @@ def overlap_join(
     interval overlapping two partners counts twice. Touching intervals do not
     overlap; empty or reversed intervals overlap nothing.
 
-    The join key is extended with a time bucket: both sides are spread over the
-    buckets they cover and a pair is kept only in the bucket where its
-    intersection starts. Candidate pairs are thus limited to intervals sharing
-    a bucket, instead of every pair under the same key.
+    The join key is extended with a time bucket. Buckets come in ``levels`` widths, each
+    eight times the one before; an interval belongs to the first that is as wide as
+    itself, and also visits wider ones, where longer partners belong. However long an
+    interval is, it makes at most two rows per width. A pair meets at the longer
+    one's width and is kept only in the bucket where its intersection starts.
     """
     keys = list(keys)
-    l = _bucketed(left.select(*keys, start, end), start, end, bucket_micros, origin).select(
-        *keys, "_bucket", F.col(start).alias("_ls"), F.col(end).alias("_le")
+    widths = [bucket_micros * BUCKET_GROWTH**n for n in range(levels)]
+    place = ["_level", "_bucket"]
+    l = _bucketed(left.select(*keys, start, end), start, end, widths, origin).select(
+        *keys, *place, F.col("_own").alias("_lo"), F.col(start).alias("_ls"), F.col(end).alias("_le")
     )
-    r = _bucketed(right.select(*keys, start, end), start, end, bucket_micros, origin).select(
-        *keys, "_bucket", F.col(start).alias("_rs"), F.col(end).alias("_re")
+    r = _bucketed(right.select(*keys, start, end), start, end, widths, origin).select(
+        *keys, *place, F.col("_own").alias("_ro"), F.col(start).alias("_rs"), F.col(end).alias("_re")
     )
     lo = F.greatest(F.col("_ls"), F.col("_rs"))
     hi = F.least(F.col("_le"), F.col("_re"))
-    lo_bucket = floor_div(micros_between(ntz(origin), lo), bucket_micros)
+    width = F.element_at(F.array(*map(F.lit, widths)), F.col("_level") + 1)
+    offset = micros_between(ntz(origin), lo)
+    starts_here = (offset >= F.col("_bucket") * width) & (offset < (F.col("_bucket") + 1) * width)
     return (
-        l.join(r, [*keys, "_bucket"], "inner")
-        .filter((lo < hi) & (F.col("_bucket") == lo_bucket))
+        l.join(r, [*keys, *place], "inner")
+        .filter((F.col("_lo") | F.col("_ro")) & (lo < hi) & starts_here)
         .select(*keys, lo.alias("start_ts"), hi.alias("end_ts"), micros_between(lo, hi).alias("micros"))
     )
 
@@ -188,15 +206,14 @@ def merge_intervals(
     and the final aggregation is partial-then-final.
     """
     keys = list(keys)
-    end_col = F.coalesce(F.col(end), ntz(OPEN_END)) if open_end else F.col(end)
+    # Ends compare as (unbounded, end), so that no date has to stand for an open end.
+    end_col = F.struct((F.col(end).isNull() if open_end else F.lit(False)).alias("open"), F.col(end).alias("at"))
     rows = df.select(*keys, F.col(start).alias("_s"), end_col.alias("_e"))
     scanned = ordered_scan(rows, keys, ["_s", "_e"], prior_max_of="_e", prior_max_as="_prior_end")
-    opening = scanned.withColumn(
-        "_open", F.when(F.col("_prior_end").isNull() | (F.col("_s") > F.col("_prior_end")), F.col("_s"))
-    )
+    apart = F.col("_prior_end").isNull() | (~F.col("_prior_end.open") & (F.col("_s") > F.col("_prior_end.at")))
+    opening = scanned.withColumn("_open", F.when(apart, F.col("_s")))
     # An island is named by the latest opening start at or before the row's start.
     # Rows tied on start see each other (range frame), so their physical order is irrelevant.
     named = ordered_scan(opening, keys, ["_s"], prior_max_of="_open", prior_max_as="_island", include_peers=True)
     merged = named.groupBy(*keys, "_island").agg(F.max("_e").alias("_end"), F.count(F.lit(1)).alias("n_merged"))
-    end_out = F.when(F.col("_end") == ntz(OPEN_END), F.lit(None)).otherwise(F.col("_end")) if open_end else F.col("_end")
-    return merged.select(*keys, F.col("_island").alias("start_ts"), end_out.cast("timestamp_ntz").alias("end_ts"), "n_merged")
+    return merged.select(*keys, F.col("_island").alias("start_ts"), F.col("_end.at").alias("end_ts"), "n_merged")

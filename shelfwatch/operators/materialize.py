@@ -18,9 +18,15 @@ import contextlib
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 _made: list[tuple[SparkSession, str]] = []  # by this process, outside any scope
 _scopes = threading.local()  # .open: the same for each scope this thread is in
 _local_folders: dict[str, str] = {}
@@ -61,6 +67,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def at_once(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """The results of steps that do not need each other; their jobs run side by side.
+
+    A job of few tasks leaves executors idle that another one can use. Tables
+    materialised in the steps belong to the caller's :func:`intermediates`.
+    """
+    steps = list(steps)
+    scopes = getattr(_scopes, "open", [])
+
+    def run(step: Callable[[], T]) -> T:
+        _scopes.open = scopes
+        return step()
+
+    with ThreadPoolExecutor(max(1, len(steps))) as threads:
+        return list(threads.map(inheritable_thread_target(spark)(run), steps))
+
+
 def _remove(made: list[tuple[SparkSession, str]]) -> None:
     """Remove folders that :func:`materialize` made in this process."""
     while made:

@@ -22,12 +22,14 @@ daily series costs one scan of each ledger, not one per period.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.timecols import micros_between
-from shelfwatch.operators.intervals import latest_before_each_end, merge_intervals, overlap_join, overlap_time
-from shelfwatch.operators.materialize import materialize
+from shelfwatch.functions.timecols import MICROS_PER_DAY, micros_between
+from shelfwatch.operators.intervals import BUCKET_GROWTH, latest_before_each_end, merge_intervals, overlap_join, overlap_time
+from shelfwatch.operators.materialize import at_once, materialize
 from shelfwatch.operators.series import ordered_scan, with_blocks
 from shelfwatch.periods import PERIOD_INDEX, Period, PeriodGrid
 from shelfwatch.plans.catalog import active_store_count, eligible_assortment, hub_unit_threshold, store_unit_threshold
@@ -281,10 +283,12 @@ class PsbGrid:
         clipped = self.clipped_stockouts()
         store = clipped.filter(F.col("side") == SIDE_STORE)
         hub = clipped.filter(F.col("side") == SIDE_HUB)
-        return overlap_join(store, hub, list(PAIR_KEYS))
+        levels = 1 + math.ceil(math.log(max(1, self.grid.step_micros / MICROS_PER_DAY), BUCKET_GROWTH))  # spans are no longer than a period
+        return overlap_join(store, hub, list(PAIR_KEYS), levels=levels)
 
     def joint_stockout_time(self) -> DataFrame:
         """pidx, product_id, store_id, lost_micros for pairs with any joint stock-out."""
+        at_once(self.pairs.sparkSession, [self.store_spans, self.hub_stockouts])
         return self.joint_time(self.store_spans(), _clip(self.hub_stockouts(), self.grid))
 
     def n_stores(self) -> DataFrame:
@@ -476,8 +480,8 @@ def psb_restatements(t: Tables, weeks: PeriodGrid, tolerance: float = 1e-9) -> D
     the week that were booked later restate it.
     """
     key = [PERIOD_INDEX, "product_id"]
-    first = PublishedPsbGrid(t, weeks).psb().select(*key, F.col("psb").alias("psb_first"))
-    now = PsbGrid(t, weeks).psb().select(*key, F.col("psb").alias("psb_now"))
+    first, now = at_once(t.stores.sparkSession, [PublishedPsbGrid(t, weeks).psb, PsbGrid(t, weeks).psb])
+    first, now = first.select(*key, F.col("psb").alias("psb_first")), now.select(*key, F.col("psb").alias("psb_now"))
     both = first.join(now, key).withColumn("restated", F.abs(F.col("psb_first") - F.col("psb_now")) > tolerance)
     return _with_period_start(both, weeks, "week_start")
 

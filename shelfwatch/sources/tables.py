@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from shelfwatch.operators.materialize import at_once
 from shelfwatch.sources.schemas import SCHEMAS, TABLE_NAMES
 
+FOOTERS_AT_ONCE = 32
+
 
 class SchemaMismatch(ValueError):
     """A source table's columns or types differ from its fixed schema."""
@@ -65,22 +69,54 @@ def check_schema(name: str, actual: StructType, expected: StructType) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def differing_files(spark: SparkSession, path: str) -> list[str]:
+    """One data file for each different column layout in a Parquet folder; ``path`` itself if it is a file.
+
+    Every file's footer is read, and nothing else of it. Most tables have one layout,
+    however many files they have.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(conf)
+    if fs.getFileStatus(folder).isFile():
+        return [path]
+    parquet = jvm.org.apache.parquet.hadoop
+    found, files = [], fs.listFiles(folder, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            found.append(file)
+
+    def layout(file) -> str:
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(file, conf))
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as threads:
+        examples = dict(zip(threads.map(layout, found), found))
+    return [file.toString() for file in examples.values()]
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one Parquet table under its fixed schema, failing on any column difference.
+    """Read one Parquet table under its fixed schema, failing on any column difference in any of its files.
 
     Only the file footers are consulted for the check; the returned DataFrame is
     a plain lazy scan with the explicit schema, so filters and column pruning
     still reach the Parquet reader.
     """
     expected = SCHEMAS[name]
-    check_schema(name, spark.read.parquet(path).schema, expected)
+    for file in differing_files(spark, path) or [path]:
+        check_schema(name, spark.read.parquet(file).schema, expected)
     return spark.read.schema(expected).parquet(path)
 
 
 def load_tables(spark: SparkSession, source_dir: str) -> Tables:
     """Read the twelve relations ``<source_dir>/<name>.parquet`` under fixed schemas."""
     base = source_dir.rstrip("/")
-    return Tables(**{name: read_table(spark, f"{base}/{name}.parquet", name) for name in TABLE_NAMES})
+    frames = at_once(spark, [partial(read_table, spark, f"{base}/{name}.parquet", name) for name in TABLE_NAMES])
+    return Tables(**dict(zip(TABLE_NAMES, frames)))
 
 
 def table_row_counts(tables: Tables) -> DataFrame:

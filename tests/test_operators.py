@@ -6,8 +6,8 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.timecols import micros_between, plus_micros, round_half_up
-from shelfwatch.operators.intervals import latest_before_each_end, merge_intervals, overlap_join, overlap_time
+from shelfwatch.functions.timecols import MICROS_PER_DAY, micros_between, plus_micros, round_half_up
+from shelfwatch.operators.intervals import _bucketed, latest_before_each_end, merge_intervals, overlap_join, overlap_time
 from shelfwatch.operators.series import BLOCK, ordered_scan, with_blocks
 from shelfwatch.periods import PERIOD_INDEX, PeriodGrid
 
@@ -96,6 +96,8 @@ def random_spans(rng, n, keys=3):
 def test_overlap_join_matches_brute_force(spark):
     rng = random.Random(3)
     left, right = random_spans(rng, 120), random_spans(rng, 80)
+    left += [(k, s, s + timedelta(days=400 * k + 9)) for k, s, _ in left[:20]]  # long ones, past the widest bucket too
+    right += [(k, s, s + timedelta(days=3000 * k + 1)) for k, s, _ in right[:20]]
     schema = "key long, start_ts timestamp_ntz, end_ts timestamp_ntz"
     got = overlap_join(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema), ["key"], bucket_micros=3_600_000_000)
     got_rows = sorted((r["key"], r["start_ts"], r["end_ts"], r["micros"]) for r in got.collect())
@@ -108,6 +110,12 @@ def test_overlap_join_matches_brute_force(spark):
     assert got_rows == sorted(want)
 
 
+def test_long_intervals_make_few_rows(spark):
+    year = spark.createDataFrame([(BASE, BASE + timedelta(days=365))], "s timestamp_ntz, e timestamp_ntz")
+    widths = [MICROS_PER_DAY * 8**n for n in range(6)]
+    assert _bucketed(year, "s", "e", widths, BASE).count() <= 12
+
+
 def test_overlap_time_is_that_of_all_pairs(spark):
     rng = random.Random(9)
     left = [(*span, rng.randint(0, 4)) for span in random_spans(rng, 400)]
@@ -132,11 +140,12 @@ def test_merge_intervals_matches_brute_force(spark, open_end):
     spans += spans[:20]  # copies
     if open_end:
         spans += [(0, BASE + timedelta(minutes=4000), None), (1, BASE + timedelta(minutes=100), None)]
+        spans += [(7, BASE, datetime(9999, 12, 31, 23, 59, 59))]  # a real end, however late
     df = spark.createDataFrame(spans, "key long, start_ts timestamp_ntz, end_ts timestamp_ntz")
     got = sorted(
         (r["key"], r["start_ts"], r["end_ts"], r["n_merged"]) for r in merge_intervals(df, ["key"], open_end=open_end).collect()
     )
-    far = datetime(9999, 1, 1)
+    far = datetime.max
     want = []
     for key in sorted({s[0] for s in spans}):
         items = sorted((s, e if e is not None else far) for k, s, e in spans if k == key)
