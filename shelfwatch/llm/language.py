@@ -13,14 +13,16 @@ one space, so that numbers, markup and capitals do not decide.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.sampling import chosen
+
 UNKNOWN = "und"
 #: A language's dictionaries, each filled from other labelled documents.
 DICTIONARIES = 4
@@ -37,7 +39,7 @@ PADDING = b" " * 64
 #: Bytes by which the winner must be smaller for a score of about 0.73.
 SCORE_BYTES = 2.0
 
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letters(text: str | None) -> bytes:
@@ -53,11 +55,11 @@ def labelled_sample(docs: DataFrame, text: Column, lang: Column, key: Column) ->
     if not known:
         return {}
     share = F.create_map(*(F.lit(x) for lang_, n in known for x in (lang_, min(1.0, SAMPLE_DOCUMENTS / n))))
-    chosen = rows.filter(F.pmod(place, F.lit(1 << 20)) < share[lang] * F.lit(1 << 20))
+    sample = rows.filter(chosen(place, share[lang]))
     start = F.pmod(place, F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(1))) + 1
     piece = F.substring(text, start.cast("int"), F.lit(SAMPLE_CHARS))
     found: dict[str, list[str]] = {lang_: [] for lang_, _ in known}
-    for lang_, _, text_ in sorted(chosen.select(lang, place, piece).collect()):
+    for lang_, _, text_ in sorted(sample.select(lang, place, piece).collect()):
         found[lang_].append(text_)
     return found
 

@@ -83,10 +83,12 @@ def host_verdicts(judged: DataFrame, max_failure_rate: float) -> DataFrame:
         )
     )
     rate = F.col("failures") / F.col("n")
-    mean, spread = hosts.agg(F.sum("failures") / F.sum("n"), F.var_pop(rate)).first()
+    mean, observed, by_chance = hosts.agg(F.sum("failures") / F.sum("n"), F.var_pop(rate), F.avg(1 / F.col("n"))).first()
     mean = mean or 0.0
+    # Rates of small hosts differ by chance alone: by ``mean (1 - mean) / n`` for n documents. Only the rest is real.
+    spread = (observed - mean * (1 - mean) * by_chance) / (1 - by_chance) if by_chance and by_chance < 1 else 0.0
     # A beta distribution of this mean and variance; at least one document's worth, at most a thousand.
-    strength = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0) if spread else 1000.0
+    strength = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0) if spread > 0 else 1000.0
     shrunk = (F.col("failures") + F.lit(strength * mean)) / (F.col("n") + F.lit(strength))
     return hosts.select("host", shrunk.alias("host_failure_rate"), (shrunk <= max_failure_rate).alias("host_kept"))
 
@@ -106,7 +108,9 @@ def judge_quality(
     A document fails with fewer than ``min_words`` words (so NULL and empty texts do)
     or more than ``max_repeated_percent`` of its words in repeated windows. It is
     kept if it passes and its host's shrunk failure rate is at most
-    ``max_failure_rate``. Documents without a host are judged on their own.
+    ``max_failure_rate``. Documents without a host are judged on their own. Rows that share
+    an id are each judged and counted. An empty table gives an empty result; other
+    columns are not read.
     """
     counts = materialize(document_counts(docs, id_col, text_col, host_col))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))

@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.sampling import chosen
+
 #: Symbols: 0 between words, 1-26 for a-z without accents, 27 for other letters, 28 beyond the text.
 SYMBOLS, BEYOND = 29, 28
 #: A stretch is this many positions at which subsequences start.
@@ -37,7 +39,7 @@ SPREAD, DECAY = 6, 0.7
 OFFSETS = [(a, b, DECAY ** (b - 2)) for b in range(2, SPREAD) for a in range(1, b)]
 WIDTH = STRETCH + SPREAD - 1
 #: Labelled documents of either class that are learned from, and characters of each, from a hashed position.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1500, 20_000
+SAMPLE_DOCUMENTS, SAMPLE_CHARS = 2500, 20_000
 LANDMARKS, ROUNDS = 160, 5
 #: Letters in the runs that training begins with, and deviations that make one telling.
 RUN, TELLING = 5, 2.0
@@ -208,9 +210,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, text: str, label: str, k
     counts = {0: 1, 1: 1} | dict(known.groupBy("label").count().collect())
     place = F.xxhash64(key, F.lit("toxicity"))
     share = F.when(F.col("label") == 1, SAMPLE_DOCUMENTS / counts[1]).otherwise(SAMPLE_DOCUMENTS / counts[0])
-    chosen = known.filter(F.pmod(place, F.lit(1 << 20)) < share * (1 << 20))
+    sample = known.filter(chosen(place, share))
     start = F.pmod(place, F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(1))) + 1
-    rows = docs.select(key, text).filter(F.col(text).isNotNull()).join(F.broadcast(chosen), key)
+    rows = docs.select(key, text).filter(F.col(text).isNotNull()).join(F.broadcast(sample), key)
     found = sorted(rows.select("label", place, F.substring(text, start.cast("int"), F.lit(SAMPLE_CHARS))).collect())
     return [text_ for label_, _, text_ in found if label_ == 1], [text_ for label_, _, text_ in found if label_ == 0]
 
@@ -226,7 +228,9 @@ def score_toxicity(
     """``doc_id, score, predicted`` for every document.
 
     The machine learns from the documents whose ids ``labels`` marks 1 (toxic) or 0;
-    other labels and NULL texts are left out. Scores lie between 0
+    other labels and NULL texts are left out, and a document labelled twice counts once
+    for each label. Without labels of both kinds nothing is toxic. Empty tables give
+    empty results; rows that share an id are each scored. Scores lie between 0
     and 1; ``predicted`` is 1 from 1/2 on. A NULL or empty text scores like one
     without letters.
     """

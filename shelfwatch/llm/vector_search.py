@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 CANDIDATES, QUERIES = 1024, 4096
 #: Possible members, in multiples of k, that are few enough to stop and score exactly.
 FEW = 4
+#: Most that rounding can add to what is left of a vector, as a share of its length.
+ROUNDING = 1e-7
 
 
 def impact_segments(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -49,13 +51,13 @@ def best_in_block(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(query_id, vec_id, score)`` of at least the ``k`` best candidates of each query, itself excluded."""
     own = query_ids[:, None] == ids[None, :]
-    lengths = np.sqrt((queries**2).sum(axis=1))
+    lengths, whole = (np.sqrt((rows**2).sum(axis=1)) for rows in (queries, vectors))
     score = np.where(own, -np.inf, 0.0)
     possible = ~own
     if len(ids) > k:
         for segment, rest in impact_segments(vectors):
             score += queries @ segment.T
-            slack = lengths[:, None] * rest * (1 + 1e-9) + 1e-6
+            slack = lengths[:, None] * (rest + ROUNDING * whole) + 1e-6
             assured = np.partition(score - slack, -k, axis=1)[:, -k]
             possible = ~own & (score + slack >= assured[:, None])
             if possible.sum() <= FEW * k * len(query_ids):

@@ -79,6 +79,16 @@ def test_search_matches_brute_force(spark):
     assert vector_search.top_k_inner_product(table.limit(0), table, 10).count() == 0
 
 
+def test_search_of_very_large_values_is_exact():
+    draw = np.random.default_rng(3)
+    for _ in range(20):
+        vectors = draw.integers(2**24 - 40, 2**24, (60, 256)) * draw.choice([-1, 1], 256)
+        _, ids, scores = vector_search.best_in_block(np.arange(60), vectors.astype(float), np.array([99]), vectors[:1].astype(float), 10)
+        exact = vectors @ vectors[0]
+        order = np.lexsort((np.arange(60), -exact))[:10]
+        assert ids.tolist() == order.tolist() and scores.tolist() == exact[order].tolist()
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark, documents):
     texts = [" ".join(f"{word}{n}" for word in "abcdefghijklmnop") for n in range(6)]
     rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4]), (None, texts[5]), (None, texts[5])]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwatch.llm import chat, language, packing, personal_data, quality, runs, toxicity
+from shelfwatch.llm.sampling import chosen
 
 # Made up for the test: odd texts, personal data and conversations.
 ODD = [None, "", " ", "\n\n", "😀 é ß", "a" * 20_000, "9" * 20_000, "x " * 3000, "+1-2-3-4-5-6-7-8-9", "a@b.com_x@d.org"]
@@ -57,6 +58,41 @@ def test_language_of_odd_texts(documents):
     assert {r.lang_pred for r in language.predict_language(docs, taught.limit(0)).collect()} == {"und"}
 
 
+def test_numerals_are_not_letters(documents):
+    taught = documents((1, "the cat sat on the mat " * 9, "en", None))
+    found = language.predict_language(documents((1, "² ½ Ⅷ ① 5 _"), (2, "²a")), taught).collect()
+    assert [r.lang_pred for r in sorted(found, key=lambda r: r.doc_id)] == ["und", "en"]
+
+
+def test_very_small_shares_stay_small(spark):
+    rows = spark.range(10**7)
+    assert rows.filter(chosen(F.xxhash64("id"), F.lit(1e-8))).count() <= 3
+    assert abs(rows.filter(chosen(F.xxhash64("id"), F.lit(1e-3))).count() - 10**4) < 500
+
+
+def test_small_hosts_that_differ_by_chance_are_kept(documents):
+    draw = random.Random(7)
+    good = " ".join(map(str, range(30)))
+    rows = [(i, good if draw.random() > 0.3 else "short", None, f"host{i // 3}") for i in range(3000)] + [(None, good, None, "host1")]
+    found = quality.judge_quality(documents(*rows).withColumn("kept", F.lit("mine"))).collect()
+    assert len(found) == len(rows) and all(r.kept != r.base_failed for r in found)
+    assert quality.judge_quality(documents(*rows).limit(0)).count() == 0
+
+
+def test_scores_of_a_table(spark, documents):
+    draw = random.Random(9)
+    words = ["on", "the", "there", "thing", "station", "and", "relate", "under", "house", "onion"]
+    text = lambda *extra: " ".join([*draw.choices(words, k=40), *extra])
+    rows = [(i, text("zorkface") if i % 3 == 0 else text()) for i in range(600)] + [(900, None), (901, ""), (1, "on"), (None, "on")]  # made up
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(450)] + [(0, 1), (5, None), (900, 1)], "doc_id long, toxic int")
+    docs = documents(*rows).withColumn("score", F.lit("mine"))
+    found = toxicity.score_toxicity(docs, labels).collect()
+    assert len(found) == len(rows) and all(0 <= r.score <= 1 for r in found)
+    assert {r.doc_id for r in found if r.predicted} == set(range(0, 600, 3))
+    assert toxicity.score_toxicity(docs.limit(0), labels).count() == 0
+    assert not any(r.predicted for r in toxicity.score_toxicity(docs, labels.limit(0)).collect())
+
+
 def test_texts_between_two_languages_are_rejected(documents):
     cat, dog = "the cat sat on the mat ", "der Hund und die Katze "
     taught = documents((1, cat * 9, "en", None), (2, dog * 9, "de", None))
