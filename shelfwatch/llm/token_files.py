@@ -144,7 +144,7 @@ def id_counts(tokens: DataFrame) -> DataFrame:
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in found:
-            counts = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
+            counts = np.bincount(binary_bytes(batch.column(0))[0].view("<u4"), minlength=len(total))
             counts[: len(total)] += total
             total = counts
         ids = np.flatnonzero(total)
@@ -170,10 +170,11 @@ def encoded_documents(tokens: DataFrame, code: Code) -> DataFrame:
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
-            every = batch.column(2).to_pylist()
-            sizes = np.fromiter((len(ids) // 4 for ids in every), np.int64, len(every))
+            ids, ends = binary_bytes(batch.column(2))
+            ids, sizes = ids.view("<u4"), np.diff(ends) // 4
             for some in runs_of(sizes):
-                data, bounds, blocks, n_blocks = shared.value.encode(np.frombuffer(b"".join(every[some]), "<u4"), sizes[some])
+                own = ids[ends[some.start] // 4 : ends[some.stop] // 4]
+                data, bounds, blocks, n_blocks = shared.value.encode(own, sizes[some])
                 columns = [
                     batch.column(0)[some],
                     batch.column(1)[some],
@@ -187,6 +188,15 @@ def encoded_documents(tokens: DataFrame, code: Code) -> DataFrame:
     return ids.mapInArrow(batches, "doc_id long, row long, n_tokens long, blocks array<long>, bits binary")
 
 
+def binary_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a column without NULLs, and where each value starts, with the end as last entry."""
+    if not len(values):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1].astype(np.int64)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
 
@@ -248,15 +258,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value.decoding_table()
         for batch in found:
-            every, sizes = batch.column("bits").to_pylist(), batch.column("n_tokens").to_numpy()
+            (data, ends), sizes = binary_bytes(batch.column("bits")), batch.column("n_tokens").to_numpy()
             for some in runs_of(sizes):
                 own, blocks = sizes[some], batch.column("blocks")[some]
                 n_blocks = blocks.value_lengths().to_numpy()
-                n_bytes = np.fromiter(map(len, every[some]), np.int64, len(own))
-                starts = blocks.flatten().to_numpy() + np.repeat(8 * (np.cumsum(n_bytes) - n_bytes), n_blocks)
+                begin, end = ends[some.start], ends[some.stop]
+                starts = blocks.flatten().to_numpy() + np.repeat(8 * (ends[some] - begin), n_blocks)
                 block_sizes = np.full(len(starts), BLOCK_IDS)
                 block_sizes[np.cumsum(n_blocks) - 1] = own - BLOCK_IDS * (n_blocks - 1)
-                ids = shared.value.decode(b"".join(every[some]), starts, block_sizes, table).astype("<u4")
+                ids = shared.value.decode(data[begin:end].tobytes(), starts, block_sizes, table).astype("<u4")
                 columns = [*(batch.column(name)[some] for name in ("doc_id", "start", "n_tokens"))]
                 columns.append(binary_array(ids, np.concatenate(([0], 4 * np.cumsum(own)))))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])

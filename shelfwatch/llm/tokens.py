@@ -31,6 +31,7 @@ class WordIds(dict):
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.by_word = _keeps_words_apart(self.tokenizer)
         self.size = 0
 
@@ -54,19 +55,18 @@ class WordIds(dict):
 
     def of_word(self, word: bytes) -> bytes:
         core = word.rstrip(MARKS)
-        letters = core.decode()
-        if not letters.isascii() and is_normalized("NFC", letters):
+        if core.isascii():
+            letters = as_bytes = core.decode().lower()
+        elif is_normalized("NFC", letters := core.decode()):
             letters = "".join(map(str.lower, letters))  # one by one: the tokenizer does not look at the next letter
-        elif letters.isascii():
-            letters = letters.lower()
+            as_bytes = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
         else:
             return self.encoded(word.decode())
         if not letters.isalpha():  # an accent of its own belongs to the marks after it
             return self.encoded(word.decode())
         if core != word:
             return self[core] + self[word[len(core) :]]
-        tokens = self.tokenizer.model.tokenize(letters.encode().decode("latin-1").translate(BYTE_LETTERS))
-        return array("I", [token.id for token in tokens]).tobytes()
+        return array("I", [token.id for token in self.model.tokenize(as_bytes)]).tobytes()
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:

@@ -16,7 +16,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch import jobs
+from shelfwatch import jobs, snapshots
 from shelfwatch.periods import Period, PeriodGrid
 from shelfwatch.plans import catalog, correction, ledgers, losses, psb, pv, reports
 from shelfwatch.sources.tables import Tables, load_tables, table_row_counts
@@ -113,6 +113,12 @@ def daily_closing_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledgers.daily_closing_levels(_t(spark, source_dir), HISTORY_DAYS)
 
 
+def opening_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each item's last store entry before each of the eight weeks, kept as ledger snapshots."""
+    folder = _out(spark, source_dir, "ledger_snapshots")
+    return snapshots.opening_levels(_t(spark, source_dir), folder, [p.start for p in HISTORY_WEEKS.periods()])
+
+
 def sample_stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledgers.sample_stock_levels(_t(spark, source_dir))
 
@@ -382,6 +388,9 @@ def followup_sql() -> dict[str, str]:
     starts = ", ".join(f"TIMESTAMP '{p.start}'" for p in weeks.periods())
     episodes = series_sql(psb.STOCKOUT_EPISODES_SQL, weeks, "week_start", "product_id, store_id, micros")
     return {
+        "opening_levels": "\nUNION ALL\n".join(
+            f"({snapshots.OPENING_LEVELS_SQL.format(opening=p.start)})" for p in weeks.periods()
+        ),
         "psb_restatements": "\nUNION ALL\n".join(restated),
         "lost_sales": losses.LOST_SALES_SQL.format(week_starts=starts, episodes=episodes),
         "phantom_stock": losses.PHANTOM_STOCK_SQL.format(

@@ -52,6 +52,7 @@ CASES = [
     (runs.daily_closing_levels, W(psb.DAILY_CLOSING_LEVELS_SQL)),
     (runs.stockout_episodes, W(psb.STOCKOUT_EPISODES_SQL)),
     (runs.stockout_attribution, W(psb.STOCKOUT_ATTRIBUTION_SQL)),
+    *((getattr(runs, name), sql) for name, sql in runs.followup_sql().items()),
     (runs.clip_sale_periods, W(pv.CLIP_SALE_PERIODS_SQL)),
     (runs.on_sale_time, W(pv.ON_SALE_TIME_SQL)),
     (runs.store_availability, W(pv.STORE_AVAILABILITY_SQL)),
