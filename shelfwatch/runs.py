@@ -450,7 +450,7 @@ def streaming_flagged_slot_counts(spark: SparkSession, source_dir: str) -> DataF
 
     out = _out(spark, source_dir, "streaming_slot_counts")
     _drain(ls.flagged_slot_counts_stream(spark, source_dir, _t(spark, source_dir).product_items, out))
-    return ls.read_versioned(spark, f"{out}/counts", ls.SLOT_COUNT_SCHEMA)
+    return ls.flagged_slot_counts(spark, out)
 
 
 def streaming_daily_psb(spark: SparkSession, source_dir: str) -> DataFrame:
