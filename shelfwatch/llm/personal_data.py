@@ -3,17 +3,16 @@
 Four kinds have a definite form, and fixed patterns find them: e-mail addresses, IPv4
 addresses, payment cards (with a valid check digit) and international phone numbers.
 
-Other private strings, such as access keys and passwords, have no common form. Every
-longer string with a digit is a candidate, and several simple *labelers* vote on it:
-patterns of known forms, a gazetteer of well-known beginnings, the words before it, and
-its mixture of characters. None is reliable, and there are no labelled examples.
-Expectation-maximisation estimates how often each labeler is right from how they
-agree, which gives every combination of votes a probability. With these as labels,
-a naive Bayes classifier is trained on the look of the candidates, and decides.
-
-Short or plain passwords, personal names and streets look like any other words. They
-are candidates where private words announce them or a gazetteer knows them, and the
-labelers' majority decides: at the usual probability, two more must be for than against.
+Other private strings have no common form: access keys, passwords, personal names and
+streets. Candidates are longer strings with a digit, what follows words like "password",
+capitalised words that are given names or follow a form of address, and words that name
+streets. Several simple *labelers* vote on each: patterns of known forms, a gazetteer,
+the words before it, and its surroundings or mixture of characters. None is reliable,
+and there are no labelled examples. Expectation-maximisation estimates how often each
+labeler is right from how they agree, for each group of candidates on its own, which
+gives every combination of votes a probability. With these as labels, a naive Bayes
+classifier is trained on the look of the candidates. It starts from the odds of a
+candidate's votes, adds what its look tells, and decides.
 
 Everything that is learned comes from counts over all candidates, grouped by votes
 and features, of which there are a few hundred combinations at most.
@@ -77,10 +76,21 @@ GIVEN_NAMES = (
     " Sabine Samuel Sandra Sarah Sebastian Sergio Sophie Stefan Stephanie Stéphane Steven Susan Susanne Sylvie Teresa"
     " Thomas Timothy Ursula Uwe Véronique Victoria William Wolfgang Xavier Yves"
 ).split()
-NAME = rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:{'|'.join(GIVEN_NAMES)})(?![\p{{L}}\p{{N}}])(?:[\x20-]\p{{Lu}}[\p{{L}}'’]++){{0,3}}"
+#: Forms of address, and other words after which a name usually follows.
+TITLES = "mrs?|ms|dr|prof|herrn?|frau|monsieur|madame|señora?"
+NAMING = f"{TITLES}|names?|called|dear|regards|heiße|lieber?|m'appelle|chère?|cher|llamo|querid[oa]|nombre|nom"
+#: Capitalised words that may follow them, but are no names.
+NO_NAMES = (
+    "All|And|At|But|Client|Cliente|Clients|Colleagues|Customer|Customers|Damen|Doctor|Freund|Freunde|Friend|Friends|He|Herren|I|In|It"
+    "|Kunde|Kunden|Madam|Madame|Minister|Monsieur|On|President|Professor|She|Sir|Team|That|The|They|This|We|You"
+)
+NAME = (
+    rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:(?:{'|'.join(GIVEN_NAMES)})(?![\p{{L}}\p{{N}}])"
+    rf"|(?<=(?<!\p{{L}})(?iu:{NAMING})[^\p{{L}}]{{1,4}}(?:(?:is|was|ist|est|es)\s)?)\p{{Lu}}[\p{{L}}'’]++)"
+    r"(?:[\x20-]\p{Lu}[\p{L}'’]++){0,3}"
+)
 NAME_CONTEXT = (
-    r"(?iu)(?<!\p{L})(?:names?|called|mrs?|ms|dr|prof|dear|contact|signed|regards|patient|customer|employee|herrn?|frau|heiße"
-    r"|lieber?|kunde|monsieur|madame|m'appelle|cher|chère|señora?|llamo|querid[oa]|nombre|nom)[^\p{L}]{1,4}(?:(?:is|was|ist|est|es)\s)?$"
+    rf"(?iu)(?<!\p{{L}})(?:{NAMING}|contact|signed|patient|customer|employee|kunde)[^\p{{L}}]{{1,4}}(?:(?:is|was|ist|est|es)\s)?$"
 )
 #: Streets by their usual words, with or without a house number.
 STREET = (
@@ -93,10 +103,11 @@ STREET = (
 )
 STREET_CONTEXT = r"(?iu)(?<!\p{L})(?:address|street|lives? (?:at|in|on)|adresse|anschrift|wohnt in der|habite|dirección|vive en)[^\p{L}\p{N}]{1,4}$"
 
-#: Kinds that the classifier adds: strings with letters, and numbers.
+#: Kinds that the classifier adds: strings with letters and numbers, which are one group of candidates, and three more groups.
 SECRET, NUMBER = "secret", "number"
-#: Kinds that the majority of the votes adds.
 PASSWORD, PERSON, ADDRESS = "password", "name", "street"
+#: How often a labeler is taken to be right before anything is known: one vote alone stays below a probability of 0.9.
+USUALLY_RIGHT = 0.88
 LABELERS = ("form", "gazetteer", "context", "mixture")
 FEATURES = ("length", "digits", "cases", "marks", "before")
 VOTES, LOOK = (f"struct<{', '.join(f'{name}: int' for name in names)}>" for names in (LABELERS, FEATURES))
@@ -200,55 +211,64 @@ def _vote(yes: Column, no: Column | None = None) -> Column:
     return F.when(yes, 1).when(no if no is not None else F.lit(False), -1).otherwise(0)
 
 
+def _look(value: Column, before: Column) -> Column:
+    """What the classifier sees of a candidate."""
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    upper, lower = value.rlike(r"\p{Lu}"), value.rlike(r"\p{Ll}")
+    return F.struct(
+        F.least(F.length(value) / 8, F.lit(5)).cast("int").alias("length"),
+        (4 * digits / F.length(value)).cast("int").alias("digits"),
+        (upper.cast("int") + 2 * lower.cast("int")).alias("cases"),
+        value.rlike(r"[^\p{L}\p{N}]").cast("int").alias("marks"),
+        before.rlike("[=:\"']\\s*$").cast("int").alias("before"),
+    )
+
+
 def _candidates(text: Column) -> Column:
-    """Candidates with their votes and features."""
+    """Longer strings with a digit, with their votes and features."""
 
     def seen(start: Column, value: Column, before: Column) -> Column:
         before = F.right(before, F.lit(CONTEXT_CHARS))
         digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
         letters = F.length(F.regexp_replace(value, "[^A-Za-z]", ""))
-        upper, lower = value.rlike("[A-Z]"), value.rlike("[a-z]")
         votes = F.struct(
             _vote(value.rlike(KNOWN_FORMS)).alias("form"),
             _vote(value.rlike(BEGINNINGS)).alias("gazetteer"),
             _vote(before.rlike(PRIVATE_CONTEXT), before.rlike(HARMLESS_CONTEXT)).alias("context"),
             _vote((digits >= 4) & (letters >= 4), letters == 0).alias("mixture"),
         )
-        features = F.struct(
-            F.least(F.length(value) / 8, F.lit(5)).cast("int").alias("length"),
-            (4 * digits / F.length(value)).cast("int").alias("digits"),
-            (upper.cast("int") + 2 * lower.cast("int")).alias("cases"),
-            value.rlike("[^A-Za-z0-9]").cast("int").alias("marks"),
-            before.rlike("[=:\"']\\s*$").cast("int").alias("before"),
-        )
-        return _span(start, value, len(PATTERNS), F.when(letters > 0, SECRET).otherwise(NUMBER), votes, features)
+        return _span(start, value, len(PATTERNS), F.when(letters > 0, SECRET).otherwise(NUMBER), votes, _look(value, before))
 
     return F.when(text.rlike("[0-9]"), _matches(text, CANDIDATE, seen)).otherwise(F.array().cast(SPANS))
 
 
 def _words(text: Column, place: int, kind: str) -> Column:
-    """Passwords, names or streets, as far as private words announce them or a gazetteer knows them, with their votes."""
-    pattern, context = {
-        PASSWORD: (ANNOUNCED, rf"(?iu)(?<!\p{{L}})(?:{PRIVATE_WORDS}){GAP}$"),
-        PERSON: (NAME, NAME_CONTEXT),
-        ADDRESS: (STREET, STREET_CONTEXT),
-    }[kind]
+    """Candidates for passwords, names or streets, with their votes and features."""
+    pattern = {PASSWORD: ANNOUNCED, PERSON: NAME, ADDRESS: STREET}[kind]
 
     def seen(start: Column, value: Column, before: Column) -> Column:
         before = F.right(before, F.lit(CONTEXT_CHARS))
         if kind == PASSWORD:
-            form = _vote(before.rlike(rf"(?iu)(?:{PASSWORD_WORDS}){GAP}$"))
-            known = _vote(F.lit(False), value.rlike(PLACEHOLDERS))
-            # Next to each other, a word and a value are only sure to belong together by a sign between them.
-            mixture = _vote(before.rlike("[=:\"'`]\\s*$")) + _vote(
-                value.rlike("[0-9]") & value.rlike(r"\p{L}"), value.rlike(r"^(?:[\p{L}-]+|[0-9.-]+)$")
+            votes = (
+                _vote(before.rlike(rf"(?iu)(?:{PASSWORD_WORDS}){GAP}$")),
+                _vote(F.lit(False), value.rlike(PLACEHOLDERS)),
+                # Next to each other, a word and a value are only sure to belong together by a sign between them.
+                _vote(before.rlike("[=:\"'`]\\s*$"), F.lit(True)),
+                _vote(value.rlike("[0-9]") & value.rlike(r"\p{L}"), value.rlike("^[0-9.-]+$")),
+            )
+        elif kind == PERSON:
+            after_sentence = before.rlike(rf"(?iu)(?<!(?<!\p{{L}})(?:{TITLES}))[.!?\n][^\p{{L}}]*$")
+            votes = (
+                _vote(value.rlike(r"[\x20-]")),
+                _vote(value.rlike(rf"^(?:{'|'.join(GIVEN_NAMES)})(?!\p{{L}})"), value.rlike(rf"^(?:{NO_NAMES})(?!\p{{L}})")),
+                _vote(before.rlike(NAME_CONTEXT)),
+                _vote(before.rlike(rf"(?iu)(?<!\p{{L}})(?:{TITLES})[.\s]{{1,2}}$"), after_sentence | value.rlike(r"\p{Lu}{2}")),
             )
         else:
-            form, known, mixture = _vote(value.rlike("[0-9]")), F.lit(1), F.lit(0)
-        votes = F.struct(
-            form.alias("form"), known.alias("gazetteer"), _vote(before.rlike(context)).alias("context"), mixture.alias("mixture")
-        )
-        return _span(start, value, place, F.lit(kind), votes, F.lit(None).cast(LOOK))
+            numbered, announced = value.rlike("[0-9]"), before.rlike(STREET_CONTEXT)
+            votes = _vote(numbered), F.lit(1), _vote(announced), _vote(F.lit(False), ~numbered & ~announced)
+        named = F.struct(*(vote.alias(name) for name, vote in zip(LABELERS, votes)))
+        return _span(start, value, place, F.lit(kind), named, _look(value, before))
 
     could = text.rlike(f"(?iu){PRIVATE_WORDS}") if kind == PASSWORD else F.lit(True)
     return F.when(could, _matches(text, pattern, seen)).otherwise(F.array().cast(SPANS))
@@ -284,47 +304,43 @@ def _all_spans(text: Column) -> Column:
     return _let(F.sort_array(F.concat(*definite, _candidates(text), *words)), uncovered)
 
 
-def estimate_reliabilities(votes: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
-    """Probability of being private for each combination of votes, by expectation-maximisation.
+def estimate_reliabilities(votes: dict[tuple[int, ...], int], rounds: int = 50) -> list[float]:
+    """How often each labeler is right when it votes, by expectation-maximisation over the numbers of each combination of votes.
 
-    Labelers are taken to err independently. Estimation starts from the majority of
-    the votes; a few imagined observations keep rare votes from deciding alone.
+    Labelers are taken to err independently. As many imagined votes as real ones are
+    right at the rate ``USUALLY_RIGHT``, so that labelers which seldom meet another
+    one's votes, or always vote alike, cannot confirm themselves.
     """
-    private = {v: 1 / (1 + math.exp(-2 * sum(v))) for v in votes}
+    reliable = [USUALLY_RIGHT] * len(LABELERS)
     for _ in range(rounds):
-        total = [1.0, 1.0]
-        seen: dict[tuple[int, int, int], float] = defaultdict(float)
-        for v, n in votes.items():
-            for truth, share in enumerate((1 - private[v], private[v])):
-                total[truth] += n * share
-                for labeler, vote in enumerate(v):
-                    seen[labeler, vote, truth] += n * share
-        # Imagined observations: a labeler's vote is right twice as often as wrong.
-        chance = lambda labeler, vote, truth: (
-            seen[labeler, vote, truth] + (1 if vote == 0 else 2 if (vote > 0) == bool(truth) else 1)
-        ) / (total[truth] + 4)
-        for v in votes:
-            odds = math.log(total[1] / total[0])
-            odds += sum(math.log(chance(i, vote, 1) / chance(i, vote, 0)) for i, vote in enumerate(v))
-            private[v] = 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
-    return private
-
-
-def train_classifier(counts: list[tuple[tuple[int, ...], tuple[int, ...], int]]) -> tuple[float, list[dict[int, float]]]:
-    """Naive Bayes log-odds from ``(votes, features, number)`` rows: the prior, then one table for each feature."""
+        private = {v: 1 / (1 + math.exp(-vote_odds(v, reliable))) for v in votes}
+        for i in range(len(LABELERS)):
+            cast = [(n, private[v] if v[i] > 0 else 1 - private[v]) for v, n in votes.items() if v[i]]
+            total = sum(n for n, _ in cast) + 1
+            reliable[i] = (sum(n * right for n, right in cast) + USUALLY_RIGHT * (total + 1)) / (2 * total)
+    return reliable
+
+
+def vote_odds(votes: tuple, reliable: list[float]) -> float | Column:
+    """Log-odds of being private by the votes, which are numbers or columns."""
+    return sum(vote * math.log(r / (1 - r)) for vote, r in zip(votes, reliable))
+
+
+def train_classifier(counts: list[tuple[tuple[int, ...], tuple[int, ...], int]]) -> tuple[list[float], list[dict[int, float]]]:
+    """From ``(votes, features, number)`` rows: the labelers' reliabilities, and naive Bayes log-odds of each feature's values."""
     votes: dict[tuple[int, ...], int] = defaultdict(int)
     for vote, _, n in counts:
         votes[vote] += n
-    private = estimate_reliabilities(votes)
+    reliable = estimate_reliabilities(votes)
     total = [1.0, 1.0]
     seen: list[dict[int, list[float]]] = [defaultdict(lambda: [1.0, 1.0]) for _ in FEATURES]
     for vote, features, n in counts:
-        for truth, share in enumerate((1 - private[vote], private[vote])):
+        private = 1 / (1 + math.exp(-vote_odds(vote, reliable)))
+        for truth, share in enumerate((1 - private, private)):
             total[truth] += n * share
             for table, value in zip(seen, features):
                 table[value][truth] += n * share
-    odds = [{value: math.log(yes / no * total[0] / total[1]) for value, (no, yes) in table.items()} for table in seen]
-    return math.log(total[1] / total[0]), odds
+    return reliable, [{value: math.log(yes / no * total[0] / total[1]) for value, (no, yes) in table.items()} for table in seen]
 
 
 def find_personal_data(
@@ -334,7 +350,9 @@ def find_personal_data(
 
     Both are arrays of ``start, place, kind, end`` in order of start, then kind;
     offsets count code points, the end is exclusive. ``definite`` holds the four
-    definite kinds, ``spans`` also what the votes and the classifier add, which may overlap them. A NULL or empty text has no spans. Rows that share an id are separate.
+    definite kinds, ``spans`` also what the classifier adds, which may overlap them; a string
+    that it finds for two reasons is there once. A NULL or empty text has no spans. Rows that
+    share an id are separate.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = materialize(docs.select(F.col(id_col).alias("doc_id"), _all_spans(text).alias("found")))
@@ -343,27 +361,43 @@ def find_personal_data(
     return found.select(
         "doc_id",
         plain(F.filter("found", _is_definite)).alias("definite"),
-        plain(F.filter("found", private)).alias("spans"),
+        plain(private(F.col("found"))).alias("spans"),
     )
 
 
 def learn_private(found: DataFrame, min_probability: float) -> Callable[[Column], Column]:
-    """Train on all candidates with features in the column ``found``; returns whether a span is definite or found private."""
+    """Train on all candidates in the column ``found``; returns what selects the definite and the private ones of such spans."""
     least = math.log(min_probability / (1 - min_probability))
     candidates = found.select(F.explode("found").alias("c")).filter("c.features is not null")
-    grouped = candidates.groupBy("c.votes", "c.features").count().collect()
-    prior, tables = train_classifier([(tuple(row[0]), tuple(row[1]), row[2]) for row in grouped])
-
-    def private(span: Column) -> Column:
-        odds = F.lit(prior)
-        for name, table in zip(FEATURES, tables):
-            if table:
+    groups: dict[int, list] = defaultdict(list)
+    for place, votes, features, n in candidates.groupBy("c.place", "c.votes", "c.features").count().collect():
+        groups[place].append((tuple(votes), tuple(features), n))
+    models = {place: train_classifier(counts) for place, counts in sorted(groups.items())}
+
+    def is_private(span: Column) -> Column:
+        result = _is_definite(span)
+        for place, (reliable, tables) in models.items():
+            odds = vote_odds(tuple(span["votes"][name] for name in LABELERS), reliable)
+            for name, table in zip(FEATURES, tables):
                 known = F.create_map(*(F.lit(x) for pair in table.items() for x in pair))
                 odds = odds + F.coalesce(known[span["features"][name]], F.lit(0.0))
-        majority = 2 * sum((span["votes"][name] for name in LABELERS), F.lit(0))
-        return _is_definite(span) | F.when(span["features"].isNull(), majority >= least).otherwise(odds >= least)
+            result = result | ((span["place"] == place) & (odds >= least))
+        return result
+
+    def once(spans: Column) -> Column:
+        """Without candidates inside another one: an earlier one, or a longer next one that starts with them."""
+        ends = F.transform(spans, lambda s: F.when(_is_definite(s), 0).otherwise(s["end"]))
+
+        def inside(s: Column, i: Column, reached: Column) -> Column:
+            after = F.get(spans, i + 1)
+            by_next = (after["start"] == s["start"]) & (after["end"] > s["end"])
+            return (reached[i] >= s["end"]) | F.coalesce(by_next, F.lit(False))
+
+        return _let(
+            _before_each(ends, _larger), lambda reached: F.filter(spans, lambda s, i: _is_definite(s) | ~inside(s, i, reached))
+        )
 
-    return private
+    return lambda spans: _let(F.filter(spans, is_private), once)
 
 
 def spans_text(spans: Column) -> Column:
@@ -402,6 +436,8 @@ def mask(text: Column, spans: Column) -> Column:
 def mask_personal_data(docs: DataFrame, *, min_probability: float = 0.9, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data masked in ``text_col``; all rows and other columns stay, NULL texts too."""
     found = _all_spans(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
-    private = learn_private(docs.select(found.alias("found")), min_probability)
-    masked = mask(F.col(text_col), F.filter(found, private))
-    return docs.select(*(masked.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns))
+    # Written with their rows, so that texts are searched once.
+    rows = materialize(docs.select(F.struct("*").alias("row"), found.alias("found")))
+    private = learn_private(rows.select("found"), min_probability)
+    masked = mask(F.col(f"row.`{text_col}`"), private(F.col("found")))
+    return rows.select(*((masked if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns))

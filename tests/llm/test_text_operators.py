@@ -1,6 +1,7 @@
 """Operators on single documents against plain versions, round trips and held-out accuracy."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -222,9 +223,34 @@ def test_long_texts_with_very_many_spans(documents):
 
 
 def test_agreeing_labelers_are_trusted():
-    votes = {(1, 1, 0): 80, (-1, -1, 0): 80, (1, 1, 1): 10, (-1, -1, 1): 10, (1, -1, 0): 1}
-    private = personal_data.estimate_reliabilities(votes)
-    assert private[1, 1, 0] > 0.95 and private[-1, -1, 1] < 0.05
+    votes = {(1, 1, 0, 0): 80, (-1, -1, 0, 0): 80, (1, 1, 1, 0): 10, (-1, -1, 1, 0): 10, (1, -1, 0, 0): 1}
+    reliable = personal_data.estimate_reliabilities(votes)
+    private = {v: 1 / (1 + math.exp(-personal_data.vote_odds(v, reliable))) for v in votes}
+    assert private[1, 1, 0, 0] > 0.95 and private[-1, -1, 1, 0] < 0.05
+    assert reliable[0] > 0.9 and reliable[2] < 0.8
+
+
+def test_a_lone_labeler_cannot_confirm_itself():
+    reliable = personal_data.estimate_reliabilities({(0, 1, 0, 0): 10**6, (1, 1, 0, 0): 10})
+    assert personal_data.vote_odds((0, 1, 0, 0), reliable) < math.log(9)
+
+
+def test_names_that_no_list_holds_are_found_by_their_context(documents):
+    texts = {  # made up for the test
+        "My name is Zorbela Quintwick and": "My name is <name> and",
+        "ask Mr. Blugwit, please": "ask Mr. <name>, please",
+        "an Frau Zorkmann.": "an Frau <name>.",
+        "Dear Customer, a nice name. The dog": None,
+        "Grand Zorbel Plaza": None,
+    }
+    found = {r.doc_id: r.text for r in personal_data.mask_personal_data(documents(*enumerate(texts))).collect()}
+    assert found == {i: masked or text for i, (text, masked) in enumerate(texts.items())}
+
+
+def test_a_string_found_for_two_reasons_is_reported_once(documents):
+    keys = [f'the token = "{hashlib.sha1(str(i).encode()).hexdigest()}" ends' for i in range(20)]
+    found = personal_data.find_personal_data(documents(*enumerate(keys)))
+    assert {r[0] for r in found.select(personal_data.spans_text(F.col("spans"))).collect()} == {"secret:13:53"}
 
 
 def test_toxic_documents_are_found_with_inserted_characters():
