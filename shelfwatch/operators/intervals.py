@@ -43,7 +43,7 @@ def latest_before(
     )
 
 
-def latest_before_each_end(
+def latest_by_range(
     entries: DataFrame,
     keys: Sequence[str],
     order: str,
@@ -51,22 +51,23 @@ def latest_before_each_end(
     values: Sequence[str],
     grid: PeriodGrid,
 ) -> DataFrame:
-    """:func:`latest_before` at the end of every grid period, in one pass.
+    """:func:`latest_before` at the end of every grid period, as ranges of periods with the same entry.
 
     Each entry is assigned to the first period whose end lies after it; a
     ``max_by`` per (series, period) is followed by a running ``max_by`` over the
-    at most ``grid.count`` rows of a series, then spread forward over the
-    periods until the series' next assigned period. Output: keys, ``pidx``,
-    ``order``, ``ts`` and ``values``; periods before a series' first entry have
-    no row.
+    at most ``grid.count`` rows of a series. Output: keys, ``first`` and ``until``
+    (indices of the first and last period), ``order``, ``ts`` and ``values``. The
+    ranges of a series follow each other from its first entry's period to the last one.
     """
     q = grid.index_of(F.col(ts))
-    picked = F.max_by(F.struct(F.col(order), F.col(ts), *[F.col(v) for v in values]), F.col(order))
+    # One max_by for each plain column needs no sorting, one for a struct of them would.
+    latest = [F.max(order).alias(order), *(F.max_by(c, order).alias(c) for c in (ts, *values))]
     per_period = (
         entries.withColumn("_q", F.greatest(q, F.lit(0)))
         .filter(q <= F.lit(grid.last))
         .groupBy(*keys, "_q")
-        .agg(picked.alias("_last"))
+        .agg(*latest)
+        .select(*keys, "_q", F.struct(order, ts, *values).alias("_last"))
     )
     w = Window.partitionBy(*keys).orderBy("_q")
     running = per_period.select(
@@ -75,11 +76,24 @@ def latest_before_each_end(
         F.max_by(F.col("_last"), F.col(f"_last.{order}")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_best"),
         F.lead("_q").over(w).alias("_next_q"),
     )
-    return running.select(
-        *keys,
-        grid.fan_out(F.col("_q"), F.coalesce(F.col("_next_q") - 1, F.lit(grid.last))).alias(PERIOD_INDEX),
-        "_best.*",
-    )
+    until = F.coalesce(F.col("_next_q") - 1, F.lit(grid.last))
+    return running.select(*keys, F.col("_q").alias("first"), until.alias("until"), "_best.*")
+
+
+def latest_before_each_end(
+    entries: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    ts: str,
+    values: Sequence[str],
+    grid: PeriodGrid,
+) -> DataFrame:
+    """:func:`latest_by_range` with a row for every period: keys, ``pidx``, ``order``, ``ts`` and ``values``.
+
+    Periods before a series' first entry have no row.
+    """
+    ranges = latest_by_range(entries, keys, order, ts, values, grid)
+    return ranges.select(*keys, grid.fan_out(F.col("first"), F.col("until")).alias(PERIOD_INDEX), order, ts, *values)
 
 
 def _bucketed(df: DataFrame, start: str, end: str, widths: list[int], origin: datetime) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.timecols import MICROS_PER_DAY, micros_between
-from shelfwatch.operators.intervals import BUCKET_GROWTH, latest_before_each_end, merge_intervals, overlap_join, overlap_time
+from shelfwatch.operators.intervals import BUCKET_GROWTH, latest_by_range, merge_intervals, overlap_join, overlap_time
 from shelfwatch.operators.materialize import at_once, materialize
 from shelfwatch.operators.series import ordered_scan, with_blocks
 from shelfwatch.periods import PERIOD_INDEX, Period, PeriodGrid
@@ -84,6 +84,10 @@ class PsbGrid:
         """pidx, product_id, store_id, entry_id, ts, qty: each store series' last entry before the period end."""
         return store_closing_over_grid(self.t, self.grid, self.store_blocked())
 
+    def store_closing_ranges(self) -> DataFrame:
+        """:meth:`store_closing` with one row for all periods in a row that end with the same entry, ``first`` to ``until``."""
+        return latest_by_range(self.store_blocked(), STORE_KEYS, "entry_id", "ts", ["qty"], self.grid)
+
     def hub_closing(self) -> DataFrame:
         return hub_closing_over_grid(self.t, self.grid, self.hub_blocked())
 
@@ -139,21 +143,31 @@ class PsbGrid:
 
         These are the store's rows of :meth:`clipped_stockouts`, made without the hub's
         ledger. ``has_entry`` tells whether the pair has a ledger entry before the period end.
+        Only periods that a pair may have been out of stock for as a whole get a row to check.
         """
         if self._store_spans is None:
             g = self.grid
             pairs = self.pairs.select(*STORE_KEYS)
             spans = self.store_stockouts().join(pairs, list(STORE_KEYS), "left_semi")
-            closing = self.store_closing().select(*PAIR_KEYS, "ts", "qty", F.lit(True).alias("has_entry"))
-            threshold = store_unit_threshold(self.t)
-            below = F.coalesce("qty", F.lit(0.0)) < F.coalesce("threshold", F.lit(1.0))
+            limits = pairs.join(store_unit_threshold(self.t), list(STORE_KEYS), "left").withColumn(
+                "threshold", F.coalesce("threshold", F.lit(1.0))
+            )
+            closing = self.store_closing_ranges()
+            below = closing.join(limits, list(STORE_KEYS)).filter(F.coalesce("qty", F.lit(0.0)) < F.col("threshold"))
+            with_entry = (
+                below.select(*STORE_KEYS, "ts", g.fan_out(F.col("first"), F.col("until")).alias(PERIOD_INDEX))
+                .filter(F.col("ts") <= g.start_col())
+                .select(*PAIR_KEYS, F.lit(True).alias("has_entry"))
+            )
+            opening = closing.groupBy(*STORE_KEYS).agg(F.min("first").alias("first"))
+            before_any = F.coalesce(F.col("first") - 1, F.lit(g.last))
+            without = limits.filter(F.col("threshold") > 0).join(opening, list(STORE_KEYS), "left").select(
+                *STORE_KEYS, g.fan_out(F.lit(0), before_any).alias(PERIOD_INDEX), F.lit(False).alias("has_entry")
+            )
             fills = (
-                pairs.select(*STORE_KEYS, g.all_indices().alias(PERIOD_INDEX))
+                with_entry.unionByName(without)
                 .join(spans.select(*PAIR_KEYS).distinct(), list(PAIR_KEYS), "left_anti")
-                .join(closing, list(PAIR_KEYS), "left")
-                .join(threshold, list(STORE_KEYS), "left")
-                .filter((F.col("ts").isNull() | (F.col("ts") <= g.start_col())) & below)
-                .select(*PAIR_KEYS, g.start_col().alias("start_ts"), g.end_col().alias("end_ts"), F.col("has_entry").isNotNull().alias("has_entry"))
+                .select(*PAIR_KEYS, g.start_col().alias("start_ts"), g.end_col().alias("end_ts"), "has_entry")
             )
             clipped = _clip(spans, g).select(*PAIR_KEYS, "start_ts", "end_ts", F.lit(True).alias("has_entry"))
             self._store_spans = materialize(clipped.unionByName(fills))
@@ -368,6 +382,10 @@ class PublishedPsbGrid(PsbGrid):
     def store_closing(self) -> DataFrame:
         return self._closing(self.store_blocked(), STORE_KEYS)
 
+    def store_closing_ranges(self) -> DataFrame:
+        own = self.store_closing()
+        return own.withColumn("first", F.col(PERIOD_INDEX)).withColumnRenamed(PERIOD_INDEX, "until")
+
     def hub_closing(self) -> DataFrame:
         return self._closing(self.hub_blocked(), HUB_KEYS)
 
@@ -383,8 +401,9 @@ class PublishedPsbGrid(PsbGrid):
         return self._hub_stockouts
 
     def _closing(self, blocked: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        last = latest_before_each_end(blocked, ["booked", *keys], "entry_id", "ts", ["qty"], self.grid)
-        return last.filter(F.col("booked") == F.col(PERIOD_INDEX)).drop("booked")
+        ranges = latest_by_range(blocked, ["booked", *keys], "entry_id", "ts", ["qty"], self.grid)
+        own = ranges.filter(F.col("booked").between(F.col("first"), F.col("until")))
+        return own.select(F.col("booked").alias(PERIOD_INDEX), *keys, "entry_id", "ts", "qty")
 
     def _stockouts(self, blocked: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         series = ("booked", *keys)
