@@ -68,3 +68,24 @@ def test_backfill_resumes_after_a_stop(spark, data_dir, scratch_dir):
     assert os.path.getmtime(f"{out}/week_start={weeks[0].start:%Y%m%dT%H%M%S}/_SUCCESS") == done_before
     assert os.path.exists(f"{partial}/_SUCCESS")
     assert not jobs.list_subdirs(spark, f"{out}/_staging")
+
+
+def test_larger_tables_get_more_shuffle_partitions(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/rows.parquet"
+    spark.range(5000).write.parquet(path)
+    before = spark.conf.get(jobs.INITIAL_PARTITIONS, None)
+    try:
+        spark.conf.unset(jobs.INITIAL_PARTITIONS)
+        jobs.spread_shuffles(spark, [path])
+        assert spark.conf.get(jobs.INITIAL_PARTITIONS, None) is None
+        monkeypatch.setattr(jobs, "PARTITION_BYTES", 1000)
+        jobs.spread_shuffles(spark, [path])
+        raised = int(spark.conf.get(jobs.INITIAL_PARTITIONS))
+        assert raised > 4
+        monkeypatch.setattr(jobs, "PARTITION_BYTES", 2000)
+        jobs.spread_shuffles(spark, [path])
+        assert int(spark.conf.get(jobs.INITIAL_PARTITIONS)) == raised
+    finally:
+        spark.conf.unset(jobs.INITIAL_PARTITIONS)
+        if before is not None:
+            spark.conf.set(jobs.INITIAL_PARTITIONS, before)

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -77,3 +78,10 @@ def test_streams_read_folders_and_skip_unknown_products(spark, scratch_dir):
         ledger_streams.stockout_alerts_stream(spark, scratch_dir, tables_, f"{out}/{name}").awaitTermination()
         alerts = ledger_streams.read_versioned(spark, f"{out}/{name}/alerts", ledger_streams.ALERT_SCHEMA)
         assert (alerts.count() > 0) == some
+
+
+def test_a_level_that_lasts_is_one_row_for_all_periods(spark):
+    t = tables(spark, **base_rows(), store_stock=[dict(entry_id=1, item_id=11, ts=at(1), qty=0.0)])
+    days = PeriodGrid(at(0), timedelta(days=1), 56)
+    ranges = PsbGrid(t, days).store_closing_ranges().collect()
+    assert [(r["first"], r["until"], r["qty"]) for r in ranges] == [(0, 55, 0.0)]
