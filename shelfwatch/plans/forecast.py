@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.timecols import micros_between, ntz
 from shelfwatch.operators.materialize import materialize
 from shelfwatch.periods import PERIOD_INDEX, PeriodGrid
-from shelfwatch.plans.catalog import store_unit_threshold
+from shelfwatch.plans.catalog import hub_unit_threshold, store_unit_threshold
 from shelfwatch.plans.correction import supply_rate_grid
 from shelfwatch.plans.ledgers import STORE_KEYS
 from shelfwatch.plans.psb import PsbGrid
@@ -55,11 +55,10 @@ def weekly_features(t: Tables, weeks: PeriodGrid) -> DataFrame:
     """pidx, product_id, store_id, the FEATURES and ``label`` (loss in the next week; NULL for the last)."""
     psb = PsbGrid(t, weeks)
     length = float(weeks.step_micros)
-    clipped = psb.clipped_stockouts().withColumn("_m", micros_between("start_ts", "end_ts"))
-    side_time = clipped.groupBy(*KEYS).agg(
-        F.sum(F.when(F.col("side") == "store", F.col("_m")).otherwise(0)).alias("_store"),
-        F.sum(F.when(F.col("side") == "hub", F.col("_m")).otherwise(0)).alias("_hub"),
-    )
+    store_time = psb.store_spans().groupBy(*KEYS).agg(F.sum(micros_between("start_ts", "end_ts")).alias("_store"))
+    # The hub's time is the same for all stores, so its spans are summed up per product.
+    inside = micros_between(F.greatest("start_ts", weeks.start_col()), F.least("end_ts", weeks.end_col()))
+    hub_time = psb.hub_stockouts().groupBy(PERIOD_INDEX, "product_id").agg(F.sum(inside).alias("_hub"))
     joint = psb.joint_stockout_time()
     pv = PvGrid(t, weeks)
     samples = pv.store_sample_share().select(*KEYS, "ab_pct", "instant_pct")
@@ -68,11 +67,16 @@ def weekly_features(t: Tables, weeks: PeriodGrid) -> DataFrame:
         "product_id", "rpr", "pwo", weeks.index_of(F.col("week_start")).cast("int").alias(PERIOD_INDEX)
     ).filter(F.col("week_start") == weeks.start_col())
     closing = psb.closing_stock().join(store_unit_threshold(t), list(STORE_KEYS), "left").select(
-        *KEYS, "store_qty", F.coalesce("threshold", F.lit(1.0)).alias("_thr")
+        *KEYS, "store_qty", "hub_ts", "hub_qty", F.coalesce("threshold", F.lit(1.0)).alias("_thr")
     )
+    hub_threshold = hub_unit_threshold(t).withColumnRenamed("threshold", "_hub_thr")
+    # Without a span, the hub was out all week if it closed below threshold with an entry from before.
+    hub_out = (F.col("hub_ts") <= weeks.start_col()) & (F.col("hub_qty") < F.coalesce("_hub_thr", F.lit(1.0)))
     frame = (
         pv.on_sale_time()
-        .join(side_time, KEYS, "left")
+        .join(store_time, KEYS, "left")
+        .join(hub_time, [PERIOD_INDEX, "product_id"], "left")
+        .join(hub_threshold, "product_id", "left")
         .join(joint, KEYS, "left")
         .join(samples, KEYS, "left")
         .join(supply, [PERIOD_INDEX, "product_id"], "left")
@@ -81,7 +85,7 @@ def weekly_features(t: Tables, weeks: PeriodGrid) -> DataFrame:
         .select(
             *KEYS,
             (F.coalesce("_store", F.lit(0)) / length).alias("store_out"),
-            (F.coalesce("_hub", F.lit(0)) / length).alias("hub_out"),
+            (F.coalesce("_hub", F.when(hub_out, F.lit(weeks.step_micros)), F.lit(0)) / length).alias("hub_out"),
             (F.coalesce("lost_micros", F.lit(0)) / length).alias("joint_out"),
             (F.col("micros") / length).alias("on_sale"),
             F.coalesce("ab_pct", F.lit(0.0)).alias("ab_pct"),

@@ -25,3 +25,13 @@ def test_forecast_beats_persistence_on_held_out_week(spark, data_dir):
     baseline = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="joint_out").evaluate(held_out)
     assert auc > 0.5
     assert auc >= baseline
+
+
+def test_hub_time_needs_no_copy_of_hub_spans_per_store(spark, data_dir, monkeypatch):
+    t, weeks = load_tables(spark, f"{data_dir}/sf0.001"), runs.HISTORY_WEEKS
+    hub = forecast.PsbGrid(t, weeks).clipped_stockouts().filter("side = 'hub'")
+    micros = F.sum(forecast.micros_between("start_ts", "end_ts")) / float(weeks.step_micros)
+    want = {tuple(r[:3]): r[3] for r in hub.groupBy(*forecast.KEYS).agg(micros).collect()}
+    monkeypatch.delattr(forecast.PsbGrid, "filled_stockouts")
+    got = forecast.weekly_features(t, weeks).select(*forecast.KEYS, "hub_out").collect()
+    assert want and all(abs(r["hub_out"] - want.get(tuple(r[:3]), 0.0)) < 1e-12 for r in got)
