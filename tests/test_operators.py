@@ -174,3 +174,14 @@ def test_time_helpers_are_exact(spark):
     assert row["d"] == 3_600_000_002
     assert row["p"] == datetime(2024, 3, 31, 2, 0, 0, 1)
     assert (row["r"], row["n"]) == (1.01, -2.68)
+
+
+def test_search_for_the_next_row_leaves_out_copies_without_grouping(spark, capsys):
+    rows = [(1, 1, "a"), (1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (1, 2, "b"), (1, 3, None), (2, None, "c"), (2, None, "c"), (2, 5, "d"), (3, None, "e")]
+    df = spark.createDataFrame(rows, "k int, n int, v string")
+    scanned = ordered_scan(df, ["k"], ["n"], next_of="v", next_as="next", dedupe_on=["n"])
+    scanned.explain()
+    assert "first(" not in capsys.readouterr().out  # grouping would hold every row of a task in memory once more
+    assert sorted(map(tuple, scanned.collect()), key=str) == sorted(
+        [(1, 1, "a", "b"), (1, 2, "b", None), (1, 3, None, None), (2, None, "c", "d"), (2, 5, "d", None), (3, None, "e", None)], key=str
+    )
