@@ -89,3 +89,21 @@ def test_larger_tables_get_more_shuffle_partitions(spark, scratch_dir, monkeypat
         spark.conf.unset(jobs.INITIAL_PARTITIONS)
         if before is not None:
             spark.conf.set(jobs.INITIAL_PARTITIONS, before)
+
+
+def test_tasks_get_small_shares(spark, scratch_dir):
+    """Shares and file splits shrink to a task's measure and smaller ones stay."""
+    path = f"{scratch_dir}/rows.parquet"
+    spark.range(10).write.parquet(path)
+    share, skewed, split = jobs.TASK_BYTES
+    before = {name: spark.conf.get(name, None) for name in (share, skewed, split)}
+    try:
+        spark.conf.set(share, "64MB")
+        spark.conf.unset(skewed)
+        spark.conf.set(split, "1m")
+        jobs.spread_shuffles(spark, [path])
+        assert [int(spark.conf.get(name)) for name in (share, skewed)] == [jobs.TASK_BYTES[name] for name in (share, skewed)]
+        assert spark.conf.get(split) == "1m"
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
