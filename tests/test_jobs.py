@@ -92,18 +92,21 @@ def test_larger_tables_get_more_shuffle_partitions(spark, scratch_dir, monkeypat
 
 
 def test_tasks_get_small_shares(spark, scratch_dir):
-    """Shares and file splits shrink to a task's measure and smaller ones stay."""
+    """Shares and file splits shrink to a task's measure, smaller ones stay, and files count as large as their rows."""
     path = f"{scratch_dir}/rows.parquet"
     spark.range(10).write.parquet(path)
     share, skewed, split = jobs.TASK_BYTES
-    before = {name: spark.conf.get(name, None) for name in (share, skewed, split)}
+    growth = "spark.sql.sources.fileCompressionFactor"
+    before = {name: spark.conf.get(name, None) for name in (share, skewed, split, growth)}
     try:
         spark.conf.set(share, "64MB")
         spark.conf.unset(skewed)
         spark.conf.set(split, "1m")
+        spark.conf.unset(growth)
         jobs.spread_shuffles(spark, [path])
         assert [int(spark.conf.get(name)) for name in (share, skewed)] == [jobs.TASK_BYTES[name] for name in (share, skewed)]
         assert spark.conf.get(split) == "1m"
+        assert float(spark.conf.get(growth)) == jobs.FILE_GROWTH
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
