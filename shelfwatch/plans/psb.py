@@ -369,13 +369,13 @@ class PublishedPsbGrid(PsbGrid):
 
     def store_blocked(self) -> DataFrame:
         if self._store_blocked is None:
-            booked = booked_by_period(store_entries(self.t), self.t.store_stock, STORE_KEYS, self.grid)
+            booked = booked_by_period(store_entries(self.t).drop("item_id"), self.t.store_stock, STORE_KEYS, self.grid)
             self._store_blocked = with_blocks(booked.withColumnRenamed(PERIOD_INDEX, "booked"), ["booked", *STORE_KEYS], ["entry_id"])
         return self._store_blocked
 
     def hub_blocked(self) -> DataFrame:
         if self._hub_blocked is None:
-            booked = booked_by_period(hub_entries(self.t), self.t.hub_stock, HUB_KEYS, self.grid)
+            booked = booked_by_period(hub_entries(self.t).drop("provider_product_id"), self.t.hub_stock, HUB_KEYS, self.grid)
             self._hub_blocked = with_blocks(booked.withColumnRenamed(PERIOD_INDEX, "booked"), ["booked", *HUB_KEYS], ["entry_id"])
         return self._hub_blocked
 
