@@ -60,7 +60,7 @@ class PsbGrid:
     def __init__(self, t: Tables, grid: PeriodGrid | Period):
         self.t = t
         self.grid = PeriodGrid.of(grid)
-        self.pairs = eligible_assortment(t)
+        self._pairs: DataFrame | None = None
         self._store_stockouts: DataFrame | None = None
         self._hub_stockouts: DataFrame | None = None
         self._clipped: DataFrame | None = None
@@ -68,11 +68,19 @@ class PsbGrid:
         self._store_blocked: DataFrame | None = None
         self._hub_blocked: DataFrame | None = None
 
+    @property
+    def pairs(self) -> DataFrame:
+        """product_id, name, store_id of the eligible pairs; written once, as every step asks for them."""
+        if self._pairs is None:
+            self._pairs = materialize(eligible_assortment(self.t))
+        return self._pairs
+
     # The part of each ledger that the periods depend on is written once, in blocks,
     # and feeds both the ordered scan (spans) and the as-of aggregate (closing levels).
+    # Series of other pairs are left out of the store's before anything is sorted.
     def store_blocked(self) -> DataFrame:
         if self._store_blocked is None:
-            self._store_blocked = store_entries_blocked(self.t, self.grid.start_col(F.lit(0)))
+            self._store_blocked = store_entries_blocked(self.t, self.grid.start_col(F.lit(0)), self.pairs)
         return self._store_blocked
 
     def hub_blocked(self) -> DataFrame:
@@ -81,7 +89,7 @@ class PsbGrid:
         return self._hub_blocked
 
     def store_closing(self) -> DataFrame:
-        """pidx, product_id, store_id, entry_id, ts, qty: each store series' last entry before the period end."""
+        """pidx, product_id, store_id, entry_id, ts, qty: each eligible pair's last entry before the period end."""
         return store_closing_over_grid(self.t, self.grid, self.store_blocked())
 
     def store_closing_ranges(self) -> DataFrame:
@@ -95,7 +103,7 @@ class PsbGrid:
     # The stock-out spans are few and read by several branches (spans, fills, checks):
     # they are written once.
     def store_stockouts(self) -> DataFrame:
-        """pidx, entry_id, product_id, store_id, start_ts, end_ts of every store series."""
+        """pidx, entry_id, product_id, store_id, start_ts, end_ts of every eligible pair."""
         if self._store_stockouts is None:
             scanned = store_entries_with_next(self.t, self.store_blocked())
             self._store_stockouts = materialize(stockouts_over_grid(scanned, STORE_KEYS, self.grid))
@@ -148,26 +156,26 @@ class PsbGrid:
         if self._store_spans is None:
             g = self.grid
             pairs = self.pairs.select(*STORE_KEYS)
-            spans = self.store_stockouts().join(pairs, list(STORE_KEYS), "left_semi")
+            spans = self.store_stockouts()
             limits = pairs.join(store_unit_threshold(self.t), list(STORE_KEYS), "left").withColumn(
                 "threshold", F.coalesce("threshold", F.lit(1.0))
             )
             closing = self.store_closing_ranges()
-            below = closing.join(limits, list(STORE_KEYS)).filter(F.coalesce("qty", F.lit(0.0)) < F.col("threshold"))
+            # A known level below threshold that lasted all period is a span already; an unknown one, taken as 0, is none.
+            unknown = closing.filter(F.col("qty").isNull()).join(limits.filter(F.col("threshold") > 0), list(STORE_KEYS))
             with_entry = (
-                below.select(*STORE_KEYS, "ts", g.fan_out(F.col("first"), F.col("until")).alias(PERIOD_INDEX))
+                unknown.select(*STORE_KEYS, "ts", g.fan_out(F.col("first"), F.col("until")).alias(PERIOD_INDEX))
                 .filter(F.col("ts") <= g.start_col())
                 .select(*PAIR_KEYS, F.lit(True).alias("has_entry"))
+                .join(spans.select(*PAIR_KEYS).distinct(), list(PAIR_KEYS), "left_anti")
             )
             opening = closing.groupBy(*STORE_KEYS).agg(F.min("first").alias("first"))
             before_any = F.coalesce(F.col("first") - 1, F.lit(g.last))
             without = limits.filter(F.col("threshold") > 0).join(opening, list(STORE_KEYS), "left").select(
                 *STORE_KEYS, g.fan_out(F.lit(0), before_any).alias(PERIOD_INDEX), F.lit(False).alias("has_entry")
             )
-            fills = (
-                with_entry.unionByName(without)
-                .join(spans.select(*PAIR_KEYS).distinct(), list(PAIR_KEYS), "left_anti")
-                .select(*PAIR_KEYS, g.start_col().alias("start_ts"), g.end_col().alias("end_ts"), "has_entry")
+            fills = with_entry.unionByName(without).select(
+                *PAIR_KEYS, g.start_col().alias("start_ts"), g.end_col().alias("end_ts"), "has_entry"
             )
             clipped = _clip(spans, g).select(*PAIR_KEYS, "start_ts", "end_ts", F.lit(True).alias("has_entry"))
             self._store_spans = materialize(clipped.unionByName(fills))
@@ -232,9 +240,7 @@ class PsbGrid:
         """
         g = self.grid
         pair_keys = self.pairs.select(*STORE_KEYS)
-        store = self.store_stockouts().join(pair_keys, list(STORE_KEYS), "left_semi").select(
-            *PAIR_KEYS, F.lit(SIDE_STORE).alias("side"), "start_ts", "end_ts"
-        )
+        store = self.store_stockouts().select(*PAIR_KEYS, F.lit(SIDE_STORE).alias("side"), "start_ts", "end_ts")
         hub_spans = self.hub_stockouts()
         hub = hub_spans.join(pair_keys, list(HUB_KEYS), "inner").select(
             *PAIR_KEYS, F.lit(SIDE_HUB).alias("side"), "start_ts", "end_ts"
@@ -369,7 +375,7 @@ class PublishedPsbGrid(PsbGrid):
 
     def store_blocked(self) -> DataFrame:
         if self._store_blocked is None:
-            booked = booked_by_period(store_entries(self.t).drop("item_id"), self.t.store_stock, STORE_KEYS, self.grid)
+            booked = booked_by_period(store_entries(self.t, self.pairs).drop("item_id"), self.t.store_stock, STORE_KEYS, self.grid)
             self._store_blocked = with_blocks(booked.withColumnRenamed(PERIOD_INDEX, "booked"), ["booked", *STORE_KEYS], ["entry_id"])
         return self._store_blocked
 
@@ -436,7 +442,9 @@ def _with_period_start(df: DataFrame, grid: PeriodGrid, name: str, as_date: bool
 
 def store_stockouts(t: Tables, period: Period) -> DataFrame:
     """Store spans below threshold touching the period; ends capped at its end (starts are not moved)."""
-    return _single(PsbGrid(t, period).store_stockouts())
+    grid = PeriodGrid.of(period)
+    scanned = store_entries_with_next(t, store_entries_blocked(t, grid.start_col(F.lit(0))))
+    return _single(stockouts_over_grid(scanned, STORE_KEYS, grid))
 
 
 def hub_stockouts(t: Tables, period: Period) -> DataFrame:

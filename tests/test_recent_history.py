@@ -10,7 +10,7 @@ from builders import at, base_rows, tables
 from shelfwatch import jobs
 from shelfwatch.operators.materialize import shared_folder
 from shelfwatch.periods import Period, PeriodGrid
-from shelfwatch.plans import ledgers, reports
+from shelfwatch.plans import ledgers, psb, reports
 from shelfwatch.plans.ledgers import STORE_KEYS
 from shelfwatch.plans.psb import PsbGrid
 from shelfwatch.streaming import ledger_streams
@@ -85,3 +85,12 @@ def test_a_level_that_lasts_is_one_row_for_all_periods(spark):
     days = PeriodGrid(at(0), timedelta(days=1), 56)
     ranges = PsbGrid(t, days).store_closing_ranges().collect()
     assert [(r["first"], r["until"], r["qty"]) for r in ranges] == [(0, 55, 0.0)]
+
+
+def test_psb_orders_the_ledgers_of_eligible_pairs_only(spark):
+    listing = dict(product_id=1, provider_id=100, is_sellout=False)
+    items = [dict(item_id=11, store_id=1, is_active=True, **listing), dict(item_id=12, store_id=2, is_active=False, **listing)]
+    entries = [dict(entry_id=i, item_id=i, ts=at(1), qty=0.0) for i in (11, 12)]
+    t, day = tables(spark, **base_rows(store_items=items), store_stock=entries), Period(at(0), at(24))
+    assert [r.store_id for r in PsbGrid(t, day).store_blocked().collect()] == [1]
+    assert sorted(r.store_id for r in psb.store_stockouts(t, day).collect()) == [1, 2]
