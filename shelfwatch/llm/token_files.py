@@ -20,18 +20,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.tokens import word_ids_at
-from shelfwatch.operators.materialize import materialize
+from shelfwatch.operators.materialize import intermediate_path, intermediates, materialize
 
 #: Ids between two checkpoints.
 BLOCK_IDS = 512
 #: Longest code. The decoding table has an entry for each number of so many bits.
 LONGEST_CODE = 18
-#: Bytes of ids that a worker codes at once or hands back in one batch; a longer document goes alone.
-BATCH_BYTES = 8 << 20
+#: Bytes of texts or ids that a worker codes at once; a longer document goes alone.
+BATCH_BYTES = 4 << 20
 
 
 def code_lengths(counts: np.ndarray, limit: int = LONGEST_CODE) -> np.ndarray:
@@ -126,13 +127,9 @@ def document_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: s
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_ids = word_ids_at(tokenizer_path)
         for batch in found:
-            made, first, size = [], 0, 0
-            for n, text in enumerate(batch.column(1), 1):
-                made.append(word_ids.of_text(text.as_py() or "") + end)
-                size += len(made[-1])
-                if size > BATCH_BYTES or n == batch.num_rows:
-                    yield pa.RecordBatch.from_arrays([batch.column(0)[first:n], pa.array(made, pa.binary())], ["doc_id", "ids"])
-                    made, first, size = [], n, 0
+            texts = batch.column(1).fill_null("")
+            for some in runs_of(pc.binary_length(texts).to_numpy()):
+                yield pa.RecordBatch.from_arrays([batch.column(0)[some], word_ids.of_texts(texts[some], end)], ["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(batches, "doc_id long, ids binary")
@@ -154,16 +151,19 @@ def id_counts(tokens: DataFrame) -> DataFrame:
 
 
 def runs_of(sizes: np.ndarray) -> Iterator[slice]:
-    """Consecutive documents of at most ``BATCH_BYTES`` of ids together."""
-    ends = np.cumsum(4 * sizes)
+    """Consecutive documents of at most ``BATCH_BYTES`` together, from their sizes in bytes."""
+    ends = np.cumsum(sizes, dtype=np.int64)
     at = 0
     while at < len(sizes):
-        limit = ends[at] - 4 * sizes[at] + BATCH_BYTES
+        limit = ends[at] - sizes[at] + BATCH_BYTES
         end = max(at + 1, int(np.searchsorted(ends, limit, "right")))
         yield slice(at, end)
         at = end
 
 
+ENCODED = "doc_id long, row long, n_tokens long, blocks array<long>, bits binary"
+
+
 def encoded_documents(tokens: DataFrame, code: Code) -> DataFrame:
     """``doc_id, row, n_tokens, blocks, bits`` of ``doc_id, row, ids``."""
     shared = tokens.sparkSession.sparkContext.broadcast(code)
@@ -172,7 +172,7 @@ def encoded_documents(tokens: DataFrame, code: Code) -> DataFrame:
         for batch in found:
             ids, ends = binary_bytes(batch.column(2))
             ids, sizes = ids.view("<u4"), np.diff(ends) // 4
-            for some in runs_of(sizes):
+            for some in runs_of(4 * sizes):
                 own = ids[ends[some.start] // 4 : ends[some.stop] // 4]
                 data, bounds, blocks, n_blocks = shared.value.encode(own, sizes[some])
                 columns = [
@@ -185,7 +185,7 @@ def encoded_documents(tokens: DataFrame, code: Code) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_tokens", "blocks", "bits"])
 
     ids = tokens.select("doc_id", "row", "ids")
-    return ids.mapInArrow(batches, "doc_id long, row long, n_tokens long, blocks array<long>, bits binary")
+    return ids.mapInArrow(batches, ENCODED)
 
 
 def binary_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -229,17 +229,20 @@ def write_token_files(
     file that every executor can open. Other columns are not read.
     """
     spark = docs.sparkSession
-    # Rows of equal ids get an order of their own, so that many of them can be dealt to several tasks.
-    tokens = document_tokens(docs, tokenizer_path, end_id, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
-    tokens = materialize(tokens)
-    counts = np.array(id_counts(tokens).collect(), np.int64).reshape(-1, 2)  # as many rows as the vocabulary has at most
-    code = Code(counts[:, 0], code_lengths(counts[:, 1]))
-    lengths = zip(code.ids.tolist(), code.lengths.tolist())
-    spark.createDataFrame(list(lengths), "id long, bits long").coalesce(1).write.parquet(f"{path}/code")
-
-    encoded = encoded_documents(tokens, code)
-    ordered = encoded.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
-    numbered(ordered.withColumn("part", F.spark_partition_id())).write.parquet(f"{path}/documents")
+    with intermediates():
+        coded = intermediate_path(spark)
+        with intermediates():  # the ids take most room, and go before the documents are ordered
+            # Rows of equal ids get an order of their own, so that many of them can be dealt to several tasks.
+            tokens = document_tokens(docs, tokenizer_path, end_id, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+            tokens = materialize(tokens)
+            counts = np.array(id_counts(tokens).collect(), np.int64).reshape(-1, 2)  # as many rows as the vocabulary has at most
+            code = Code(counts[:, 0], code_lengths(counts[:, 1]))
+            lengths = zip(code.ids.tolist(), code.lengths.tolist())
+            spark.createDataFrame(list(lengths), "id long, bits long").coalesce(1).write.parquet(f"{path}/code")
+            encoded_documents(tokens, code).write.parquet(coded)
+        # Finding the ranges reads all rows once more, which would code them twice if they were not written.
+        ordered = spark.read.schema(ENCODED).parquet(coded).repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
+        numbered(ordered.withColumn("part", F.spark_partition_id())).write.parquet(f"{path}/documents")
     sizes = spark.read.schema(DOCUMENTS).parquet(f"{path}/documents").groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each writing task
     starts = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
@@ -259,7 +262,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         table = shared.value.decoding_table()
         for batch in found:
             (data, ends), sizes = binary_bytes(batch.column("bits")), batch.column("n_tokens").to_numpy()
-            for some in runs_of(sizes):
+            for some in runs_of(4 * sizes):
                 own, blocks = sizes[some], batch.column("blocks")[some]
                 n_blocks = blocks.value_lengths().to_numpy()
                 begin, end = ends[some.start], ends[some.stop]

@@ -8,6 +8,8 @@ from array import array
 from functools import lru_cache
 from unicodedata import is_normalized
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Bytes that a worker keeps of words and their ids before it starts anew, with what Python adds to each entry.
@@ -18,7 +20,9 @@ LONGEST_REMEMBERED = 64
 MARKS = b".,!?*$%&#"
 #: Byte-level tokenizers write a byte without a visible Latin-1 character as one from 256 on, in order.
 HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(HIDDEN_BYTES)}
+BYTE_LETTERS = [chr(256 + HIDDEN_BYTES.index(byte) if byte in HIDDEN_BYTES else byte) for byte in range(256)]
+#: Words of Latin letters, and the marks after them. Left out is İ, which in lower case has an accent of its own.
+LETTERS_AND_MARKS = rf"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)(?P<marks>[{MARKS.decode()}]*)$"
 
 
 class WordIds(dict):
@@ -40,6 +44,25 @@ class WordIds(dict):
             return self.encoded(text)
         return b"".join(map(self.__getitem__, text.encode().split()))
 
+    def of_texts(self, texts: pa.StringArray, end: bytes) -> pa.BinaryArray:
+        """The ids of every text with ``end`` after them. Words that several texts share are looked up once."""
+        if not self.by_word:
+            return pa.array([self.encoded(text) + end for text in texts.to_pylist()], pa.binary())
+        words = pc.ascii_split_whitespace(texts)
+        found = words.flatten().dictionary_encode()
+        # Most words differ from others only by a capital or a mark.
+        parts = pc.extract_regex(found.dictionary, LETTERS_AND_MARKS)
+        letters = pc.coalesce(pc.ascii_lower(pc.struct_field(parts, "letters")), found.dictionary)
+        marks = pc.fill_null(pc.struct_field(parts, "marks"), "")
+        ids = pc.binary_join_element_wise(self.of_words(letters), self.of_words(marks), b"")
+        by_text = pa.ListArray.from_arrays(words.offsets, ids.take(found.indices))
+        return pc.binary_join_element_wise(pc.binary_join(by_text, b""), end, b"")
+
+    def of_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        found = words.dictionary_encode()
+        distinct = found.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return pa.array([self[word] for word in distinct], pa.binary()).take(found.indices)
+
     def encoded(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
@@ -58,8 +81,8 @@ class WordIds(dict):
         if core.isascii():
             letters = as_bytes = core.decode().lower()
         elif is_normalized("NFC", letters := core.decode()):
-            letters = "".join(map(str.lower, letters))  # one by one: the tokenizer does not look at the next letter
-            as_bytes = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+            letters = letters.replace("Σ", "σ").lower()  # the tokenizer has no other sigma for the end of a word
+            as_bytes = "".join([BYTE_LETTERS[byte] for byte in letters.encode()])
         else:
             return self.encoded(word.decode())
         if not letters.isalpha():  # an accent of its own belongs to the marks after it

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -94,6 +95,40 @@ def test_words_with_every_letter_are_tokenized_like_whole_texts():
     assert [c for c in letters if any(words.of_text(t) != words.encoded(t) for t in (f"a{c}.", f"{c},x", f"{c}a"))] == []
 
 
+def test_distinct_words_are_tokenized_like_whole_texts():
+    words = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], runs.TOKENIZER))
+    letters = [c for c in map(chr, range(0x3400)) if c.isalpha() or c.isspace()] + list("ﬁﬃＡ가힣豈𝐀\u0331\u0307")
+    texts = [f"{form} {form}" for c in letters for form in (f"A{c}.", f"{c},x", f"H{c}a?!")] + ["", " ", "don't <|endoftext|> <|ENDOFTEXT|>"]
+    found = words.of_texts(pa.array(texts), b"end.").to_pylist()
+    assert [text for text, ids in zip(texts, found, strict=True) if ids != words.encoded(text) + b"end."] == []
+
+
+def test_words_are_tokenized_once_whatever_their_case_and_marks(monkeypatch):
+    words, asked = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], runs.TOKENIZER)), []
+    monkeypatch.setattr(WordIds, "of_word", lambda self, word: asked.append(word) or b"")
+    words.of_texts(pa.array(["Été, word", "WORD. Word! Été", "word, été."]), b"")
+    assert sorted(asked) == sorted([b"", b",", b".", b"!", b"word", "Été".encode(), "été".encode()])
+
+
+def test_each_document_is_coded_once(spark, documents, scratch_dir, monkeypatch):
+    coded = spark.sparkContext.accumulator(0)
+    encoded_documents = token_files.encoded_documents
+
+    def counted(tokens, code):
+        def batches(found):
+            for batch in found:
+                coded.add(batch.num_rows)
+                yield batch
+
+        encoded = encoded_documents(tokens, code)
+        return encoded.mapInArrow(batches, encoded.schema)
+
+    monkeypatch.setattr(token_files, "encoded_documents", counted)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], runs.TOKENIZER)
+    token_files.write_token_files(documents(*((i, f"text {i}") for i in range(50))).repartition(3), f"{scratch_dir}/once", path)
+    assert coded.value == 50
+
+
 def test_long_words_are_not_remembered():
     words = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], runs.TOKENIZER))
     words.of_text(" ".join(chr(0x4E00 + i) * 100 for i in range(200)))
